@@ -25,6 +25,7 @@ from pyspark.sql import types as T
 
 from lakesmith.operators.aggregates import city_stats
 from lakesmith.operators.enrich import enrich_customers
+from lakesmith.plans.sql_parts import city_stats_sql
 from lakesmith.session import build_session
 from lakesmith.sinks.tables import align_to_schema, check_disjoint, stored_schema, write_table
 from lakesmith.sources.csv import CUSTOMER_CSV_SCHEMA, read_landed_csv
@@ -121,6 +122,10 @@ def customer_etl(
     return EtlResult(detail_path, stats_path, detail_rows, published)
 
 
+# Reference SQL (DuckDB, over a view of the landed rows): the published statistics.
+CUSTOMER_ETL_SQL = city_stats_sql()
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(description="Customer ETL: landed CSV to detail and statistics tables")
     parser.add_argument("--input-path", required=True, help="landed CSV file or folder")

@@ -19,6 +19,7 @@ from lakesmith.operators.drops import latest_tries
 from lakesmith.operators.quality import OutputCheckFailed
 from lakesmith.plans.customer_etl import customer_etl
 from lakesmith.plans.settings import DAILY_DROP_DATE, DAILY_RUN_TS
+from lakesmith.plans.sql_parts import age_band, kept_rows
 from lakesmith.session import new_run_dir
 from lakesmith.sinks.csv import write_csv
 from lakesmith.tables import CUSTOMER_FIELDS
@@ -86,3 +87,12 @@ def daily_customer_run(
     lake_root = new_run_dir(spark, "daily-run")
     run_day(spark, rows, drop_date, run_ts, lake_root)
     return run_day(spark, rows, drop_date, run_ts, lake_root)
+
+
+# Reference SQL (DuckDB, over the landed rows): the report of the daily run.
+DAILY_CUSTOMER_RUN_SQL = f"""SELECT DATE '2024-06-14' AS drop_date, count(DISTINCT object_key) AS files, count(*) AS input_rows,
+       count(*) AS detail_rows,
+       (SELECT count(*) FROM (SELECT DISTINCT NULLIF(city, ''), {age_band()}
+                              FROM {kept_rows("(SELECT * FROM customer_rows WHERE drop_date = DATE '2024-06-14')")})) AS stats_rows,
+       count(*) > 0 AS passed
+FROM {kept_rows("(SELECT * FROM customer_rows WHERE drop_date = DATE '2024-06-14')")}"""

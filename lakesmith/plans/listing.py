@@ -61,3 +61,41 @@ def output_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stats_output_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Detail and statistics objects per bucket; raises when either is missing."""
     return listing.stats_output_check(_objects(spark, tables_dir))
+
+
+# Reference SQL (DuckDB, over views named like the tables) stating what each
+# report returns; the tests compare the reports with it.
+_OBJECTS = "(SELECT bucket, key, any_value(size_bytes) AS size_bytes, any_value(last_modified) AS last_modified FROM lake_objects GROUP BY bucket, key)"
+_DETAIL = "processed/customers_processed/"
+
+FILE_INVENTORY_SQL = f"""SELECT bucket, count(*) AS objects, sum(size_bytes) AS total_bytes,
+       count(*) FILTER (WHERE ends_with(key, '.parquet')) AS data_files
+FROM {_OBJECTS} WHERE starts_with(key, '{_DETAIL}') GROUP BY bucket"""
+STORAGE_BY_ZONE_SQL = f"""SELECT bucket, split_part(key, '/', 1) AS zone, count(*) AS objects, sum(size_bytes) AS total_bytes,
+       count(*) FILTER (WHERE size_bytes = 0) AS markers
+FROM {_OBJECTS} GROUP BY 1, 2"""
+DAILY_STORAGE_GROWTH_SQL = f"""SELECT *, CAST(sum(total_bytes) OVER (PARTITION BY bucket, zone ORDER BY day) AS BIGINT) AS cumulative_bytes
+FROM (SELECT bucket, split_part(key, '/', 1) AS zone, CAST(timezone('UTC', last_modified) AS DATE) AS day,
+             count(*) AS objects, CAST(sum(size_bytes) AS BIGINT) AS total_bytes
+      FROM {_OBJECTS} GROUP BY 1, 2, 3)"""
+DETAIL_PARTITION_VALUES_SQL = f"""SELECT bucket,
+       CASE WHEN substr(p[1], 6) = '__HIVE_DEFAULT_PARTITION__' THEN NULL ELSE replace(substr(p[1], 6), '%2F', '/') END AS city,
+       substr(p[2], 12) AS year_month, count(*) AS files
+FROM (SELECT bucket, string_split(substr(key, {len(_DETAIL) + 1}), '/') AS p FROM {_OBJECTS}
+      WHERE starts_with(key, '{_DETAIL}') AND ends_with(key, '.parquet'))
+WHERE len(p) >= 3 AND starts_with(p[1], 'city=') AND starts_with(p[2], 'year_month=')
+GROUP BY 1, 2, 3"""
+SMALL_FILE_REPORT_SQL = f"""SELECT bucket, regexp_extract(substr(key, {len(_DETAIL) + 1}), '^(.*)/[^/]*$', 1) AS partition,
+       count(*) AS files, sum(size_bytes) AS total_bytes, count(*) FILTER (WHERE size_bytes < 1048576) AS small_files
+FROM {_OBJECTS} WHERE starts_with(key, '{_DETAIL}') AND ends_with(key, '.parquet') GROUP BY 1, 2"""
+EMPTY_DROP_OBJECTS_SQL = f"""SELECT bucket, key, size_bytes FROM {_OBJECTS}
+WHERE starts_with(key, 'raw/customers/') AND ends_with(key, '.csv')
+  AND 's3a://' || bucket || '/' || key NOT IN (SELECT object_key FROM customer_rows)"""
+UNLISTED_DROP_OBJECTS_SQL = """SELECT object_key, count(*) AS rows FROM customer_rows
+WHERE object_key NOT IN (SELECT 's3a://' || bucket || '/' || key FROM lake_objects) GROUP BY 1"""
+OUTPUT_CHECK_SQL = f"""SELECT bucket, objects, objects > 0 AS passed FROM (
+  SELECT bucket, count(*) FILTER (WHERE starts_with(key, '{_DETAIL}')) AS objects FROM {_OBJECTS} GROUP BY 1)"""
+STATS_OUTPUT_CHECK_SQL = f"""SELECT bucket, detail_objects, stats_objects, detail_objects > 0 AND stats_objects > 0 AS passed FROM (
+  SELECT bucket, count(*) FILTER (WHERE starts_with(key, '{_DETAIL}')) AS detail_objects,
+         count(*) FILTER (WHERE starts_with(key, 'processed/city_statistics/')) AS stats_objects
+  FROM {_OBJECTS} GROUP BY 1)"""

@@ -21,6 +21,7 @@ from lakesmith.functions.numbers import parse_id
 from lakesmith.functions.stamps import month_label
 from lakesmith.operators.enrich import enrich_customers
 from lakesmith.plans.settings import RUN_TS
+from lakesmith.plans.sql_parts import customer_id
 from lakesmith.session import new_run_dir
 from lakesmith.sinks.tables import write_table
 from lakesmith.sources.parquet import read_table
@@ -70,3 +71,9 @@ def monthly_detail_refresh(
     for month in sequence:
         refresh_month(rows, month, path, run_ts)
     return detail_summary(read_table(spark, path, schema=DETAIL_SCHEMA))
+
+
+# Reference SQL (DuckDB, over the landed rows): the final table's summary.
+MONTHLY_DETAIL_REFRESH_SQL = f"""SELECT NULLIF(city, '') AS city, strftime(drop_date, '%Y-%m') AS year_month, count(*) AS row_count,
+       count(DISTINCT {customer_id()}) AS customers
+FROM customer_rows GROUP BY 1, 2"""

@@ -19,6 +19,7 @@ from lakesmith.functions.stamps import month_label
 from lakesmith.operators.customers import customer_versions as versions_of
 from lakesmith.operators.customers import invalid_id_rows, merge_state, snapshot_from_state
 from lakesmith.operators.quality import validate_rows
+from lakesmith.plans.sql_parts import current_rows, customer_id, kept_rows, rejection_reason
 from lakesmith.session import ensure_checkpoint_dir, new_run_dir
 from lakesmith.sinks.tables import stored_schema, write_table
 from lakesmith.sources.parquet import read_table
@@ -76,3 +77,27 @@ def raw_row_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     checked = validate_rows(rows)
     write_table(checked.filter(~F.col("valid")).drop("valid"), quarantine, partition_by=("drop_date",))
     return checked.select("object_key", "line_no", "valid", "reason")
+
+
+# Reference SQL (DuckDB, over the landed rows) stating the keyed tables.
+CUSTOMER_SNAPSHOT_UPSERT_SQL = f"""SELECT c.cid AS id, c.name, c.age, c.city, c.salary, c.tier, c.drop_date, c.landed_at, n.row_count
+FROM {current_rows()} c
+JOIN (SELECT {customer_id()} AS cid, count(*) AS row_count FROM {kept_rows()} GROUP BY 1) n USING (cid)"""
+CUSTOMER_VERSIONS_SQL = f"""SELECT cid AS id, CAST(version_no AS INT) AS version_no, name, age, city, salary, tier,
+       drop_date AS valid_from,
+       lead(drop_date) OVER (PARTITION BY cid ORDER BY version_no) AS valid_to,
+       lead(drop_date) OVER (PARTITION BY cid ORDER BY version_no) IS NULL AS is_current
+FROM (
+  SELECT *, sum(CAST(opens AS INT)) OVER (PARTITION BY cid ORDER BY drop_date, landed_at, object_key, line_no
+                                          ROWS UNBOUNDED PRECEDING) AS version_no
+  FROM (
+    SELECT *, COALESCE(lag(name) OVER w IS DISTINCT FROM name OR lag(age) OVER w IS DISTINCT FROM age
+                       OR lag(city) OVER w IS DISTINCT FROM city OR lag(salary) OVER w IS DISTINCT FROM salary
+                       OR lag(tier) OVER w IS DISTINCT FROM tier, true)
+              OR row_number() OVER w = 1 AS opens
+    FROM (SELECT *, {customer_id()} AS cid FROM {kept_rows()}) WHERE cid IS NOT NULL
+    WINDOW w AS (PARTITION BY cid ORDER BY drop_date, landed_at, object_key, line_no)
+  )
+) WHERE opens"""
+RAW_ROW_VALIDATION_SQL = f"""SELECT object_key, line_no, reason IS NULL AS valid, reason
+FROM (SELECT object_key, line_no, {rejection_reason()} AS reason FROM customer_rows)"""

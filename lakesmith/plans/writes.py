@@ -14,6 +14,7 @@ from lakesmith import tables
 from lakesmith.functions.bands import age_category
 from lakesmith.functions.stamps import month_label
 from lakesmith.operators.aggregates import city_stats, count_by
+from lakesmith.plans.sql_parts import city_stats_sql
 from lakesmith.session import new_run_dir
 from lakesmith.sinks.csv import write_csv
 from lakesmith.sinks.tables import write_table
@@ -111,3 +112,18 @@ def category_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         counts = count_by(read_table(spark, input_path), "category")
         write_table(counts, output, inputs=[input_path])
     return read_table(spark, output)
+
+
+# Reference SQL (DuckDB, over views named like the tables) stating what each
+# write report reads back; the tests compare the reports with it.
+PARQUET_OVERWRITE_SQL = "SELECT * FROM input_records WHERE record_id % 2 = 0"
+PARTITIONED_OVERWRITE_SQL = """SELECT NULLIF(city, '') AS city, strftime(drop_date, '%Y-%m') AS year_month, count(*) AS row_count
+FROM customer_rows WHERE drop_date >= DATE '2024-06-01' AND drop_date < DATE '2024-07-01' GROUP BY 1, 2"""
+SCHEMA_MERGE_OVERWRITE_SQL = """SELECT object_key, line_no, id, CAST(NULL AS VARCHAR) AS name, tier
+FROM customer_rows WHERE drop_date >= DATE '2024-07-01' AND drop_date < DATE '2024-08-01'"""
+TABLE_OVERWRITE_SQL = city_stats_sql()
+CSV_WRITE_SQL = """SELECT NULLIF(id, '') AS id, NULLIF(name, '') AS name, NULLIF(age, '') AS age,
+       NULLIF(city, '') AS city, NULLIF(salary, '') AS salary, NULLIF(tier, '') AS tier
+FROM customer_rows"""
+NOTEBOOK_ROUND_TRIP_SQL = "SELECT id, name, age FROM sample_people"
+CATEGORY_COUNT_JOB_SQL = "SELECT category, count(*) AS count FROM input_records GROUP BY 1"
