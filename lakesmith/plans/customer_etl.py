@@ -134,7 +134,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--run-ts", default=None, help="processing stamp, ISO format, UTC when no zone is given")
     parser.add_argument("--format", default="parquet", help="table format (parquet, or delta with its jars)")
     args = parser.parse_args(argv)
-    spark = build_session("customer-etl")
+    active = SparkSession.getActiveSession()
+    spark = active or build_session("customer-etl")
     try:
         result = customer_etl(spark, args.input_path, args.output_path, args.stats_path, args.run_ts, args.format)
         print(f"wrote {result.detail_rows} detail rows to {result.detail_path}; statistics in {result.stats_path}")
@@ -143,7 +144,8 @@ def main(argv: list[str] | None = None) -> int:
         print(f"customer ETL failed: {exc}", file=sys.stderr)
         return 1
     finally:
-        spark.stop()
+        if active is None:
+            spark.stop()
 
 
 if __name__ == "__main__":
