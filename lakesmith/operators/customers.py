@@ -19,6 +19,7 @@ from lakesmith.functions.numbers import parse_id
 from lakesmith.functions.paths import drop_key, try_number
 from lakesmith.functions.stamps import parse_run_ts, run_stamp
 from lakesmith.operators.drops import latest_tries
+from lakesmith.operators.joins import small_side
 from lakesmith.tables import CUSTOMER_FIELDS
 
 ORDER = ("drop_date", "landed_at", "object_key", "line_no")
@@ -102,33 +103,102 @@ def snapshot_from_state(state: DataFrame) -> DataFrame:
     )
 
 
-def customer_versions(rows: DataFrame) -> DataFrame:
-    """Each customer's successive distinct versions with their validity dates.
+# Customers with more rows than this take the two-level path of the history.
+HOT_CUSTOMER_ROWS = 1_000_000
 
-    A row opens a new version when its text fields differ from the previous
-    row's (NULL equal to NULL); repeated lines fold into the current version.
-    The sequence of one customer is ordered, so this step runs per customer in
-    a window; the input is first reduced to the highest tries.
-    """
+
+def _history_input(rows: DataFrame) -> DataFrame:
     valid = with_customer_id(latest_tries(rows))
-    content = F.struct(*[F.col(c) for c in PAYLOAD])
+    return valid.select("cid", *ORDER, F.struct(*[F.col(c) for c in PAYLOAD]).alias("v"))
+
+
+def _versions_by_customer(seq: DataFrame) -> DataFrame:
+    """Versions of customers with a bounded number of rows: one ordered window each."""
     by_order = Window.partitionBy("cid").orderBy(*ORDER)
-    flagged = valid.select("cid", *ORDER, content.alias("v")).withColumn(
-        "opens", F.coalesce(~F.lag("v").over(by_order).eqNullSafe(F.col("v")), F.lit(True))
-    )
-    numbered = flagged.withColumn(
+    opens = ~F.lag("v").over(by_order).eqNullSafe(F.col("v"))
+    numbered = seq.withColumn("opens", opens).withColumn(
         "version_no", F.sum(F.col("opens").cast("int")).over(by_order.rowsBetween(Window.unboundedPreceding, 0))
     )
     versions = numbered.filter("opens").select("cid", "version_no", "v", F.col("drop_date").alias("valid_from"))
-    by_version = Window.partitionBy("cid").orderBy("version_no")
-    nxt = F.lead("valid_from").over(by_version)
+    nxt = F.lead("valid_from").over(Window.partitionBy("cid").orderBy("version_no"))
+    return versions.withColumn("valid_to", nxt)
+
+
+def _versions_by_file(seq: DataFrame) -> DataFrame:
+    """Versions of very active customers, without ordering all their rows in one task.
+
+    All rows of one landed file share its drop date and landing time, so a
+    customer's sequence is its files in order, each file's lines by line_no.
+    Lines are compared within each (customer, file) first; a per-file summary
+    (first and last version text, openings inside the file) then carries the
+    comparison, the numbering and the end dates across files.
+    """
+    in_file = Window.partitionBy("cid", "object_key").orderBy("line_no")
+    prev = F.lag("v").over(in_file)
+    lines = seq.withColumns(
+        {"first": prev.isNull(), "opens_in": F.when(prev.isNull(), F.lit(False)).otherwise(~prev.eqNullSafe(F.col("v")))}
+    )
+    lines = lines.withColumn(
+        "local_no", F.sum(F.col("opens_in").cast("int")).over(in_file.rowsBetween(Window.unboundedPreceding, 0))
+    )
+    files = lines.groupBy("cid", "object_key").agg(
+        F.max("drop_date").alias("drop_date"),
+        F.max("landed_at").alias("landed_at"),
+        F.min_by("v", "line_no").alias("first_v"),
+        F.max_by("v", "line_no").alias("last_v"),
+        F.sum(F.col("opens_in").cast("int")).alias("n_in"),
+    )
+    across = Window.partitionBy("cid").orderBy("drop_date", "landed_at", "object_key")
+    files = files.withColumn(
+        "first_opens", ~F.lag("last_v").over(across).eqNullSafe(F.col("first_v"))
+    ).withColumn("opens_file", F.col("first_opens").cast("int") + F.col("n_in"))
+    files = files.withColumns(
+        {
+            "before": F.coalesce(F.sum("opens_file").over(across.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
+            "next_open": F.first(F.when(F.col("opens_file") > 0, F.col("drop_date")), ignorenulls=True).over(
+                across.rowsBetween(1, Window.unboundedFollowing)
+            ),
+        }
+    )
+    joined = lines.join(
+        files.select("cid", "object_key", "first_opens", "opens_file", "before", "next_open"), ["cid", "object_key"]
+    )
+    opens = F.when(F.col("first"), F.col("first_opens")).otherwise(F.col("opens_in"))
+    index_in_file = F.col("first_opens").cast("int") + F.col("local_no")
+    return joined.filter(opens).select(
+        "cid",
+        (F.col("before") + index_in_file).alias("version_no"),
+        "v",
+        F.col("drop_date").alias("valid_from"),
+        F.when(index_in_file < F.col("opens_file"), F.col("drop_date")).otherwise(F.col("next_open")).alias("valid_to"),
+    )
+
+
+def customer_versions(rows: DataFrame, hot_rows: int = HOT_CUSTOMER_ROWS) -> DataFrame:
+    """Each customer's successive distinct versions with their validity dates.
+
+    A row opens a new version when its text fields differ from the previous
+    row's (NULL equal to NULL); repeated lines fold into the current version.
+    Customers with at most ``hot_rows`` rows are ordered in one window each;
+    the few with more (found by one count per customer) take a two-level path
+    that never orders all of one customer's rows in a single task.
+    """
+    seq = _history_input(rows)
+    hot = seq.groupBy("cid").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > hot_rows).select("cid")
+    if hot.limit(1).count() == 0:
+        versions = _versions_by_customer(seq)
+    else:
+        hot_ids = small_side(hot)
+        versions = _versions_by_customer(seq.join(hot_ids, "cid", "left_anti")).unionByName(
+            _versions_by_file(seq.join(hot_ids, "cid", "left_semi"))
+        )
     return versions.select(
         F.col("cid").alias("id"),
         F.col("version_no").cast("int").alias("version_no"),
         *[F.col(f"v.{c}").alias(c) for c in PAYLOAD],
         "valid_from",
-        nxt.alias("valid_to"),
-        nxt.isNull().alias("is_current"),
+        "valid_to",
+        F.col("valid_to").isNull().alias("is_current"),
     )
 
 

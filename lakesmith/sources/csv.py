@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lakesmith.operators.joins import join_checked
 from lakesmith.tables import CUSTOMER_FIELDS
 
 # The text schema of a landed customer file, in column order.
@@ -79,10 +80,12 @@ def read_landed_csv(
 def with_line_numbers(df: DataFrame, source_column: str = "source_file", out: str = "line_no") -> DataFrame:
     """Number the data lines of each file 1, 2, ... in file order.
 
-    Within a scan task rows arrive in file order, and a file split across
-    tasks is ordered by its split offset, so (split start, scan position)
-    orders each file's lines; one window per file then numbers them. Call it
-    directly on a scan, before any shuffle.
+    Within a scan task the rows of one file split arrive in file order with
+    consecutive ids from ``monotonically_increasing_id``. A small per-split
+    table (one row per split: its first id, its row count and the rows of the
+    file's earlier splits) turns each id into a line number, so even a very
+    large file is numbered in parallel, split by split. Call it directly on a
+    scan, before any shuffle.
     """
     positioned = df.withColumns(
         {
@@ -91,5 +94,11 @@ def with_line_numbers(df: DataFrame, source_column: str = "source_file", out: st
             "_pos": F.monotonically_increasing_id(),
         }
     )
-    order = Window.partitionBy(source_column).orderBy("_split", "_pos")
-    return positioned.withColumn(out, F.row_number().over(order).cast("int")).drop("_split", "_pos")
+    splits = positioned.groupBy(source_column, "_split").agg(
+        F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first")
+    )
+    earlier = Window.partitionBy(source_column).orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).drop("_n")
+    numbered = join_checked(positioned, offsets, [source_column, "_split"])
+    line = F.col("_before") + F.col("_pos") - F.col("_first") + 1
+    return numbered.withColumn(out, line.cast("int")).drop("_split", "_pos", "_first", "_before")

@@ -131,3 +131,27 @@ def test_versions_fold_repeats(spark):
     got = [(r.version_no, r.salary, r.valid_from, r.valid_to, r.is_current)
            for r in customer_versions(rows).orderBy("version_no").collect()]
     assert got == [(1, "100", D1, D2, False), (2, "120", D2, D2, False), (3, "100", D2, None, True)]
+
+
+def test_versions_two_level_path_matches_window_path(spark, data_root):
+    from lakesmith import tables
+
+    rows = tables.load(spark, f"{data_root}/sf0.001", tables.CUSTOMER_ROWS)
+    plain = sorted(map(tuple, customer_versions(rows).collect()), key=str)
+    split = sorted(map(tuple, customer_versions(rows, hot_rows=0).collect()), key=str)
+    assert plain == split
+    mixed = sorted(map(tuple, customer_versions(rows, hot_rows=2).collect()), key=str)
+    assert plain == mixed
+
+
+def test_versions_two_level_path_on_one_file(spark):
+    rows = _landed(spark, [
+        (K1, D1, 2, 1, ("7", "Ann", "30", "X", "100", None)),
+        (K1, D1, 2, 2, ("7", "Ann", "30", "X", "200", None)),
+        (K1, D1, 2, 3, ("7", "Ann", "30", "X", "200", None)),
+        (K2, D2, 1, 1, ("7", "Ann", "30", "X", "200", None)),
+        (K2, D2, 1, 2, ("7", "Ann", "30", "X", "100", None)),
+    ])
+    got = [(r.version_no, r.salary, r.valid_from, r.valid_to, r.is_current)
+           for r in customer_versions(rows, hot_rows=0).orderBy("version_no").collect()]
+    assert got == [(1, "100", D1, D1, False), (2, "200", D1, D2, False), (3, "100", D2, None, True)]
