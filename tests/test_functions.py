@@ -105,3 +105,27 @@ def test_lake_paths(spark):
     df = spark.createDataFrame([("b", "raw/x.csv"), ("b", "toplevel")], "bucket string, key string")
     got = df.select(object_uri("bucket", "key"), zone("key")).collect()
     assert [tuple(r) for r in got] == [("s3a://b/raw/x.csv", "raw"), ("s3a://b/toplevel", "toplevel")]
+
+
+def test_s3a_settings_take_credentials_from_the_caller():
+    import pytest
+
+    from lakesmith.sources import delta_settings, s3a_settings
+
+    settings = s3a_settings("http://store:9000", "key", "secret")
+    assert settings["spark.hadoop.fs.s3a.endpoint"] == "http://store:9000"
+    assert settings["spark.hadoop.fs.s3a.path.style.access"] == "true"
+    assert settings["spark.hadoop.fs.s3a.connection.ssl.enabled"] == "false"
+    assert s3a_settings("https://s", "k", "s", path_style_access=False, ssl_enabled=True)[
+        "spark.hadoop.fs.s3a.connection.ssl.enabled"
+    ] == "true"
+    with pytest.raises(ValueError):
+        s3a_settings("http://store:9000", "", "")
+    assert "spark.sql.extensions" in delta_settings()
+
+
+def test_object_store_report(spark, data_root):
+    from lakesmith.plans.storage import object_store_io
+
+    rows = object_store_io(spark, f"{data_root}/sf0.001").collect()
+    assert rows and all(r.detail_uri == f"s3a://{r.bucket}/processed/customers_processed/" for r in rows)
