@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakesmith.functions.numbers import parse_id
@@ -30,10 +30,14 @@ def landed_files(rows: DataFrame) -> DataFrame:
 
 
 def kept_files(rows: DataFrame) -> DataFrame:
-    """The files that count: for each drop, the one with the highest try."""
+    """The files that count: for each drop, the one with the highest try.
+
+    The choice is made on the one-row-per-file table (a window over the few
+    tries of each drop), so the key parsing runs once per file, not per row.
+    """
     files = landed_files(rows)
-    best = files.groupBy("drop").agg(F.max("try").alias("try"))
-    return files.join(best, ["drop", "try"], "left_semi").select("object_key")
+    best = F.max("try").over(Window.partitionBy("drop"))
+    return files.withColumn("best", best).filter(F.col("try") == F.col("best")).select("object_key")
 
 
 def latest_tries(rows: DataFrame) -> DataFrame:
