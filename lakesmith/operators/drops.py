@@ -120,3 +120,46 @@ def tier_mix_by_month(rows: DataFrame, since: dt.date = TIER_SINCE) -> DataFrame
         .groupBy(month_label("drop_date").alias("year_month"), tier_key("tier").alias("tier"))
         .agg(F.count(F.lit(1)).alias("rows"))
     )
+
+
+def _line_fingerprint():
+    return F.xxhash64("line_no", *[F.col(c) for c in CUSTOMER_FIELDS])
+
+
+def retry_consistency(rows: DataFrame) -> DataFrame:
+    """Drops landed more than once: how many tries, their row counts, and
+    whether every try holds the same lines (line numbers and text) in the same
+    places. A retry should re-send the file unchanged; a mismatch means the
+    highest try silently differs from what was first delivered.
+
+    Each file is reduced to its row count and an order-free fingerprint (XOR
+    of per-line hashes) before the per-drop comparison.
+    """
+    per_file = rows.groupBy("object_key").agg(
+        F.max("drop_date").alias("drop_date"),
+        F.count(F.lit(1)).alias("rows"),
+        F.bit_xor(_line_fingerprint()).alias("fp"),
+    )
+    per_drop = per_file.groupBy(drop_key("object_key").alias("drop")).agg(
+        F.max("drop_date").alias("drop_date"),
+        F.count(F.lit(1)).alias("tries"),
+        F.min("rows").alias("min_rows"),
+        F.max("rows").alias("max_rows"),
+        F.count_distinct("rows", "fp").alias("versions"),
+    )
+    return per_drop.filter(F.col("tries") > 1).select(
+        "drop", "drop_date", "tries", "min_rows", "max_rows", (F.col("versions") == 1).alias("consistent")
+    )
+
+
+def repeated_lines_by_file(rows: DataFrame) -> DataFrame:
+    """Files holding repeated lines (equal text fields, NULL equal to NULL):
+    rows, distinct lines and the repeats that de-duplication removes."""
+    fields = [c for c in CUSTOMER_FIELDS if c in rows.columns]
+    per_line = rows.groupBy("object_key", *fields).agg(F.count(F.lit(1)).alias("n"))
+    per_file = per_line.groupBy("object_key").agg(
+        F.sum("n").cast("bigint").alias("rows"), F.count(F.lit(1)).alias("distinct_lines")
+    )
+    return per_file.withColumn("repeated_lines", F.col("rows") - F.col("distinct_lines")).filter(
+        F.col("repeated_lines") > 0
+    )

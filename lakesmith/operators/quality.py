@@ -5,8 +5,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lakesmith.functions.numbers import ID_PATTERN, NUMBER_PATTERN
 from lakesmith.functions.text import strip_ws
@@ -113,3 +115,27 @@ def require_passed(report: DataFrame, what: str = "output check") -> DataFrame:
     if failed:
         raise OutputCheckFailed(f"{what} failed for buckets: {', '.join(map(str, failed))}")
     return report
+
+
+def table_report(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """One row for a written table: its rows, its data files and whether it has
+    rows. A missing or schema-less path counts as empty rather than failing."""
+    schema = T.StructType(
+        [T.StructField("rows", T.LongType()), T.StructField("data_files", T.LongType()), T.StructField("passed", T.BooleanType())]
+    )
+    try:
+        table = spark.read.format(fmt).load(path)
+    except AnalysisException:
+        return spark.createDataFrame([(0, 0, False)], schema)
+    report = table.agg(
+        F.count(F.lit(1)).alias("rows"), F.count_distinct(F.col("_metadata.file_path")).alias("data_files")
+    )
+    return report.withColumn("passed", F.col("rows") > 0)
+
+
+def require_rows(spark: SparkSession, path: str, fmt: str = "parquet", what: str = "table") -> int:
+    """The row count of a written table; raises ``OutputCheckFailed`` when it has none."""
+    report = table_report(spark, path, fmt).first()
+    if not report["passed"]:
+        raise OutputCheckFailed(f"{what} at {path} has no rows")
+    return int(report["rows"])

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from lakesmith import tables
 from lakesmith.operators.drops import latest_tries
-from lakesmith.operators.quality import OutputCheckFailed
+from lakesmith.operators.quality import OutputCheckFailed, table_report
 from lakesmith.plans.customer_etl import customer_etl
 from lakesmith.plans.settings import DAILY_DROP_DATE, DAILY_RUN_TS
 from lakesmith.plans.sql_parts import age_band, kept_rows
@@ -66,10 +66,9 @@ def run_day(
     write_csv(day.select(*CUSTOMER_FIELDS), paths["landing"], files=1)
     result = customer_etl(spark, paths["landing"], paths["detail"], paths["stats"], run_ts=run_ts)
     stats_rows = result.stats.count()
-    passed = result.detail_rows > 0
-    report = spark.createDataFrame(
-        [(drop_date, files, input_rows, result.detail_rows, stats_rows, passed)], REPORT_SCHEMA
-    )
+    check = table_report(spark, paths["detail"]).first()
+    detail_rows, passed = int(check["rows"]), bool(check["passed"])
+    report = spark.createDataFrame([(drop_date, files, input_rows, detail_rows, stats_rows, passed)], REPORT_SCHEMA)
     if fail_on_empty and not passed:
         raise OutputCheckFailed(f"daily run for {drop_date}: the detail table has no rows")
     return report

@@ -30,6 +30,7 @@ from lakesmith.plans.sql_parts import (
     ID_RE as _ID_RE,
     NUMBER_RE as _NUMBER_RE,
     TRY_NO as _TRY_SQL,
+    DROP_KEY as _DROP_SQL,
 )
 
 ROW_KEY = ("object_key", "line_no")
@@ -106,6 +107,16 @@ def daily_landing_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
     return drops.daily_landing_volume(_rows(spark, tables_dir))
 
 
+def retry_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Retried drops and whether every try re-sent the same lines."""
+    return drops.retry_consistency(_rows(spark, tables_dir))
+
+
+def repeated_lines_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed files holding repeated lines, with the repeats de-duplication removes."""
+    return drops.repeated_lines_by_file(_rows(spark, tables_dir))
+
+
 def tier_mix_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows per drop month and loyalty tier since tiers were added."""
     return drops.tier_mix_by_month(_rows(spark, tables_dir))
@@ -196,6 +207,15 @@ DAILY_LANDING_VOLUME_SQL = f"""SELECT drop_date, count(DISTINCT object_key) AS f
        count(DISTINCT CASE WHEN {_TRY_SQL} > 1 THEN object_key END) AS retried_files,
        count(*) AS rows, count(DISTINCT {_id_sql()}) AS customers
 FROM customer_rows GROUP BY drop_date"""
+RETRY_CONSISTENCY_SQL = f"""SELECT drop, max(drop_date) AS drop_date, count(*) AS tries, min(rows) AS min_rows, max(rows) AS max_rows,
+       count(DISTINCT (rows, fp)) = 1 AS consistent
+FROM (SELECT object_key, {_DROP_SQL} AS drop, max(drop_date) AS drop_date, count(*) AS rows,
+             bit_xor(hash(line_no, id, name, age, city, salary, tier)) AS fp
+      FROM customer_rows GROUP BY object_key)
+GROUP BY drop HAVING count(*) > 1"""
+REPEATED_LINES_BY_FILE_SQL = """SELECT object_key, sum(n) AS rows, count(*) AS distinct_lines, sum(n) - count(*) AS repeated_lines
+FROM (SELECT object_key, count(*) AS n FROM customer_rows GROUP BY object_key, id, name, age, city, salary, tier)
+GROUP BY object_key HAVING sum(n) > count(*)"""
 TIER_MIX_BY_MONTH_SQL = f"""SELECT strftime(drop_date, '%Y-%m') AS year_month, NULLIF(lower({_trim_sql('tier')}), '') AS tier,
        count(*) AS rows
 FROM {_kept_sql("(SELECT * FROM customer_rows WHERE drop_date >= DATE '2024-07-01')")} GROUP BY 1, 2"""

@@ -70,3 +70,29 @@ def test_output_check_fails_for_bucket_without_detail(spark):
         output_check(objects)
     with pytest.raises(OutputCheckFailed):
         stats_output_check(objects)
+
+
+def test_table_report_treats_missing_and_empty_tables_as_failing(spark, scratch):
+    from lakesmith.operators.quality import require_rows, table_report
+    from lakesmith.sinks import write_table
+
+    assert tuple(table_report(spark, f"{scratch}/missing").first()) == (0, 0, False)
+    write_table(spark.range(5).repartition(2), f"{scratch}/t")
+    rows, files, passed = tuple(table_report(spark, f"{scratch}/t").first())
+    assert (rows, passed) == (5, True) and files >= 1
+    write_table(spark.range(0), f"{scratch}/e")
+    assert table_report(spark, f"{scratch}/e").first()["passed"] is False
+    with pytest.raises(OutputCheckFailed):
+        require_rows(spark, f"{scratch}/e")
+
+
+def test_daily_run_fails_on_an_empty_drop(spark, scratch):
+    from lakesmith.plans.daily_run import run_day
+
+    rows = _rows(spark, [("1", "A", "30", "X", "100", None)])
+    report = run_day(spark, rows, dt.date(2024, 3, 1), "2024-03-02 06:00:00", f"{scratch}/lake")
+    assert tuple(report.first())[1:] == (1, 1, 1, 1, True)
+    with pytest.raises(OutputCheckFailed):
+        run_day(spark, rows, dt.date(2024, 3, 5), "2024-03-06 06:00:00", f"{scratch}/lake")
+    failed = run_day(spark, rows, dt.date(2024, 3, 5), "2024-03-06 06:00:00", f"{scratch}/lake", fail_on_empty=False)
+    assert tuple(failed.first())[1:] == (0, 0, 0, 0, False)

@@ -21,6 +21,8 @@ CASES = {
     "drop_row_counts": (landing.drop_row_counts, landing.DROP_ROW_COUNTS_SQL),
     "late_drops": (landing.late_drops, landing.LATE_DROPS_SQL),
     "daily_landing_volume": (landing.daily_landing_volume, landing.DAILY_LANDING_VOLUME_SQL),
+    "retry_consistency": (landing.retry_consistency, landing.RETRY_CONSISTENCY_SQL),
+    "repeated_lines_by_file": (landing.repeated_lines_by_file, landing.REPEATED_LINES_BY_FILE_SQL),
     "tier_mix_by_month": (landing.tier_mix_by_month, landing.TIER_MIX_BY_MONTH_SQL),
     "raw_column_profile": (landing.raw_column_profile, landing.RAW_COLUMN_PROFILE_SQL),
     "quarantine_summary": (landing.quarantine_summary, landing.QUARANTINE_SUMMARY_SQL),
