@@ -114,3 +114,8 @@ def test_header_only_csv_gives_no_rows(spark, scratch):
     with open(f"{scratch}/h/empty.csv", "w") as f:
         f.write("id,name,age,city,salary\n")
     assert read_landed_csv(spark, f"{scratch}/h").count() == 0
+
+
+def test_delta_without_its_jars_fails_loudly(spark, scratch):
+    with pytest.raises(Exception, match="(?i)delta"):
+        write_table(spark.range(1), f"{scratch}/d", fmt="delta", schema_mode="merge")
