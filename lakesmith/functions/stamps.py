@@ -54,6 +54,21 @@ def month_label(d: Column | str) -> Column:
     return F.date_format(_col(d), "yyyy-MM")
 
 
+def month_bounds(month: str) -> tuple[dt.date, dt.date]:
+    """First day of a ``yyyy-MM`` month and first day of the next one."""
+    start = dt.date.fromisoformat(f"{month}-01")
+    nxt = dt.date(start.year + (start.month == 12), start.month % 12 + 1, 1)
+    return start, nxt
+
+
+def in_month(d: Column | str, month: str) -> Column:
+    """True for dates in the ``yyyy-MM`` month: a range predicate, so it is
+    pushed down to the scan (row-group and partition pruning)."""
+    start, nxt = month_bounds(month)
+    d = _col(d)
+    return (d >= F.lit(start)) & (d < F.lit(nxt))
+
+
 def utc_month(ts: Column | str) -> Column:
     """A timestamp's UTC month as ``yyyy-MM``."""
     return month_label(utc_date(ts))

@@ -12,7 +12,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakesmith.functions.numbers import parse_number
 from lakesmith.functions.text import blank_to_null
 from lakesmith.operators.enrich import numeric_value
 
@@ -80,7 +79,3 @@ def city_stats(
     city_col = blank_to_null(F.col(city)) if dict(df.dtypes)[city] == "string" else F.col(city)
     return group_stats(df, [city_col.alias("city"), F.col(age_category).alias("age_category")], value)
 
-
-def salary_number(salary: str = "salary") -> Column:
-    """A landed salary text as a double (NULL for junk)."""
-    return parse_number(salary)

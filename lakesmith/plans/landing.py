@@ -7,7 +7,6 @@ keep the row key (object_key, line_no) so results can be joined back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lakesmith import tables
 from lakesmith.functions.bands import age_category, salary_category

@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from lakesmith import tables
 from lakesmith.functions.numbers import parse_id
-from lakesmith.functions.stamps import month_label
+from lakesmith.functions.stamps import in_month, month_label
 from lakesmith.operators.enrich import enrich_customers
 from lakesmith.plans.settings import RUN_TS
 from lakesmith.plans.sql_parts import customer_id
@@ -42,7 +42,7 @@ def refresh_month(
     rows: DataFrame, month: str, detail_path: str, run_ts: str | dt.datetime | None = None
 ) -> None:
     """Rebuild the partitions of drop month ``month`` (``yyyy-MM``)."""
-    month_rows = rows.filter(month_label("drop_date") == F.lit(month))
+    month_rows = rows.filter(in_month("drop_date", month))
     detail = enrich_customers(month_rows, run_ts).withColumn("year_month", month_label("drop_date"))
     write_table(detail, detail_path, partition_by=PARTITIONS, partition_overwrite="dynamic")
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakesmith import tables
-from lakesmith.functions.stamps import month_label
+from lakesmith.functions.stamps import in_month, month_label
 from lakesmith.operators.customers import customer_versions as versions_of
 from lakesmith.operators.customers import invalid_id_rows, merge_state, snapshot_from_state
 from lakesmith.operators.quality import validate_rows
@@ -56,7 +56,7 @@ def customer_snapshot_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     sequence = months[::-1][::2] + months[::-1][1::2] + months[:2]
     snapshot = None
     for month in sequence:
-        batch = rows.filter(month_label("drop_date") == F.lit(month))
+        batch = rows.filter(in_month("drop_date", month))
         snapshot = upsert_batch(spark, batch, f"{root}/state", f"{root}/customers", f"{root}/rejected")
     return snapshot
 

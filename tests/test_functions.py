@@ -129,3 +129,10 @@ def test_object_store_report(spark, data_root):
 
     rows = object_store_io(spark, f"{data_root}/sf0.001").collect()
     assert rows and all(r.detail_uri == f"s3a://{r.bucket}/processed/customers_processed/" for r in rows)
+
+
+def test_month_bounds_roll_over_the_year():
+    from lakesmith.functions.stamps import month_bounds
+
+    assert month_bounds("2024-12") == (dt.date(2024, 12, 1), dt.date(2025, 1, 1))
+    assert month_bounds("2024-02") == (dt.date(2024, 2, 1), dt.date(2024, 3, 1))

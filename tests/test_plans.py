@@ -56,3 +56,17 @@ def test_partition_pruning_on_detail_layout(spark, scratch):
     write_table(df, scratch + "/t", partition_by=("city", "year_month"))
     text = plan(read_table(spark, scratch + "/t").filter(F.col("city") == "1"))
     assert re.search(r"PartitionFilters: \[[^\]]*city", text)
+
+
+def test_month_batches_prune_at_the_scan(spark, tables_dir):
+    from lakesmith import tables
+    from lakesmith.functions.stamps import in_month
+
+    rows = tables.load(spark, tables_dir, tables.CUSTOMER_ROWS)
+    text = plan(rows.filter(in_month("drop_date", "2024-12")))
+    assert re.search(r"PushedFilters: \[[^\]]*GreaterThanOrEqual\(drop_date,2024-12-01\)[^\]]*LessThan\(drop_date,2025-01-01\)", text)
+
+
+def test_snapshot_cutoff_reaches_the_scan(spark, tables_dir):
+    text = plan(landing.customer_snapshot_as_of(spark, tables_dir))
+    assert re.search(r"PushedFilters: \[[^\]]*LessThanOrEqual\(landed_at", text)

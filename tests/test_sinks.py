@@ -4,7 +4,6 @@ trips, path overlap, CSV dialect."""
 import os
 
 import pytest
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakesmith.sinks import SchemaConflict, check_disjoint, write_csv, write_table
