@@ -2,11 +2,11 @@
 and the validated/quarantined split of landed rows.
 
 The upsert keeps a state table with one row per (customer, drop) - the drop's
-highest try seen so far, its row count and the customer's best row in it - and
-derives the keyed snapshot from it. Merging is order-free and idempotent.
-Without a transactional table format the new state is checkpointed to the
-shared folder first (cutting its lineage from the old state), then written over
-the old one.
+highest try seen so far, its row count and the customer's best row in it -
+partitioned by drop date, and derives the keyed snapshot from it. Merging is
+order-free and idempotent. Without a transactional table format, new versions
+are checkpointed to the shared folder first (cutting their lineage from the
+tables they replace), then written over the old ones.
 """
 
 from __future__ import annotations
@@ -15,9 +15,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakesmith import tables
-from lakesmith.functions.stamps import in_month, month_label
+from lakesmith.functions.stamps import month_bounds, month_label
 from lakesmith.operators.customers import customer_versions as versions_of
-from lakesmith.operators.customers import invalid_id_rows, merge_state, snapshot_from_state
+from lakesmith.operators.customers import (
+    STATE_COLUMNS,
+    drop_contributions,
+    invalid_id_rows,
+    keep_highest_try,
+    snapshot_from_state,
+)
+from lakesmith.operators.joins import join_checked
 from lakesmith.operators.quality import validate_rows
 from lakesmith.plans.sql_parts import current_rows, customer_id, kept_rows, rejection_reason
 from lakesmith.session import ensure_checkpoint_dir, new_run_dir
@@ -34,29 +41,51 @@ def upsert_batch(
 ) -> DataFrame:
     """Merge one batch of landed rows into the keyed table; returns the snapshot.
 
-    Rows without a valid id are written aside to ``rejected_path``, replacing
-    that batch's drop dates there, so re-merging a file does not repeat them.
+    The state is partitioned by drop date, and a batch rewrites only the drop
+    dates it carries (dynamic partition overwrite), so a daily merge costs the
+    size of the day, not of the whole history. The snapshot is recomputed only
+    for the customers in the batch; everyone else's row is kept as stored.
+    Both new versions are checkpointed to the shared folder first, cutting
+    their lineage from the tables they replace. Rows without a valid id are
+    written aside to ``rejected_path``, replacing that batch's drop dates there.
     """
     ensure_checkpoint_dir(spark)
-    state = read_table(spark, state_path) if stored_schema(spark, state_path) is not None else None
-    new_state = merge_state(state, batch_rows).checkpoint(eager=True)
-    write_table(new_state, state_path)
+    incoming = drop_contributions(batch_rows).withColumn("drop_date", F.col("w.drop_date")).checkpoint()
+    schema = incoming.schema
+    dates = [r[0] for r in incoming.select("drop_date").distinct().collect()]
+    if dates and stored_schema(spark, state_path) is not None:
+        stored = read_table(spark, state_path, schema=schema).filter(F.col("drop_date").isin(dates))
+        merged = keep_highest_try(stored.select(*STATE_COLUMNS).unionByName(incoming.select(*STATE_COLUMNS)))
+        merged = merged.withColumn("drop_date", F.col("w.drop_date")).checkpoint()
+    else:
+        merged = incoming
+    write_table(merged, state_path, partition_by=("drop_date",), partition_overwrite="dynamic")
     if rejected_path:
         write_table(invalid_id_rows(batch_rows), rejected_path, partition_by=("drop_date",), partition_overwrite="dynamic")
-    write_table(snapshot_from_state(read_table(spark, state_path)), snapshot_path)
+
+    touched = incoming.select("cid").distinct()
+    state = read_table(spark, state_path, schema=schema)
+    fresh = snapshot_from_state(join_checked(state, touched, "cid", "left_semi"))
+    if stored_schema(spark, snapshot_path) is not None:
+        untouched = join_checked(read_table(spark, snapshot_path), touched.withColumnRenamed("cid", "id"), "id", "left_anti")
+        fresh = untouched.unionByName(fresh)
+    write_table(fresh.checkpoint(), snapshot_path)
     return read_table(spark, snapshot_path)
 
 
 def customer_snapshot_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge the landed rows month by month in a scrambled order, then merge
-    two months again; the final keyed table equals one merge of everything."""
+    """Merge the landed rows quarter by quarter in a scrambled order, then merge
+    one quarter again; the final keyed table equals one merge of everything."""
     rows = tables.load(spark, tables_dir, tables.CUSTOMER_ROWS)
     root = new_run_dir(spark, "snapshot-upsert")
     months = sorted(r[0] for r in rows.select(month_label("drop_date")).distinct().collect())
-    sequence = months[::-1][::2] + months[::-1][1::2] + months[:2]
+    quarters = [months[i : i + 3] for i in range(0, len(months), 3)]
+    sequence = quarters[::-1][::2] + quarters[::-1][1::2] + quarters[:1]
     snapshot = None
-    for month in sequence:
-        batch = rows.filter(in_month("drop_date", month))
+    for quarter in sequence:
+        start, _ = month_bounds(quarter[0])
+        _, end = month_bounds(quarter[-1])
+        batch = rows.filter((F.col("drop_date") >= F.lit(start)) & (F.col("drop_date") < F.lit(end)))
         snapshot = upsert_batch(spark, batch, f"{root}/state", f"{root}/customers", f"{root}/rejected")
     return snapshot
 
