@@ -37,3 +37,15 @@ def file_inventory(objects: DataFrame, prefix: str) -> DataFrame:
         F.coalesce(F.sum("size_bytes"), F.lit(0)).cast("bigint").alias("total_bytes"),
         F.count(F.when(F.col("key").endswith(".parquet"), True)).alias("data_files"),
     )
+
+
+def folder_inventory(spark: SparkSession, path: str) -> DataFrame:
+    """One row for a folder of a file system or object store: its data files
+    at any depth, their bytes and the Parquet files among them. Only paths and
+    lengths are listed; contents are never read."""
+    files = list_files(spark, path)
+    return files.agg(
+        F.count(F.lit(1)).alias("objects"),
+        F.coalesce(F.sum("length"), F.lit(0)).cast("bigint").alias("total_bytes"),
+        F.count(F.when(F.col("path").endswith(".parquet"), True)).alias("data_files"),
+    )

@@ -155,3 +155,22 @@ def test_versions_two_level_path_on_one_file(spark):
     got = [(r.version_no, r.salary, r.valid_from, r.valid_to, r.is_current)
            for r in customer_versions(rows, hot_rows=0).orderBy("version_no").collect()]
     assert got == [(1, "100", D1, D1, False), (2, "200", D1, D2, False), (3, "100", D2, None, True)]
+
+
+def test_rerun_with_same_stamp_gives_same_tables(spark, scratch):
+    _land(f"{scratch}/raw", LINES)
+    detail, stats = f"{scratch}/d", f"{scratch}/s"
+    first = customer_etl(spark, f"{scratch}/raw", detail, stats, run_ts="2024-01-15 12:00:00")
+    stats1 = sorted(map(tuple, first.stats.collect()), key=str)
+    detail1 = sorted(map(tuple, read_detail(spark, detail).collect()), key=str)
+    second = customer_etl(spark, f"{scratch}/raw", detail, stats, run_ts="2024-01-15 12:00:00")
+    assert sorted(map(tuple, second.stats.collect()), key=str) == stats1
+    assert sorted(map(tuple, read_detail(spark, detail).collect()), key=str) == detail1
+
+
+def test_clock_stamp_is_one_value_per_write(spark, scratch):
+    _land(f"{scratch}/raw", LINES)
+    customer_etl(spark, f"{scratch}/raw", f"{scratch}/d")
+    detail = read_detail(spark, f"{scratch}/d")
+    assert detail.select("processed_date").distinct().count() == 1
+    assert detail.select("year_month").distinct().count() == 1

@@ -4,6 +4,7 @@ trips, path overlap, CSV dialect."""
 import os
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakesmith.sinks import SchemaConflict, check_disjoint, write_csv, write_table
@@ -118,3 +119,12 @@ def test_header_only_csv_gives_no_rows(spark, scratch):
 def test_delta_without_its_jars_fails_loudly(spark, scratch):
     with pytest.raises(Exception, match="(?i)delta"):
         write_table(spark.range(1), f"{scratch}/d", fmt="delta", schema_mode="merge")
+
+
+def test_folder_inventory_lists_data_files(spark, scratch):
+    from lakesmith.sources import folder_inventory
+
+    df = spark.range(12).withColumn("city", (F.col("id") % 3).cast("string"))
+    write_table(df, f"{scratch}/t", partition_by=("city",))
+    objects, total_bytes, data_files = tuple(folder_inventory(spark, f"{scratch}/t").first())
+    assert objects == data_files == 3 and total_bytes > 0
