@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakesmith.functions.numbers import parse_id
@@ -20,7 +20,6 @@ from lakesmith.functions.paths import drop_key, try_number
 from lakesmith.functions.stamps import parse_run_ts, run_stamp
 from lakesmith.operators.drops import latest_tries
 from lakesmith.operators.joins import small_side
-from lakesmith.tables import CUSTOMER_FIELDS
 
 ORDER = ("drop_date", "landed_at", "object_key", "line_no")
 PAYLOAD = ("name", "age", "city", "salary", "tier")
@@ -36,7 +35,7 @@ def invalid_id_rows(rows: DataFrame) -> DataFrame:
     return rows.filter(parse_id("id").isNull())
 
 
-def _winner():
+def _winner() -> Column:
     return F.max(F.struct(*[F.col(c) for c in ORDER], *[F.col(c) for c in PAYLOAD])).alias("w")
 
 
@@ -203,7 +202,6 @@ def customer_versions(rows: DataFrame, hot_rows: int = HOT_CUSTOMER_ROWS) -> Dat
 
 
 __all__ = [
-    "CUSTOMER_FIELDS",
     "current_rows",
     "customer_versions",
     "drop_contributions",

@@ -40,9 +40,21 @@ def kept_files(rows: DataFrame) -> DataFrame:
     return files.withColumn("best", best).filter(F.col("try") == F.col("best")).select("object_key")
 
 
+def superseded_files(rows: DataFrame) -> DataFrame:
+    """Files replaced by a later try of the same drop (only retried drops have any)."""
+    files = landed_files(rows)
+    best = F.max("try").over(Window.partitionBy("drop"))
+    return files.withColumn("best", best).filter(F.col("try") < F.col("best")).select("object_key")
+
+
 def latest_tries(rows: DataFrame) -> DataFrame:
-    """Rows of the highest try of each drop; earlier tries are dropped."""
-    return join_checked(rows, kept_files(rows), "object_key", "left_semi")
+    """Rows of the highest try of each drop; earlier tries are dropped.
+
+    The filter is an anti join with the superseded files, a list far shorter
+    than the kept files (only retried drops contribute), so it is broadcast in
+    all but extreme cases; beyond the bound it is a shuffle join.
+    """
+    return join_checked(rows, superseded_files(rows), "object_key", "left_anti")
 
 
 def dedup_lines(rows: DataFrame) -> DataFrame:

@@ -128,3 +128,29 @@ def test_folder_inventory_lists_data_files(spark, scratch):
     write_table(df, f"{scratch}/t", partition_by=("city",))
     objects, total_bytes, data_files = tuple(folder_inventory(spark, f"{scratch}/t").first())
     assert objects == data_files == 3 and total_bytes > 0
+
+
+def test_line_numbers_across_file_splits(spark, scratch):
+    from lakesmith.sources.csv import with_line_numbers
+
+    path = f"{scratch}/big.csv"
+    n = 20000
+    with open(path, "w", encoding="utf-8") as f:
+        f.write("id,name,age,city,salary\n")
+        for i in range(1, n + 1):
+            f.write(f"{i},name {i},{i % 90},City {i % 7},{30000 + i}\n")
+    with open(f"{scratch}/small.csv", "w", encoding="utf-8") as f:
+        f.write("id,name,age,city,salary\n1,a,1,X,1\n2,b,2,Y,2\n")
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in ["id", "name", "age", "city", "salary"]])
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "16384")
+        df = with_line_numbers(read_csv(spark, [path, f"{scratch}/small.csv"], schema=schema))
+        assert df.rdd.getNumPartitions() > 1
+        got = df.select("source_file", "id", "line_no").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    big = [r for r in got if r.source_file.endswith("big.csv")]
+    assert len(big) == n and all(int(r.id) == r.line_no for r in big)
+    small = sorted((r.id, r.line_no) for r in got if r.source_file.endswith("small.csv"))
+    assert small == [("1", 1), ("2", 2)]
