@@ -19,7 +19,7 @@ from lakesmith.functions.numbers import parse_id
 from lakesmith.functions.paths import drop_key, try_number
 from lakesmith.functions.stamps import parse_run_ts, run_stamp
 from lakesmith.operators.drops import latest_tries
-from lakesmith.operators.joins import small_side
+from lakesmith.operators.joins import join_checked, small_side
 
 ORDER = ("drop_date", "landed_at", "object_key", "line_no")
 PAYLOAD = ("name", "age", "city", "salary", "tier")
@@ -59,29 +59,52 @@ def snapshot_as_of(rows: DataFrame, as_of: str | dt.datetime) -> DataFrame:
 
 
 # Upsert state: one row per (customer, drop) holding that drop's highest try
-# seen so far, its row count for the customer and the customer's best row in it.
-STATE_COLUMNS = ("cid", "drop", "try", "rows", "w")
+# seen so far, its row count for the customer and the customer's best row in
+# it, plus one marker row per (drop, try) with a NULL customer, so that a try
+# whose rows all lack a valid id still supersedes the tries before it.
+STATE_COLUMNS = ("cid", "drop", "try", "rows", "w", "drop_date")
 
 
 def drop_contributions(rows: DataFrame) -> DataFrame:
     """A batch of landed rows as upsert state rows; invalid ids are left out."""
-    valid = with_customer_id(rows).withColumns({"drop": drop_key("object_key"), "try": try_number("object_key")})
-    per_try = valid.groupBy("cid", "drop", "try").agg(F.count(F.lit(1)).alias("rows"), _winner())
-    return keep_highest_try(per_try)
+    keyed = rows.withColumns({"drop": drop_key("object_key"), "try": try_number("object_key")})
+    per_try = with_customer_id(keyed).groupBy("cid", "drop", "try").agg(F.count(F.lit(1)).alias("rows"), _winner())
+    per_try = per_try.withColumn("drop_date", F.col("w.drop_date"))
+    markers = keyed.groupBy("drop", "try").agg(F.max("drop_date").alias("drop_date")).select(
+        F.lit(None).cast("bigint").alias("cid"),
+        "drop",
+        "try",
+        F.lit(0).cast("bigint").alias("rows"),
+        F.lit(None).cast(per_try.schema["w"].dataType).alias("w"),
+        "drop_date",
+    )
+    return keep_highest_try(per_try.select(*STATE_COLUMNS).unionByName(markers))
 
 
 def keep_highest_try(state: DataFrame) -> DataFrame:
-    """Per (customer, drop), keep the state row of the highest try."""
-    best = state.groupBy("cid", "drop").agg(F.max(F.struct("try", "rows", "w")).alias("b"))
-    return best.select("cid", "drop", F.col("b.try").alias("try"), F.col("b.rows").alias("rows"), F.col("b.w").alias("w"))
+    """Keep only each drop's highest try (whichever customers it holds), then
+    one state row per (customer, drop).
+
+    The per-drop maximum is one row per drop, joined back with a size-checked
+    broadcast; a customer present only in a superseded try loses that drop.
+    """
+    best = state.groupBy("drop").agg(F.max("try").alias("try"))
+    top = join_checked(state, best, ["drop", "try"], "left_semi")
+    one = top.groupBy("cid", "drop").agg(
+        F.max(F.struct("try", "rows", "w")).alias("b"), F.max("drop_date").alias("drop_date")
+    )
+    return one.select(
+        "cid", "drop", F.col("b.try").alias("try"), F.col("b.rows").alias("rows"), F.col("b.w").alias("w"), "drop_date"
+    )
 
 
 def merge_state(state: DataFrame | None, batch_rows: DataFrame) -> DataFrame:
     """Upsert a batch of landed rows into the state.
 
     Merging is order-free and idempotent: a drop's higher try replaces its
-    lower one whichever arrives first, and merging the same files again gives
-    the same state.
+    lower one whichever arrives first (all of it, including customers the
+    higher try no longer holds), and merging the same files again gives the
+    same state.
     """
     incoming = drop_contributions(batch_rows)
     if state is None:
@@ -92,7 +115,7 @@ def merge_state(state: DataFrame | None, batch_rows: DataFrame) -> DataFrame:
 def snapshot_from_state(state: DataFrame) -> DataFrame:
     """The keyed current-customer table: one row per id with the winner's text
     fields, drop date and landing time, and the counted rows of that id."""
-    per_id = state.groupBy("cid").agg(F.max("w").alias("w"), F.sum("rows").cast("bigint").alias("row_count"))
+    per_id = state.filter(F.col("cid").isNotNull()).groupBy("cid").agg(F.max("w").alias("w"), F.sum("rows").cast("bigint").alias("row_count"))
     return per_id.select(
         F.col("cid").alias("id"),
         *[F.col(f"w.{c}").alias(c) for c in PAYLOAD],

@@ -44,26 +44,29 @@ def upsert_batch(
     The state is partitioned by drop date, and a batch rewrites only the drop
     dates it carries (dynamic partition overwrite), so a daily merge costs the
     size of the day, not of the whole history. The snapshot is recomputed only
-    for the customers in the batch; everyone else's row is kept as stored.
+    for the customers on those drop dates; everyone else's row is kept as stored.
     Both new versions are checkpointed to the shared folder first, cutting
     their lineage from the tables they replace. Rows without a valid id are
     written aside to ``rejected_path``, replacing that batch's drop dates there.
     """
     ensure_checkpoint_dir(spark)
-    incoming = drop_contributions(batch_rows).withColumn("drop_date", F.col("w.drop_date")).checkpoint()
+    incoming = drop_contributions(batch_rows).checkpoint()
     schema = incoming.schema
     dates = [r[0] for r in incoming.select("drop_date").distinct().collect()]
+    touched = incoming.select("cid")
     if dates and stored_schema(spark, state_path) is not None:
-        stored = read_table(spark, state_path, schema=schema).filter(F.col("drop_date").isin(dates))
+        stored = read_table(spark, state_path, schema=schema).filter(F.col("drop_date").isin(dates)).checkpoint()
         merged = keep_highest_try(stored.select(*STATE_COLUMNS).unionByName(incoming.select(*STATE_COLUMNS)))
-        merged = merged.withColumn("drop_date", F.col("w.drop_date")).checkpoint()
+        merged = merged.checkpoint()
+        # Customers of a superseded try change too, even when the new try lacks them.
+        touched = touched.unionByName(stored.select("cid"))
     else:
         merged = incoming
+    touched = touched.filter(F.col("cid").isNotNull()).distinct()
     write_table(merged, state_path, partition_by=("drop_date",), partition_overwrite="dynamic")
     if rejected_path:
         write_table(invalid_id_rows(batch_rows), rejected_path, partition_by=("drop_date",), partition_overwrite="dynamic")
 
-    touched = incoming.select("cid").distinct()
     state = read_table(spark, state_path, schema=schema)
     fresh = snapshot_from_state(join_checked(state, touched, "cid", "left_semi"))
     if stored_schema(spark, snapshot_path) is not None:

@@ -174,3 +174,47 @@ def test_clock_stamp_is_one_value_per_write(spark, scratch):
     detail = read_detail(spark, f"{scratch}/d")
     assert detail.select("processed_date").distinct().count() == 1
     assert detail.select("year_month").distinct().count() == 1
+
+
+def test_higher_try_drops_customers_it_no_longer_holds(spark):
+    rows = _landed(spark, [
+        (K1, D1, 2, 1, ("7", "Ann", "30", "X", "100", None)),
+        (K1, D1, 2, 2, ("8", "Bo", "40", "Y", "200", None)),
+        (K1B, D1, 3, 1, ("7", "Ann", "30", "X", "100", None)),
+    ])
+    one_go = _snapshot(merge_state(None, rows))
+    assert one_go == [(7, "30", 1)]
+    try1, try2 = rows.filter(F.col("object_key") == K1), rows.filter(F.col("object_key") == K1B)
+    assert _snapshot(merge_state(merge_state(None, try1), try2)) == one_go
+    assert _snapshot(merge_state(merge_state(None, try2), try1)) == one_go
+
+
+def test_upsert_job_matches_one_merge_in_any_order(spark, scratch):
+    from lakesmith.plans.snapshots import upsert_batch
+
+    rows = _landed(spark, [
+        (K1, D1, 2, 1, ("7", "Ann", "30", "X", "100", None)),
+        (K1, D1, 2, 2, ("8", "Bo", "40", "Y", "200", None)),
+        (K1B, D1, 3, 1, ("7", "Ann", "30", "X", "100", None)),
+        (K2, D2, 1, 1, ("9", "Cy", "50", "Z", "300", None)),
+    ])
+    want = sorted((r.id, r.row_count) for r in snapshot_from_state(merge_state(None, rows)).collect())
+    for order in ([K1, K2, K1B, K1], [K1B, K1, K2]):
+        root = f"{scratch}/{len(order)}"
+        for key in order:
+            snap = upsert_batch(spark, rows.filter(F.col("object_key") == key), f"{root}/state", f"{root}/snap")
+        assert sorted((r.id, r.row_count) for r in snap.collect()) == want == [(7, 1), (9, 1)]
+
+
+def test_try_without_valid_ids_still_supersedes(spark):
+    # Made-up retry whose lines all carry junk ids.
+    rows = _landed(spark, [
+        (K1, D1, 2, 1, ("7", "Ann", "30", "X", "100", None)),
+        (K1B, D1, 3, 1, ("N/A", "Ann", "30", "X", "100", None)),
+        (K2, D2, 1, 1, ("9", "Cy", "50", "Z", "300", None)),
+    ])
+    try1, try2, other = (rows.filter(F.col("object_key") == k) for k in (K1, K1B, K2))
+    want = [(9, "50", 1)]
+    assert _snapshot(merge_state(None, rows)) == want
+    assert _snapshot(merge_state(merge_state(merge_state(None, try1), other), try2)) == want
+    assert _snapshot(merge_state(merge_state(None, try2), try1)) == []

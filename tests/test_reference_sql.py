@@ -54,7 +54,7 @@ CASES = {
     "monthly_detail_refresh": (monthly_refresh.monthly_detail_refresh, monthly_refresh.MONTHLY_DETAIL_REFRESH_SQL),
 }
 
-SLOW = {"customer_snapshot_upsert", "monthly_detail_refresh", "daily_customer_run"}
+SLOW = {"monthly_detail_refresh", "daily_customer_run"}
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
