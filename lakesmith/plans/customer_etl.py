@@ -4,7 +4,7 @@ Landed customer CSV files (header, every field text) are read once under a
 fixed schema, labelled with age and salary bands and a run stamp, and written
 as the detail table partitioned by city and year_month, replacing it whole;
 new input columns are added to the stored schema. The rows written are
-counted by an observation on the write itself. Per-city, per-age-band
+counted from the Parquet footers of the written table. Per-city, per-age-band
 salary statistics are then computed from the written detail table (a
 column-pruned Parquet scan instead of a second CSV parse) and published,
 replacing the statistics table under schema enforcement.
@@ -21,8 +21,7 @@ import datetime as dt
 import sys
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from lakesmith.operators.aggregates import city_stats
@@ -113,8 +112,6 @@ def customer_etl(
         if stored_stats is not None:
             align_to_schema(spark.createDataFrame([], STATS_SCHEMA), stored_stats, "enforce")
 
-    rows_written = Observation("detail_write")
-    detail = detail.observe(rows_written, F.count(F.lit(1)).alias("rows"))
     write_table(detail, detail_path, fmt, partition_by=DETAIL_PARTITIONS, schema_mode="merge", inputs=[input_path])
 
     written = read_detail(spark, detail_path, schema, fmt)
@@ -122,7 +119,7 @@ def customer_etl(
     write_table(stats, stats_path, fmt, schema_mode="enforce", inputs=[detail_path])
 
     published = read_table(spark, stats_path, fmt=fmt)
-    return EtlResult(detail_path, stats_path, int(rows_written.get["rows"]), published)
+    return EtlResult(detail_path, stats_path, written.count(), published)
 
 
 # Reference SQL (DuckDB, over a view of the landed rows): the published statistics.
