@@ -8,7 +8,9 @@ day replaces the landing file and both tables, so it gives the same result.
 
 from __future__ import annotations
 
+import argparse
 import datetime as dt
+import sys
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,8 +22,9 @@ from lakesmith.operators.quality import OutputCheckFailed, table_report
 from lakesmith.plans.customer_etl import customer_etl
 from lakesmith.plans.settings import DAILY_DROP_DATE, DAILY_RUN_TS
 from lakesmith.plans.sql_parts import age_band, kept_rows
-from lakesmith.session import new_run_dir
+from lakesmith.session import build_session, new_run_dir
 from lakesmith.sinks.csv import write_csv
+from lakesmith.sources.parquet import read_table
 from lakesmith.tables import CUSTOMER_FIELDS
 
 REPORT_SCHEMA = T.StructType(
@@ -49,7 +52,7 @@ def run_day(
     spark: SparkSession,
     rows: DataFrame,
     drop_date: dt.date,
-    run_ts: str | dt.datetime,
+    run_ts: str | dt.datetime | None,
     lake_root: str,
     fail_on_empty: bool = True,
 ) -> DataFrame:
@@ -95,3 +98,31 @@ DAILY_CUSTOMER_RUN_SQL = f"""SELECT DATE '2024-06-14' AS drop_date, count(DISTIN
                               FROM {kept_rows("(SELECT * FROM customer_rows WHERE drop_date = DATE '2024-06-14')")})) AS stats_rows,
        count(*) > 0 AS passed
 FROM {kept_rows("(SELECT * FROM customer_rows WHERE drop_date = DATE '2024-06-14')")}"""
+
+
+def main(argv: list[str] | None = None) -> int:
+    """Command line for a scheduler: one drop date per call; non-zero exit on failure."""
+    parser = argparse.ArgumentParser(description="Daily customer run: land, process and check one drop date")
+    parser.add_argument("--rows-path", required=True, help="table of landed customer rows")
+    parser.add_argument("--drop-date", required=True, help="drop date, YYYY-MM-DD")
+    parser.add_argument("--lake-root", required=True, help="root of the lake (raw/ and processed/ below it)")
+    parser.add_argument("--run-ts", default=None, help="processing stamp (default: the clock)")
+    args = parser.parse_args(argv)
+    active = SparkSession.getActiveSession()
+    spark = active or build_session("daily-customer-run")
+    try:
+        rows = read_table(spark, args.rows_path)
+        day = dt.date.fromisoformat(args.drop_date)
+        report = run_day(spark, rows, day, args.run_ts, args.lake_root).first()
+        print(f"daily run {day}: {report['detail_rows']} detail rows from {report['files']} files")
+        return 0
+    except Exception as exc:
+        print(f"daily run failed: {exc}", file=sys.stderr)
+        return 1
+    finally:
+        if active is None:
+            spark.stop()
+
+
+if __name__ == "__main__":
+    raise SystemExit(main())

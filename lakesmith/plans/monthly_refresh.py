@@ -9,7 +9,9 @@ partitions again, so the table never holds duplicates or gaps.
 
 from __future__ import annotations
 
+import argparse
 import datetime as dt
+import sys
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +24,7 @@ from lakesmith.functions.stamps import in_month, month_label
 from lakesmith.operators.enrich import enrich_customers
 from lakesmith.plans.settings import RUN_TS
 from lakesmith.plans.sql_parts import customer_id
-from lakesmith.session import new_run_dir
+from lakesmith.session import build_session, new_run_dir
 from lakesmith.sinks.tables import write_table
 from lakesmith.sources.parquet import read_table
 
@@ -77,3 +79,31 @@ def monthly_detail_refresh(
 MONTHLY_DETAIL_REFRESH_SQL = f"""SELECT NULLIF(city, '') AS city, strftime(drop_date, '%Y-%m') AS year_month, count(*) AS row_count,
        count(DISTINCT {customer_id()}) AS customers
 FROM customer_rows GROUP BY 1, 2"""
+
+
+def main(argv: list[str] | None = None) -> int:
+    """Command line: rebuild one or more drop months of the detail table."""
+    parser = argparse.ArgumentParser(description="Rebuild drop months of the customer detail table")
+    parser.add_argument("--rows-path", required=True, help="table of landed customer rows")
+    parser.add_argument("--detail-path", required=True, help="detail table folder")
+    parser.add_argument("--month", action="append", required=True, help="drop month yyyy-MM (repeatable)")
+    parser.add_argument("--run-ts", default=None, help="processing stamp (default: the clock)")
+    args = parser.parse_args(argv)
+    active = SparkSession.getActiveSession()
+    spark = active or build_session("monthly-detail-refresh")
+    try:
+        rows = read_table(spark, args.rows_path)
+        for month in args.month:
+            refresh_month(rows, month, args.detail_path, args.run_ts)
+            print(f"rebuilt {month} in {args.detail_path}")
+        return 0
+    except Exception as exc:
+        print(f"monthly refresh failed: {exc}", file=sys.stderr)
+        return 1
+    finally:
+        if active is None:
+            spark.stop()
+
+
+if __name__ == "__main__":
+    raise SystemExit(main())

@@ -218,3 +218,18 @@ def test_try_without_valid_ids_still_supersedes(spark):
     assert _snapshot(merge_state(None, rows)) == want
     assert _snapshot(merge_state(merge_state(merge_state(None, try1), other), try2)) == want
     assert _snapshot(merge_state(merge_state(None, try2), try1)) == []
+
+
+def test_daily_and_monthly_command_lines(spark, scratch):
+    from lakesmith.plans import daily_run, monthly_refresh
+    from lakesmith.sources import read_table
+
+    rows = _state_rows(spark)
+    rows.write.parquet(f"{scratch}/rows")
+    assert daily_run.main(["--rows-path", f"{scratch}/rows", "--drop-date", "2024-03-01",
+                           "--lake-root", f"{scratch}/lake", "--run-ts", "2024-03-02 06:00:00"]) == 0
+    assert daily_run.main(["--rows-path", f"{scratch}/rows", "--drop-date", "2024-03-09",
+                           "--lake-root", f"{scratch}/lake"]) == 1
+    assert monthly_refresh.main(["--rows-path", f"{scratch}/rows", "--detail-path", f"{scratch}/detail",
+                                 "--month", "2024-03", "--month", "2024-03"]) == 0
+    assert read_table(spark, f"{scratch}/detail").count() == 6
