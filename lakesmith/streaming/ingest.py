@@ -3,7 +3,8 @@
 The file source records every file it has taken in the checkpoint, and the
 file sink commits each micro-batch to its own log, so a stopped and restarted
 job neither loses nor repeats a file. Late files are just files: they are
-ingested whenever they land.
+ingested whenever they land. Landings may be Parquet files of landed rows or
+the CSV files as delivered.
 """
 
 from __future__ import annotations
@@ -18,25 +19,47 @@ from lakesmith.functions.numbers import parse_number
 from lakesmith.functions.stamps import month_label
 from lakesmith.functions.text import blank_to_null
 from lakesmith.sinks.tables import write_table
+from lakesmith.sources.csv import CSV_DIALECT, CUSTOMER_CSV_SCHEMA
 from lakesmith.tables import CUSTOMER_ROWS_SCHEMA
 
 DETAIL_PARTITIONS = ("city", "year_month")
 
 
+# The drop date folder inside a landed file's key: .../YYYY-MM-DD/<file>.
+_DATE_FOLDER = "/([0-9]{4}-[0-9]{2}-[0-9]{2})/[^/]*$"
+
+
 def landed_stream(
     spark: SparkSession,
     landing_path: str,
-    schema: T.StructType = CUSTOMER_ROWS_SCHEMA,
+    schema: T.StructType | None = None,
     fmt: str = "parquet",
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Landed files as a stream under a fixed schema, oldest files first."""
-    reader = spark.readStream.format(fmt).schema(schema).option("latestFirst", "false")
+    """Landed files as a stream under a fixed schema, oldest files first.
+
+    Parquet landings carry the landed-row columns (``CUSTOMER_ROWS_SCHEMA``).
+    CSV landings are read under the fixed text schema; each row gets its
+    file's path as ``object_key``, the drop date from the key's
+    ``YYYY-MM-DD`` folder and the file's modification time as ``landed_at``;
+    empty fields read as NULL.
+    """
+    reader = spark.readStream.format(fmt).option("latestFirst", "false")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if fmt == "csv":
-        reader = reader.option("header", "true").option("escape", '"')
-    return reader.load(landing_path)
+    if fmt != "csv":
+        return reader.schema(schema or CUSTOMER_ROWS_SCHEMA).load(landing_path)
+    schema = schema or CUSTOMER_CSV_SCHEMA
+    raw = reader.schema(schema).options(**CSV_DIALECT).option("recursiveFileLookup", "true").load(landing_path)
+    cleaned = raw.withColumns({f: F.when(F.col(f) != "", F.col(f)) for f in schema.fieldNames()})
+    path = F.col("_metadata.file_path")
+    return cleaned.withColumns(
+        {
+            "object_key": path,
+            "drop_date": F.to_date(F.regexp_extract(path, _DATE_FOLDER, 1)),
+            "landed_at": F.col("_metadata.file_modification_time"),
+        }
+    )
 
 
 def _trigger(writer, available_now: bool, interval: str | None):
@@ -61,7 +84,7 @@ def start_drop_ingest(
     landing_path: str,
     detail_path: str,
     checkpoint_path: str,
-    schema: T.StructType = CUSTOMER_ROWS_SCHEMA,
+    schema: T.StructType | None = None,
     fmt: str = "parquet",
     available_now: bool = True,
     interval: str | None = None,
@@ -96,7 +119,7 @@ def start_city_stats(
     landing_path: str,
     stats_path: str,
     checkpoint_path: str,
-    schema: T.StructType = CUSTOMER_ROWS_SCHEMA,
+    schema: T.StructType | None = None,
     fmt: str = "parquet",
     available_now: bool = True,
     interval: str | None = None,

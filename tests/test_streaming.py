@@ -70,3 +70,29 @@ def test_daily_counts_close_days_and_drop_late_files(spark, scratch):
     assert got[dt.date(2024, 1, 1)] == 3
     assert got[dt.date(2024, 1, 2)] == 2
     assert dt.date(2024, 1, 20) not in got
+
+
+def _land_csv(folder, day, lines):
+    import os
+
+    os.makedirs(f"{folder}/{day}", exist_ok=True)
+    with open(f"{folder}/{day}/customers_1_try1.csv", "w", encoding="utf-8") as f:
+        f.write("id,name,age,city,salary\n" + "\n".join(lines) + "\n")
+
+
+def test_csv_landings_stream_into_the_detail_table(spark, scratch):
+    landing, out, ckpt = f"{scratch}/raw/customers", f"{scratch}/detail", f"{scratch}/ckpt"
+    _land_csv(landing, "2024-01-31", ["1,Ann,25,X,30100", '2,"Lee, Bo",,X,'])
+    _run(start_drop_ingest(spark, landing, out, ckpt, fmt="csv"))
+    _land_csv(landing, "2024-02-01", ["3,Cy,51,Y,70000"])
+    _run(start_drop_ingest(spark, landing, out, ckpt, fmt="csv"))
+    _run(start_drop_ingest(spark, landing, out, ckpt, fmt="csv"))
+    got = sorted(
+        (r.id, r.name, r.age_category, r.salary_category, r.year_month, r.object_key.endswith("customers_1_try1.csv"))
+        for r in read_table(spark, out).collect()
+    )
+    assert got == [
+        ("1", "Ann", "Young", "Low", "2024-01", True),
+        ("2", "Lee, Bo", "Senior", "High", "2024-01", True),
+        ("3", "Cy", "Senior", "High", "2024-02", True),
+    ]
