@@ -14,23 +14,7 @@ from lakesmith.functions.stamps import run_stamp, utc_month
 from lakesmith.operators import aggregates, approx, cities, customers, drops, quality
 from lakesmith.operators.enrich import enrich_customers as enrich
 from lakesmith.plans.settings import AS_OF, PREVIEW_ROWS, RUN_TS
-from lakesmith.plans.sql_parts import (
-    age_band as _age_sql,
-    city_key as _city_sql,
-    city_stats_sql as _stats_sql,
-    current_rows as _current_sql,
-    customer_id as _id_sql,
-    kept_rows as _kept_sql,
-    number as _num_sql,
-    rejection_reason as _reason_sql,
-    salary_band as _salary_sql,
-    trimmed as _trim_sql,
-    utc_date as _utc_date_sql,
-    ID_RE as _ID_RE,
-    NUMBER_RE as _NUMBER_RE,
-    TRY_NO as _TRY_SQL,
-    DROP_KEY as _DROP_SQL,
-)
+from lakesmith.plans import sql_parts as sql
 
 ROW_KEY = ("object_key", "line_no")
 
@@ -181,47 +165,47 @@ def category_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Reference SQL (DuckDB, over views named like the tables) stating what each
 # report returns; the tests compare the reports with it.
 
-AGE_BAND_SQL = f"SELECT object_key, line_no, {_age_sql()} AS age_category FROM customer_rows"
-SALARY_BAND_SQL = f"SELECT object_key, line_no, {_salary_sql()} AS salary_category FROM customer_rows"
+AGE_BAND_SQL = f"SELECT object_key, line_no, {sql.age_band()} AS age_category FROM customer_rows"
+SALARY_BAND_SQL = f"SELECT object_key, line_no, {sql.salary_band()} AS salary_category FROM customer_rows"
 PROCESSED_STAMP_SQL = "SELECT object_key, line_no, TIMESTAMPTZ '2024-01-15 12:00:00+00' AS processed_date FROM customer_rows"
 YEAR_MONTH_SQL = "SELECT object_key, line_no, strftime(timezone('UTC', landed_at), '%Y-%m') AS year_month FROM customer_rows"
-ENRICH_CUSTOMERS_SQL = f"""SELECT *, {_age_sql()} AS age_category, {_salary_sql()} AS salary_category,
+ENRICH_CUSTOMERS_SQL = f"""SELECT *, {sql.age_band()} AS age_category, {sql.salary_band()} AS salary_category,
        TIMESTAMPTZ '2024-01-15 12:00:00+00' AS processed_date, '2024-01' AS year_month
 FROM customer_rows"""
 ROW_COUNT_SQL = "SELECT count(*) AS rows FROM customer_rows"
-CITY_STATS_SQL = _stats_sql()
+CITY_STATS_SQL = sql.city_stats_sql()
 CATEGORY_COUNT_SQL = "SELECT category, count(*) AS count FROM input_records GROUP BY 1"
 PREVIEW_SQL = "SELECT * FROM customer_rows ORDER BY object_key, line_no LIMIT 10"
 PARQUET_SCAN_SQL = "SELECT * FROM customer_rows"
 DROP_DEDUP_SQL = f"""SELECT object_key, min(line_no) AS line_no, id, name, age, city, salary, tier
-FROM {_kept_sql()} GROUP BY object_key, id, name, age, city, salary, tier"""
+FROM {sql.kept_rows()} GROUP BY object_key, id, name, age, city, salary, tier"""
 DROP_ROW_COUNTS_SQL = """SELECT object_key, max(drop_date) AS drop_date, count(*) AS rows, max(line_no) AS max_line_no
 FROM customer_rows GROUP BY object_key"""
 LATE_DROPS_SQL = f"""SELECT * FROM (
   SELECT object_key, max(drop_date) AS drop_date, max(landed_at) AS landed_at,
-         CAST(date_diff('day', max(drop_date), {_utc_date_sql('max(landed_at)')}) AS INT) AS days_late,
+         CAST(date_diff('day', max(drop_date), {sql.utc_date('max(landed_at)')}) AS INT) AS days_late,
          count(*) AS rows
   FROM customer_rows GROUP BY object_key) WHERE days_late > 0"""
 DAILY_LANDING_VOLUME_SQL = f"""SELECT drop_date, count(DISTINCT object_key) AS files,
-       count(DISTINCT CASE WHEN {_TRY_SQL} > 1 THEN object_key END) AS retried_files,
-       count(*) AS rows, count(DISTINCT {_id_sql()}) AS customers
+       count(DISTINCT CASE WHEN {sql.TRY_NO} > 1 THEN object_key END) AS retried_files,
+       count(*) AS rows, count(DISTINCT {sql.customer_id()}) AS customers
 FROM customer_rows GROUP BY drop_date"""
 RETRY_CONSISTENCY_SQL = f"""SELECT drop, max(drop_date) AS drop_date, count(*) AS tries, min(rows) AS min_rows, max(rows) AS max_rows,
        count(DISTINCT (rows, fp)) = 1 AS consistent
-FROM (SELECT object_key, {_DROP_SQL} AS drop, max(drop_date) AS drop_date, count(*) AS rows,
+FROM (SELECT object_key, {sql.DROP_KEY} AS drop, max(drop_date) AS drop_date, count(*) AS rows,
              bit_xor(hash(line_no, id, name, age, city, salary, tier)) AS fp
       FROM customer_rows GROUP BY object_key)
 GROUP BY drop HAVING count(*) > 1"""
 REPEATED_LINES_BY_FILE_SQL = """SELECT object_key, sum(n) AS rows, count(*) AS distinct_lines, sum(n) - count(*) AS repeated_lines
 FROM (SELECT object_key, count(*) AS n FROM customer_rows GROUP BY object_key, id, name, age, city, salary, tier)
 GROUP BY object_key HAVING sum(n) > count(*)"""
-TIER_MIX_BY_MONTH_SQL = f"""SELECT strftime(drop_date, '%Y-%m') AS year_month, NULLIF(lower({_trim_sql('tier')}), '') AS tier,
+TIER_MIX_BY_MONTH_SQL = f"""SELECT strftime(drop_date, '%Y-%m') AS year_month, NULLIF(lower({sql.trimmed('tier')}), '') AS tier,
        count(*) AS rows
-FROM {_kept_sql("(SELECT * FROM customer_rows WHERE drop_date >= DATE '2024-07-01')")} GROUP BY 1, 2"""
+FROM {sql.kept_rows("(SELECT * FROM customer_rows WHERE drop_date >= DATE '2024-07-01')")} GROUP BY 1, 2"""
 
 
 def _profile_part(name: str, pattern: str | None) -> str:
-    t = _trim_sql(name)
+    t = sql.trimmed(name)
     invalid = f"count(*) FILTER (WHERE {t} <> '' AND NOT regexp_full_match({t}, {pattern}))" if pattern else "0"
     return f"""SELECT '{name}' AS column_name, count(*) FILTER (WHERE {name} IS NULL) AS null_count,
        count(*) FILTER (WHERE {name} IS NOT NULL AND {t} = '') AS blank_count,
@@ -231,24 +215,24 @@ FROM customer_rows"""
 
 RAW_COLUMN_PROFILE_SQL = "\nUNION ALL\n".join(
     _profile_part(n, p)
-    for n, p in [("id", _ID_RE), ("name", None), ("age", _NUMBER_RE), ("city", None), ("salary", _NUMBER_RE), ("tier", None)]
+    for n, p in [("id", sql.ID_RE), ("name", None), ("age", sql.NUMBER_RE), ("city", None), ("salary", sql.NUMBER_RE), ("tier", None)]
 )
 QUARANTINE_SUMMARY_SQL = f"""SELECT drop_date, reason, count(*) AS rows, count(DISTINCT object_key) AS files
-FROM (SELECT drop_date, object_key, {_reason_sql()} AS reason FROM customer_rows)
+FROM (SELECT drop_date, object_key, {sql.rejection_reason()} AS reason FROM customer_rows)
 WHERE reason IS NOT NULL GROUP BY 1, 2"""
 CITY_NAME_VARIANTS_SQL = f"""SELECT ck AS city_key, count(DISTINCT city) AS variants, count(*) AS rows
-FROM (SELECT city, {_city_sql()} AS ck FROM customer_rows) WHERE ck IS NOT NULL GROUP BY ck"""
-CURRENT_CITY_STATS_SQL = f"""SELECT {_city_sql()} AS city, {_age_sql()} AS age_category, count(*) AS customer_count,
-       avg({_num_sql('salary')}) AS avg_salary, min({_num_sql('salary')}) AS min_salary,
-       max({_num_sql('salary')}) AS max_salary
-FROM {_current_sql()} GROUP BY 1, 2"""
-MONTHLY_CITY_STATS_SQL = f"""SELECT strftime(drop_date, '%Y-%m') AS year_month, {_city_sql()} AS city, {_age_sql()} AS age_category,
-       count(*) AS row_count, avg({_num_sql('salary')}) AS avg_salary, min({_num_sql('salary')}) AS min_salary,
-       max({_num_sql('salary')}) AS max_salary
-FROM (SELECT DISTINCT object_key, drop_date, id, name, age, city, salary, tier FROM {_kept_sql()})
+FROM (SELECT city, {sql.city_key()} AS ck FROM customer_rows) WHERE ck IS NOT NULL GROUP BY ck"""
+CURRENT_CITY_STATS_SQL = f"""SELECT {sql.city_key()} AS city, {sql.age_band()} AS age_category, count(*) AS customer_count,
+       avg({sql.number('salary')}) AS avg_salary, min({sql.number('salary')}) AS min_salary,
+       max({sql.number('salary')}) AS max_salary
+FROM {sql.current_rows()} GROUP BY 1, 2"""
+MONTHLY_CITY_STATS_SQL = f"""SELECT strftime(drop_date, '%Y-%m') AS year_month, {sql.city_key()} AS city, {sql.age_band()} AS age_category,
+       count(*) AS row_count, avg({sql.number('salary')}) AS avg_salary, min({sql.number('salary')}) AS min_salary,
+       max({sql.number('salary')}) AS max_salary
+FROM (SELECT DISTINCT object_key, drop_date, id, name, age, city, salary, tier FROM {sql.kept_rows()})
 GROUP BY 1, 2, 3"""
-BAND_CROSSTAB_SQL = f"""SELECT {_city_sql()} AS city, {_age_sql()} AS age_category, {_salary_sql()} AS salary_category,
+BAND_CROSSTAB_SQL = f"""SELECT {sql.city_key()} AS city, {sql.age_band()} AS age_category, {sql.salary_band()} AS salary_category,
        count(*) AS customers
-FROM {_current_sql()} GROUP BY 1, 2, 3"""
+FROM {sql.current_rows()} GROUP BY 1, 2, 3"""
 CUSTOMER_SNAPSHOT_AS_OF_SQL = f"""SELECT cid AS id, name, age, city, salary, tier, drop_date
-FROM {_current_sql("(SELECT * FROM customer_rows WHERE landed_at <= TIMESTAMPTZ '2024-06-30 23:59:59.999999+00')")}"""
+FROM {sql.current_rows("(SELECT * FROM customer_rows WHERE landed_at <= TIMESTAMPTZ '2024-06-30 23:59:59.999999+00')")}"""
