@@ -225,6 +225,7 @@ def customer_versions(rows: DataFrame, hot_rows: int = HOT_CUSTOMER_ROWS) -> Dat
 
 
 __all__ = [
+    "changes_by_month",
     "current_rows",
     "customer_versions",
     "drop_contributions",
@@ -235,3 +236,14 @@ __all__ = [
     "snapshot_from_state",
     "with_customer_id",
 ]
+
+
+def changes_by_month(versions: DataFrame) -> DataFrame:
+    """Per month of ``valid_from``: customers first seen, customers whose
+    details changed (a version after their first) and versions opened."""
+    month = F.date_format("valid_from", "yyyy-MM")
+    return versions.groupBy(month.alias("year_month")).agg(
+        F.count(F.when(F.col("version_no") == 1, True)).alias("new_customers"),
+        F.count_distinct(F.when(F.col("version_no") > 1, F.col("id"))).alias("changed_customers"),
+        F.count(F.lit(1)).alias("versions"),
+    )

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from lakesmith import tables
 from lakesmith.functions.stamps import month_bounds, month_label
+from lakesmith.operators.customers import changes_by_month
 from lakesmith.operators.customers import customer_versions as versions_of
 from lakesmith.operators.customers import (
     STATE_COLUMNS,
@@ -101,6 +102,13 @@ def customer_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, path)
 
 
+def customer_changes_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers first seen, customers whose details changed, and versions
+    opened, per month, from the change history."""
+    rows = tables.load(spark, tables_dir, tables.CUSTOMER_ROWS)
+    return changes_by_month(versions_of(rows))
+
+
 def raw_row_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mark every landed row valid or give its first failing check; failing
     rows go to a quarantine table with their reason."""
@@ -131,5 +139,10 @@ FROM (
     WINDOW w AS (PARTITION BY cid ORDER BY drop_date, landed_at, object_key, line_no)
   )
 ) WHERE opens"""
+CUSTOMER_CHANGES_BY_MONTH_SQL = f"""SELECT strftime(valid_from, '%Y-%m') AS year_month,
+       count(*) FILTER (WHERE version_no = 1) AS new_customers,
+       count(DISTINCT CASE WHEN version_no > 1 THEN id END) AS changed_customers,
+       count(*) AS versions
+FROM ({CUSTOMER_VERSIONS_SQL}) GROUP BY 1"""
 RAW_ROW_VALIDATION_SQL = f"""SELECT object_key, line_no, reason IS NULL AS valid, reason
 FROM (SELECT object_key, line_no, {rejection_reason()} AS reason FROM customer_rows)"""

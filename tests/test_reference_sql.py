@@ -48,6 +48,7 @@ CASES = {
     "notebook_round_trip": (writes.notebook_round_trip, writes.NOTEBOOK_ROUND_TRIP_SQL),
     "category_count_job": (writes.category_count_job, writes.CATEGORY_COUNT_JOB_SQL),
     "customer_versions": (snapshots.customer_versions, snapshots.CUSTOMER_VERSIONS_SQL),
+    "customer_changes_by_month": (snapshots.customer_changes_by_month, snapshots.CUSTOMER_CHANGES_BY_MONTH_SQL),
     "raw_row_validation": (snapshots.raw_row_validation, snapshots.RAW_ROW_VALIDATION_SQL),
     "customer_snapshot_upsert": (snapshots.customer_snapshot_upsert, snapshots.CUSTOMER_SNAPSHOT_UPSERT_SQL),
     "daily_customer_run": (daily_run.daily_customer_run, daily_run.DAILY_CUSTOMER_RUN_SQL),
