@@ -94,6 +94,7 @@ K2 = "s3a://b/raw/customers/2024-03-02/customers_1_try1.csv"
 
 
 def _state_rows(spark):
+    # Made-up landings: a drop retried under try2, a later drop, a junk id.
     return _landed(spark, [
         (K1, D1, 2, 1, ("7", "Ann", "30", "X", "100", None)),
         (K1, D1, 2, 2, ("8", "Bo", "40", "Y", "200", None)),

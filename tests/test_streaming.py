@@ -81,6 +81,7 @@ def _land_csv(folder, day, lines):
 
 
 def test_csv_landings_stream_into_the_detail_table(spark, scratch):
+    # Made-up customer lines landed as two daily CSV drops.
     landing, out, ckpt = f"{scratch}/raw/customers", f"{scratch}/detail", f"{scratch}/ckpt"
     _land_csv(landing, "2024-01-31", ["1,Ann,25,X,30100", '2,"Lee, Bo",,X,'])
     _run(start_drop_ingest(spark, landing, out, ckpt, fmt="csv"))
