@@ -202,12 +202,14 @@ def customer_versions(rows: DataFrame, hot_rows: int = HOT_CUSTOMER_ROWS) -> Dat
     A row opens a new version when its text fields differ from the previous
     row's (NULL equal to NULL); repeated lines fold into the current version.
     Customers with at most ``hot_rows`` rows are ordered in one window each;
-    the few with more (found by one count per customer) take a two-level path
-    that never orders all of one customer's rows in a single task.
+    the few with more (found by one count per customer, skipped when the
+    whole table is within the bound) take a two-level path that never orders
+    all of one customer's rows in a single task.
     """
     seq = _history_input(rows)
     hot = seq.groupBy("cid").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > hot_rows).select("cid")
-    if hot.limit(1).count() == 0:
+    # No customer has more rows than the table (a footer-served count on Parquet).
+    if rows.count() <= hot_rows or hot.limit(1).count() == 0:
         versions = _versions_by_customer(seq)
     else:
         hot_ids = small_side(hot)
