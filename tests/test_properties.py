@@ -51,3 +51,39 @@ def test_keys_and_current_rows(spark, lines, parts):
     assert sum(r.row_count for r in cur.collect()) == sum(
         1 for f in lines if f[0] is not None and f[0].strip().isdigit() and f[0].strip().isascii()
     )
+
+
+def _py_number(text):
+    import re
+
+    if text is None:
+        return None
+    t = text.strip(" \t\n\r\f\v")
+    return float(t) if re.fullmatch(r"-?[0-9]+(\.[0-9]+)?", t) else None
+
+
+def _py_id(text):
+    if text is None:
+        return None
+    t = text.strip(" \t\n\r\f\v")
+    return int(t) if t and t.isascii() and t.isdigit() and int(t) < 2**63 else None
+
+
+number_texts = st.one_of(
+    st.none(),
+    st.text(alphabet=" \t-.0123456789,eE+aN٣", max_size=8),
+    st.from_regex(r"\s{0,2}-?[0-9]{1,6}(\.[0-9]{1,3})?\s{0,2}", fullmatch=True),
+)
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(values=st.lists(number_texts, min_size=1, max_size=60))
+def test_parsing_matches_a_plain_python_rule(spark, values):
+    from pyspark.sql import functions as F
+
+    from lakesmith.functions import parse_id, parse_number
+
+    df = spark.createDataFrame([(v,) for v in values], "v string")
+    got = df.select(parse_number(F.col("v")).alias("n"), parse_id(F.col("v")).alias("i")).collect()
+    assert [r.n for r in got] == [_py_number(v) for v in values]
+    assert [r.i for r in got] == [_py_id(v) for v in values]
