@@ -46,19 +46,21 @@ def upsert_batch(
     dates it carries (dynamic partition overwrite), so a daily merge costs the
     size of the day, not of the whole history. The snapshot is recomputed only
     for the customers on those drop dates; everyone else's row is kept as stored.
-    Both new versions are checkpointed to the shared folder first, cutting
-    their lineage from the tables they replace. Rows without a valid id are
+    Whatever is read from a table about to be replaced (the stored partitions
+    of those dates, the old snapshot) is checkpointed to the shared folder
+    first, cutting the lineage to the files being overwritten. Rows without a valid id are
     written aside to ``rejected_path``, replacing that batch's drop dates there.
     """
     ensure_checkpoint_dir(spark)
-    incoming = drop_contributions(batch_rows).checkpoint()
+    # Reused below; a lost cache block is recomputed from the batch itself.
+    incoming = drop_contributions(batch_rows).persist()
     schema = incoming.schema
     dates = [r[0] for r in incoming.select("drop_date").distinct().collect()]
     touched = incoming.select("cid")
     if dates and stored_schema(spark, state_path) is not None:
         stored = read_table(spark, state_path, schema=schema).filter(F.col("drop_date").isin(dates)).checkpoint()
+        # Read from the checkpoint, not from the partitions about to be replaced.
         merged = keep_highest_try(stored.select(*STATE_COLUMNS).unionByName(incoming.select(*STATE_COLUMNS)))
-        merged = merged.checkpoint()
         # Customers of a superseded try change too, even when the new try lacks them.
         touched = touched.unionByName(stored.select("cid"))
     else:
@@ -74,6 +76,7 @@ def upsert_batch(
         untouched = join_checked(read_table(spark, snapshot_path), touched.withColumnRenamed("cid", "id"), "id", "left_anti")
         fresh = untouched.unionByName(fresh)
     write_table(fresh.checkpoint(), snapshot_path)
+    incoming.unpersist()
     return read_table(spark, snapshot_path)
 
 
