@@ -49,19 +49,31 @@ def daily_storage_growth(objects: DataFrame) -> DataFrame:
     return daily.withColumn("cumulative_bytes", F.sum("total_bytes").over(running).cast("bigint"))
 
 
-def detail_partition_values(objects: DataFrame, prefix: str = DETAIL_PREFIX) -> DataFrame:
-    """(city, year_month) partition values of the detail table recovered from
-    its data file keys, with the number of data files per partition."""
+def detail_data_files(objects: DataFrame, prefix: str = DETAIL_PREFIX) -> DataFrame:
+    """Detail data files (distinct keys ending in .parquet under ``prefix``
+    whose next two segments are ``city=C`` and ``year_month=M``): bucket,
+    size, the raw city segment value and the year_month."""
     rest = F.substring(F.col("key"), len(prefix) + 1, 1 << 30)
     parts = F.split(rest, "/")
     files = distinct_objects(objects).filter(F.col("key").startswith(prefix) & F.col("key").endswith(".parquet"))
-    seg = files.select("bucket", parts.getItem(0).alias("c"), parts.getItem(1).alias("m"), F.size(parts).alias("depth"))
-    seg = seg.filter(
-        (F.col("depth") >= 3) & F.col("c").startswith("city=") & F.col("m").startswith("year_month=")
+    seg = files.select(
+        "bucket", "size_bytes", parts.getItem(0).alias("c"), parts.getItem(1).alias("m"), F.size(parts).alias("depth")
+    )
+    seg = seg.filter((F.col("depth") >= 3) & F.col("c").startswith("city=") & F.col("m").startswith("year_month="))
+    return seg.select(
+        "bucket",
+        "size_bytes",
+        F.substring(F.col("c"), 6, 1 << 30).alias("raw_city"),
+        F.substring(F.col("m"), 12, 1 << 30).alias("year_month"),
     )
-    raw_city = F.substring(F.col("c"), 6, 1 << 30)
+
+
+def detail_partition_values(objects: DataFrame, prefix: str = DETAIL_PREFIX) -> DataFrame:
+    """(city, year_month) partition values of the detail table recovered from
+    its data file keys, with the number of data files per partition."""
+    raw_city = F.col("raw_city")
     city = F.when(raw_city == NULL_PARTITION, F.lit(None)).otherwise(F.replace(raw_city, F.lit("%2F"), F.lit("/")))
-    return seg.groupBy("bucket", city.alias("city"), F.substring(F.col("m"), 12, 1 << 30).alias("year_month")).agg(
+    return detail_data_files(objects, prefix).groupBy("bucket", city.alias("city"), "year_month").agg(
         F.count(F.lit(1)).alias("files")
     )
 
@@ -121,3 +133,20 @@ def stats_output_check(objects: DataFrame, raise_on_failure: bool = True) -> Dat
     """Both published tables must have objects in every bucket."""
     report = stats_output_report(objects)
     return require_passed(report, "published tables check") if raise_on_failure else report
+
+
+def stale_detail_files(objects: DataFrame, prefix: str = DETAIL_PREFIX) -> DataFrame:
+    """Detail data files left behind by earlier overwrites, per bucket and month.
+
+    Each run replaces the detail table whole, so it holds one year_month; data
+    files listed under an older year_month are leftovers that a cleanup should
+    remove. One row per (bucket, year_month) older than the bucket's latest:
+    files and bytes.
+    """
+    values = detail_data_files(objects, prefix)
+    latest = values.groupBy("bucket").agg(F.max("year_month").alias("latest"))
+    stale = values.join(latest, "bucket").filter(F.col("year_month") < F.col("latest"))
+    return stale.groupBy("bucket", "year_month").agg(
+        F.count(F.lit(1)).alias("files"), F.sum("size_bytes").cast("bigint").alias("total_bytes")
+    )
+
