@@ -22,7 +22,7 @@ from lakesmith.functions.paths import (
     try_number,
     zone,
 )
-from lakesmith.functions.stamps import month_label, run_stamp, utc_date, utc_month
+from lakesmith.functions.stamps import in_month, month_bounds, month_label, run_stamp, utc_date, utc_month
 from lakesmith.functions.text import blank_to_null, city_key, nfc, strip_ws, tier_key
 
 __all__ = [
@@ -35,8 +35,10 @@ __all__ = [
     "blank_to_null",
     "city_key",
     "drop_key",
+    "in_month",
     "is_number_text",
     "is_valid_id",
+    "month_bounds",
     "month_label",
     "nfc",
     "object_uri",
