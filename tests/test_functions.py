@@ -136,3 +136,20 @@ def test_month_bounds_roll_over_the_year():
 
     assert month_bounds("2024-12") == (dt.date(2024, 12, 1), dt.date(2025, 1, 1))
     assert month_bounds("2024-02") == (dt.date(2024, 2, 1), dt.date(2024, 3, 1))
+
+
+def test_object_store_report_shows_session_settings(spark, data_root):
+    from lakesmith.plans.storage import object_store_io
+
+    # Made-up endpoint for the test.
+    key = "spark.hadoop.fs.s3a.endpoint"
+    old = spark.conf.get(key, None)
+    try:
+        spark.conf.set(key, "http://store.example:9000")
+        row = object_store_io(spark, f"{data_root}/sf0.001").first()
+        assert row.endpoint == "http://store.example:9000"
+    finally:
+        if old is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, old)
