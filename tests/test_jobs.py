@@ -234,3 +234,23 @@ def test_daily_and_monthly_command_lines(spark, scratch):
     assert monthly_refresh.main(["--rows-path", f"{scratch}/rows", "--detail-path", f"{scratch}/detail",
                                  "--month", "2024-03", "--month", "2024-03"]) == 0
     assert read_table(spark, f"{scratch}/detail").count() == 6
+
+
+def test_daily_rerun_gives_same_report_and_tables(spark, scratch):
+    from lakesmith.plans.daily_run import lake_paths, run_day
+    from lakesmith.sources import read_table
+
+    rows = _state_rows(spark)
+    lake = f"{scratch}/lake"
+    paths = lake_paths(lake, D1)
+
+    def snapshot():
+        detail = sorted(map(tuple, read_detail(spark, paths["detail"]).drop("processed_date").collect()), key=str)
+        stats = sorted(map(tuple, read_table(spark, paths["stats"]).collect()), key=str)
+        return detail, stats
+
+    first = tuple(run_day(spark, rows, D1, "2024-03-02 06:00:00", lake).first())
+    tables_first = snapshot()
+    second = tuple(run_day(spark, rows, D1, "2024-03-02 06:00:00", lake).first())
+    assert first == second == (D1, 1, 2, 2, 2, True)
+    assert snapshot() == tables_first
