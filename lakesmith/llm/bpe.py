@@ -156,7 +156,7 @@ class BytePairCodec:
             return np.zeros(0, np.int64), np.zeros(0, np.int64)
         if len(self.known) > REMEMBERED_PIECES:
             self._forget()
-        new = list(dict.fromkeys(p for p in pieces if p not in self.known))
+        new = list(set(pieces).difference(self.known))
         if new:
             self._learn(new)
         codes = np.fromiter(map(self.known.__getitem__, pieces), np.int64, len(pieces))
