@@ -26,7 +26,7 @@ CONTEXT = 16
 STRIDE = 16
 WIDTH = 16
 #: Tokens that are classes of their own, and classes that the others share.
-OWN_CLASSES, SHARED_CLASSES = 96, 32
+OWN_CLASSES, SHARED_CLASSES = 224, 32
 #: Most documents that the attention layer is trained on; word counts cover all documents.
 TRAINING_DOCUMENTS = 2_000
 #: Most frequent words, whose counts every task holds.
@@ -86,16 +86,18 @@ def windows(ids: np.ndarray, offsets: np.ndarray, end: int) -> tuple[np.ndarray,
     return inputs, texts, np.concatenate([ids, np.full(after, -1)]).reshape(rows, STRIDE)
 
 
-FUTURE = np.arange(CONTEXT + STRIDE) > np.arange(CONTEXT, CONTEXT + STRIDE)[:, None]
+PAST = np.arange(CONTEXT + STRIDE) <= np.arange(CONTEXT, CONTEXT + STRIDE)[:, None]
 
 
 @dataclass
 class AttentionModel:
-    """Weights by name, each token's class, and the log share of each token in its class."""
+    """Weights by name, each token's class, and the log share of each token in its
+    class after a token of each class (``share_column``: its column there)."""
 
     weights: dict[str, np.ndarray]
     token_class: np.ndarray
-    token_share: np.ndarray
+    share: np.ndarray
+    share_column: np.ndarray
 
     def _attend(self, inputs: np.ndarray, texts: np.ndarray) -> dict[str, np.ndarray]:
         w = self.weights
@@ -103,13 +105,11 @@ class AttentionModel:
         now = seen[:, CONTEXT:]
         query, key, value = now @ w["query"], seen @ w["key"], seen @ w["value"]
         scores = query @ key.transpose(0, 2, 1) + w["distance"]
-        scores[FUTURE | (texts[:, None, :] != texts[:, CONTEXT:, None])] = -1e9
-        scores -= scores.max(axis=2, keepdims=True)
         np.exp(scores, out=scores)
+        scores *= PAST & (texts[:, None, :] == texts[:, CONTEXT:, None])
         scores /= scores.sum(axis=2, keepdims=True)
         state = now + scores @ value
         logits = state @ w["classes"] + w["bias"]
-        logits -= logits.max(axis=2, keepdims=True)
         return {"seen": seen, "query": query, "key": key, "value": value, "shares": scores, "state": state, "logits": logits}
 
     def log_chances(self, ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -121,7 +121,8 @@ class AttentionModel:
             wanted = self.token_class[targets[i : i + 1024]]
             chosen = np.take_along_axis(logits, wanted[:, :, None], 2)[:, :, 0]
             out[i : i + 1024] = chosen - np.log(np.exp(logits).sum(axis=2))
-        return out.ravel()[: len(ids)] + self.token_share[ids]
+        previous = self.token_class[inputs[:, CONTEXT:].ravel()[: len(ids)]]
+        return out.ravel()[: len(ids)] + self.share[previous, self.share_column[ids]]
 
     def gradients(self, inputs: np.ndarray, texts: np.ndarray, targets: np.ndarray) -> dict[str, np.ndarray]:
         """Gradients of the mean negative log probability of the targets' classes."""
@@ -158,9 +159,9 @@ class AttentionModel:
         }
 
 
-def token_classes(ids: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+def token_classes(ids: np.ndarray, size: int) -> np.ndarray:
     """Put tokens into classes: the most frequent alone, the others with tokens that
-    follow similar frequent ones. Returns classes and log shares within them."""
+    follow similar frequent ones."""
     counts = np.bincount(ids, minlength=size)
     order = np.argsort(-counts, kind="stable")
     classes = np.full(size, -1)
@@ -187,8 +188,24 @@ def token_classes(ids: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
         own = np.flatnonzero(column == c)
         if len(own):
             classes[rest[own]] = OWN_CLASSES + c * (SHARED_CLASSES // 8) + parts(second[own], mass[own], SHARED_CLASSES // 8)
+    return classes
+
+
+def class_shares(ids: np.ndarray, previous: np.ndarray, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Log share of each token in its class, by the class of the token before, and
+    each token's column. Tokens not met in training share one column per class."""
+    n = OWN_CLASSES + SHARED_CLASSES
+    counts = np.bincount(ids, minlength=len(classes))
+    met = np.flatnonzero(counts)
+    column = n + np.searchsorted(met, np.arange(len(classes)))
+    column[counts == 0] = classes[counts == 0]
     smooth = counts + 0.1
-    return classes, np.log(smooth / np.bincount(classes, smooth, OWN_CLASSES + SHARED_CLASSES)[classes])
+    plain = smooth / np.bincount(classes, smooth, n)[classes]
+    columns, own_class = np.zeros(n + len(met)), np.concatenate([np.arange(n), classes[met]])
+    columns[column] = plain
+    pairs = np.bincount(classes[previous] * len(columns) + column[ids], minlength=n * len(columns)).reshape(n, -1)
+    after = np.bincount(classes[previous] * n + classes[ids], minlength=n * n).reshape(n, n)
+    return np.log((pairs + 5 * columns + 1e-30) / (after[:, own_class] + 5)).astype(np.float32), column
 
 
 def train_attention(ids: np.ndarray, offsets: np.ndarray, size: int, steps: int = 500, batch: int = 256, rate: float = 0.01) -> AttentionModel:
@@ -198,11 +215,13 @@ def train_attention(ids: np.ndarray, offsets: np.ndarray, size: int, steps: int
     shapes = {"embed": (size, WIDTH), "query": (WIDTH, WIDTH), "key": (WIDTH, WIDTH), "value": (WIDTH, WIDTH), "classes": (WIDTH, n)}
     weights = {k: (rng.standard_normal(v) * 0.1).astype(np.float32) for k, v in shapes.items()}
     weights |= {"distance": np.zeros((STRIDE, CONTEXT + STRIDE), np.float32), "bias": np.zeros(n, np.float32)}
-    model = AttentionModel(weights, *token_classes(ids, size))
+    inputs, texts, targets = windows(ids, offsets, size - 1)
+    classes = token_classes(ids, size)
+    model = AttentionModel(weights, classes, *class_shares(ids, inputs[:, CONTEXT:].ravel()[: len(ids)], classes))
     if not len(ids):
         return model
-    model.weights["bias"] += np.log(np.bincount(model.token_class[ids], minlength=n) + 1).astype(np.float32)
-    inputs, texts, targets = windows(ids, offsets, size - 1)
+    seen = np.bincount(classes[ids], minlength=n) + 1
+    model.weights["bias"] += np.log(seen / seen.sum()).astype(np.float32)
     mean = {k: np.zeros_like(v) for k, v in weights.items()}
     spread = {k: np.zeros_like(v) for k, v in weights.items()}
     for step in range(1, steps + 1):
