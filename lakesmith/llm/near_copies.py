@@ -10,7 +10,6 @@ import math
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -69,21 +68,20 @@ def text_keys(docs: DataFrame, n: int, bands: int, rows: int) -> DataFrame:
     return docs.select("doc_id", sign("text").alias("s")).select("doc_id", "s.*")
 
 
-def groups_of(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[pd.DataFrame]:
-    """Whole groups of rows from batches that are sorted by ``keys``."""
+def groups_of(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.RecordBatch]:
+    """Whole groups of rows from batches that are sorted by ``keys`` (whole numbers)."""
     rest = None
     for batch in batches:
         if rest is not None:
-            batch = pd.concat([rest, batch], ignore_index=True)
-        if not len(batch):
+            batch = pa.concat_batches([rest, batch])
+        if not batch.num_rows:
             continue
-        values = batch[keys].to_numpy()
-        cuts = np.flatnonzero((values[1:] != values[:-1]).any(axis=1)) + 1
-        edges = [0, *cuts.tolist()]
+        values = np.stack([batch.column(k).to_numpy() for k in keys])
+        edges = [0, *(np.flatnonzero((values[:, 1:] != values[:, :-1]).any(axis=0)) + 1).tolist()]
         for a, b in zip(edges[:-1], edges[1:]):
-            yield batch.iloc[a:b]
-        rest = batch.iloc[edges[-1] :]
-    if rest is not None and len(rest):
+            yield batch.slice(a, b - a)
+        rest = batch.take(pa.array(np.arange(edges[-1], batch.num_rows)))
+    if rest is not None and rest.num_rows:
         yield rest
 
 
@@ -105,27 +103,27 @@ def shared_counts(sets: list[np.ndarray]) -> np.ndarray:
     return shared
 
 
-def compare_block(group: pd.DataFrame, n: int, similarity: float) -> pd.DataFrame:
+def compare_block(group: pa.RecordBatch, n: int, similarity: float) -> pa.RecordBatch:
     """Links among the texts of one block, or between two blocks: for each text the
     number of documents it is linked to, and the least text it is connected with."""
-    group = group.drop_duplicates("text_key")
+    keys, once = np.unique(group.column("text_key").to_numpy(), return_index=True)
+    copies, block, low, high = (group.column(c).to_numpy()[once] for c in ("copies", "block", "low", "high"))
     sets = []
-    for _, _, data, offsets in text_slices(pa.array(group["text"], pa.string())):
+    for _, _, data, offsets in text_slices(group.column("text")):
         grams, first = ngram_hashes(*word_hashes(data, offsets), n)
         sets += [np.unique(grams[a:b]) for a, b in zip(first[:-1], first[1:])]
+    sets = [sets[i] for i in once]
     size = np.array([len(s) for s in sets], np.float64)
     shared = shared_counts(sets).astype(np.float64)
     linked = shared >= similarity * (size[:, None] + size - shared) - 1e-9
     np.fill_diagonal(linked, False)
-    if group["low"].iat[0] != group["high"].iat[0]:
-        block = group["block"].to_numpy()
+    if low[0] != high[0]:
         linked &= block[:, None] != block
-    keys = group["text_key"].to_numpy()
-    root, last = keys.copy(), None
+    root, last = keys, None
     while last is None or (root != last).any():
         last = root
         root = np.minimum(root, np.where(linked, root, np.iinfo(np.int64).max).min(axis=1))
-    return pd.DataFrame({"text_key": keys, "links": linked @ group["copies"].to_numpy(), "root": root})
+    return pa.record_batch([pa.array(keys), pa.array(linked @ copies), pa.array(root)], ["text_key", "links", "root"])
 
 
 def link_near_copies(docs: DataFrame, similarity: float = 0.8, n: int = 5, recall: float = 0.995) -> DataFrame:
@@ -169,18 +167,18 @@ def link_near_copies(docs: DataFrame, similarity: float = 0.8, n: int = 5, recal
         .sortWithinPartitions("root", "low", "high", "text_key")
     )
 
-    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         out, waiting = [], 0
         for group in groups_of(batches, ["root", "low", "high"]):
             out.append(compare_block(group, n, similarity))
-            waiting += len(out[-1])
+            waiting += out[-1].num_rows
             if waiting > 10_000:
-                yield pd.concat(out)
+                yield pa.concat_batches(out)
                 out, waiting = [], 0
         if out:
-            yield pd.concat(out)
+            yield pa.concat_batches(out)
 
-    links = stored(compared.mapInPandas(compare, "text_key long, links long, root long"), "links")
+    links = stored(compared.mapInArrow(compare, "text_key long, links long, root long"), "links")
     joined = connected_components(links.select(F.col("text_key").alias("node"), "root")).withColumnRenamed("node", "text_key")
     counted = links.groupBy("text_key").agg(F.sum("links").alias("links"))
     classes = stored(

@@ -8,7 +8,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 
 #: White space is space, tab, line feed, vertical tab, form feed and carriage return.
 WHITE = np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])
