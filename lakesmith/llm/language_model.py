@@ -25,6 +25,8 @@ from lakesmith.tables import load
 CONTEXT = 16
 STRIDE = 16
 WIDTH = 16
+#: Windows scored at once, few enough that their numbers stay in the processor's cache.
+SCORED_WINDOWS = 64
 #: Tokens that are classes of their own, and classes that the others share.
 OWN_CLASSES, SHARED_CLASSES = 224, 32
 #: Most documents that the attention layer is trained on; word counts cover all documents.
@@ -75,20 +77,26 @@ def windows(ids: np.ndarray, offsets: np.ndarray, end: int) -> tuple[np.ndarray,
     Returns inputs, the text of each input (-1 before the first), and targets (-1
     after the last). The first token of a text is predicted from the end token.
     """
-    owner = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
-    before = np.concatenate([[end], ids[:-1]])
+    ids = ids.astype(np.int32)
+    owner = np.repeat(np.arange(len(offsets) - 1, dtype=np.int32), np.diff(offsets))
+    before = np.concatenate([ids[:0], [np.int32(end)], ids[:-1]])[: len(ids)]
     before[offsets[:-1][np.diff(offsets) > 0]] = end
     rows = -(-len(ids) // STRIDE)
     after = rows * STRIDE - len(ids)
     view = np.arange(rows)[:, None] * STRIDE + np.arange(CONTEXT + STRIDE)
-    inputs = np.concatenate([np.full(CONTEXT, end), before, np.full(after, end)])[view]
-    texts = np.concatenate([np.full(CONTEXT, -1), owner, np.full(after, -2)])[view]
-    return inputs, texts, np.concatenate([ids, np.full(after, -1)]).reshape(rows, STRIDE)
+    inputs = np.concatenate([np.full(CONTEXT, end, np.int32), before, np.full(after, end, np.int32)])[view]
+    texts = np.concatenate([np.full(CONTEXT, -1, np.int32), owner, np.full(after, -2, np.int32)])[view]
+    return inputs, texts, np.concatenate([ids, np.full(after, -1, np.int32)]).reshape(rows, STRIDE)
 
 
 PAST = np.arange(CONTEXT + STRIDE) <= np.arange(CONTEXT, CONTEXT + STRIDE)[:, None]
 
 
+def _times(rows: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Multiply all rows of a stack in one go."""
+    return (rows.reshape(-1, rows.shape[2]) @ weights).reshape(*rows.shape[:2], -1)
+
+
 @dataclass
 class AttentionModel:
     """Weights by name, each token's class, and the log share of each token in its
@@ -103,24 +111,25 @@ class AttentionModel:
         w = self.weights
         seen = w["embed"][inputs]
         now = seen[:, CONTEXT:]
-        query, key, value = now @ w["query"], seen @ w["key"], seen @ w["value"]
+        query, key, value = _times(now, w["query"]), _times(seen, w["key"]), _times(seen, w["value"])
         scores = query @ key.transpose(0, 2, 1) + w["distance"]
         np.exp(scores, out=scores)
         scores *= PAST & (texts[:, None, :] == texts[:, CONTEXT:, None])
         scores /= scores.sum(axis=2, keepdims=True)
         state = now + scores @ value
-        logits = state @ w["classes"] + w["bias"]
+        logits = _times(state, w["classes"])
+        logits += w["bias"]
         return {"seen": seen, "query": query, "key": key, "value": value, "shares": scores, "state": state, "logits": logits}
 
     def log_chances(self, ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Natural log probability of each token of a run of texts."""
         inputs, texts, targets = windows(ids, offsets, len(self.token_class) - 1)
         out = np.empty(targets.shape)
-        for i in range(0, len(inputs), 1024):
-            logits = self._attend(inputs[i : i + 1024], texts[i : i + 1024])["logits"]
-            wanted = self.token_class[targets[i : i + 1024]]
-            chosen = np.take_along_axis(logits, wanted[:, :, None], 2)[:, :, 0]
-            out[i : i + 1024] = chosen - np.log(np.exp(logits).sum(axis=2))
+        for i in range(0, len(inputs), SCORED_WINDOWS):
+            some = slice(i, i + SCORED_WINDOWS)
+            logits = self._attend(inputs[some], texts[some])["logits"]
+            chosen = np.take_along_axis(logits, self.token_class[targets[some]][:, :, None], 2)[:, :, 0]
+            out[some] = chosen - np.log(np.exp(logits, out=logits).sum(axis=2))
         previous = self.token_class[inputs[:, CONTEXT:].ravel()[: len(ids)]]
         return out.ravel()[: len(ids)] + self.share[previous, self.share_column[ids]]
 
