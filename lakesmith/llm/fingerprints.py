@@ -43,11 +43,15 @@ def fingerprint(text: str | Column) -> Column:
             starts, lambda i: F.shiftleft(F.xxhash64(F.slice(hashes, i, GRAM)).bitwiseAND(low), POSITION_BITS).bitwiseOR(last - i)
         )
 
+    def least_of_two(step: int) -> Callable[[Column], Column]:
+        """The lesser of each entry and the one ``step`` places on."""
+        return lambda a: F.transform(a, lambda x, i: F.least(x, F.get(a, i + step)))
+
     def least_of_windows(grams: Column) -> Column:
         least, reach = grams, 1
         while reach < WINDOW:
             step = min(reach, WINDOW - reach)
-            least = let(least, lambda a, step=step: F.transform(a, lambda x, i: F.least(x, F.get(a, i + step))))
+            least = let(least, least_of_two(step))
             reach += step
         return F.array_distinct(F.slice(least, 1, F.greatest(F.size(grams) - (WINDOW - 1), F.lit(1))))
 
