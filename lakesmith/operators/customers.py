@@ -19,7 +19,7 @@ from lakesmith.functions.numbers import parse_id
 from lakesmith.functions.paths import drop_key, try_number
 from lakesmith.functions.stamps import parse_run_ts, run_stamp
 from lakesmith.operators.drops import latest_tries
-from lakesmith.operators.joins import join_checked, small_side
+from lakesmith.operators.joins import join_checked
 
 ORDER = ("drop_date", "landed_at", "object_key", "line_no")
 PAYLOAD = ("name", "age", "city", "salary", "tier")
@@ -125,29 +125,13 @@ def snapshot_from_state(state: DataFrame) -> DataFrame:
     )
 
 
-# Customers with more rows than this take the two-level path of the history.
-HOT_CUSTOMER_ROWS = 1_000_000
-
-
 def _history_input(rows: DataFrame) -> DataFrame:
     valid = with_customer_id(latest_tries(rows))
     return valid.select("cid", *ORDER, F.struct(*[F.col(c) for c in PAYLOAD]).alias("v"))
 
 
-def _versions_by_customer(seq: DataFrame) -> DataFrame:
-    """Versions of customers with a bounded number of rows: one ordered window each."""
-    by_order = Window.partitionBy("cid").orderBy(*ORDER)
-    opens = ~F.lag("v").over(by_order).eqNullSafe(F.col("v"))
-    numbered = seq.withColumn("opens", opens).withColumn(
-        "version_no", F.sum(F.col("opens").cast("int")).over(by_order.rowsBetween(Window.unboundedPreceding, 0))
-    )
-    versions = numbered.filter("opens").select("cid", "version_no", "v", F.col("drop_date").alias("valid_from"))
-    nxt = F.lead("valid_from").over(Window.partitionBy("cid").orderBy("version_no"))
-    return versions.withColumn("valid_to", nxt)
-
-
 def _versions_by_file(seq: DataFrame) -> DataFrame:
-    """Versions of very active customers, without ordering all their rows in one task.
+    """Versions of all customers, without ordering all rows of one in one task.
 
     All rows of one landed file share its drop date and landing time, so a
     customer's sequence is its files in order, each file's lines by line_no.
@@ -171,14 +155,16 @@ def _versions_by_file(seq: DataFrame) -> DataFrame:
         F.sum(F.col("opens_in").cast("int")).alias("n_in"),
     )
     across = Window.partitionBy("cid").orderBy("drop_date", "landed_at", "object_key")
+    back = Window.partitionBy("cid").orderBy(F.desc("drop_date"), F.desc("landed_at"), F.desc("object_key"))
     files = files.withColumn(
         "first_opens", ~F.lag("last_v").over(across).eqNullSafe(F.col("first_v"))
     ).withColumn("opens_file", F.col("first_opens").cast("int") + F.col("n_in"))
     files = files.withColumns(
         {
             "before": F.coalesce(F.sum("opens_file").over(across.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
-            "next_open": F.first(F.when(F.col("opens_file") > 0, F.col("drop_date")), ignorenulls=True).over(
-                across.rowsBetween(1, Window.unboundedFollowing)
+            # Looking back in reverse order costs one step a file; looking ahead would cost all later files.
+            "next_open": F.last(F.when(F.col("opens_file") > 0, F.col("drop_date")), ignorenulls=True).over(
+                back.rowsBetween(Window.unboundedPreceding, -1)
             ),
         }
     )
@@ -196,26 +182,13 @@ def _versions_by_file(seq: DataFrame) -> DataFrame:
     )
 
 
-def customer_versions(rows: DataFrame, hot_rows: int = HOT_CUSTOMER_ROWS) -> DataFrame:
+def customer_versions(rows: DataFrame) -> DataFrame:
     """Each customer's successive distinct versions with their validity dates.
 
     A row opens a new version when its text fields differ from the previous
     row's (NULL equal to NULL); repeated lines fold into the current version.
-    Customers with at most ``hot_rows`` rows are ordered in one window each;
-    the few with more (found by one count per customer, skipped when the
-    whole table is within the bound) take a two-level path that never orders
-    all of one customer's rows in a single task.
     """
-    seq = _history_input(rows)
-    hot = seq.groupBy("cid").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > hot_rows).select("cid")
-    # No customer has more rows than the table (a footer-served count on Parquet).
-    if rows.count() <= hot_rows or hot.limit(1).count() == 0:
-        versions = _versions_by_customer(seq)
-    else:
-        hot_ids = small_side(hot)
-        versions = _versions_by_customer(seq.join(hot_ids, "cid", "left_anti")).unionByName(
-            _versions_by_file(seq.join(hot_ids, "cid", "left_semi"))
-        )
+    versions = _versions_by_file(_history_input(rows))
     return versions.select(
         F.col("cid").alias("id"),
         F.col("version_no").cast("int").alias("version_no"),

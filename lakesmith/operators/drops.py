@@ -135,7 +135,8 @@ def tier_mix_by_month(rows: DataFrame, since: dt.date = TIER_SINCE) -> DataFrame
 
 
 def _line_fingerprint():
-    return F.xxhash64("line_no", *[F.col(c) for c in CUSTOMER_FIELDS])
+    # A hash passes over NULLs, so where they stand is hashed too.
+    return F.xxhash64("line_no", *[F.col(c).isNull() for c in CUSTOMER_FIELDS], *[F.col(c) for c in CUSTOMER_FIELDS])
 
 
 def retry_consistency(rows: DataFrame) -> DataFrame:

@@ -17,9 +17,10 @@ BROADCAST_MAX_ROWS = 200_000
 
 
 def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when it has at most ``max_rows`` rows."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    """``df`` marked for broadcast when it has at most ``max_rows`` rows. It is kept
+    from the count for the join, so it is computed once."""
+    df = df.persist()
+    return F.broadcast(df) if df.count() <= max_rows else df
 
 
 def join_checked(

@@ -1,7 +1,7 @@
 """The customer ETL job.
 
-Landed customer CSV files (header, every field text) are read once under a
-fixed schema, labelled with age and salary bands and a run stamp, and written
+Landed customer CSV files (header, every field text) are read by their headers
+without type inference, labelled with age and salary bands and a run stamp, and written
 as the detail table partitioned by city and year_month, replacing it whole;
 new input columns are added to the stored schema. The rows written are
 counted from the Parquet footers of the written table. Per-city, per-age-band
@@ -29,7 +29,7 @@ from lakesmith.operators.enrich import enrich_customers
 from lakesmith.plans.sql_parts import city_stats_sql
 from lakesmith.session import build_session
 from lakesmith.sinks.tables import align_to_schema, check_disjoint, stored_schema, write_table
-from lakesmith.sources.csv import CUSTOMER_CSV_SCHEMA, read_landed_csv
+from lakesmith.sources.csv import CUSTOMER_CSV_SCHEMA, read_by_header, read_landed_csv
 from lakesmith.sources.parquet import read_table
 
 DETAIL_PARTITIONS = ("city", "year_month")
@@ -90,17 +90,23 @@ def customer_etl(
     stats_path: str | None = None,
     run_ts: str | dt.datetime | None = None,
     fmt: str = "parquet",
-    schema: T.StructType = CUSTOMER_CSV_SCHEMA,
+    schema: T.StructType | None = None,
 ) -> EtlResult:
     """Run the job: landed CSV -> detail table -> statistics table.
 
+    Columns are matched by each file's header, and columns beyond the known ones
+    reach the detail table; with ``schema`` they are matched by position instead.
     Nothing is cleaned: repeats and retried files count. ``run_ts`` fixes the
     processing stamp (default: the clock, read once per write).
     """
     stats_path = stats_path or stats_path_for(detail_path)
     check_disjoint([detail_path, stats_path], [input_path])
 
-    raw = read_landed_csv(spark, input_path, schema, source_column=None)
+    if schema is None:
+        raw = read_by_header(spark, input_path)
+        schema = raw.schema
+    else:
+        raw = read_landed_csv(spark, input_path, schema, source_column=None)
     detail = enrich_customers(raw, run_ts)
 
     # Validate both writes before either one starts.

@@ -63,8 +63,13 @@ def run_day(
     """
     paths = lake_paths(lake_root, drop_date)
     day = latest_tries(rows.filter(F.col("drop_date") == F.lit(drop_date)))
-    figures = day.agg(F.count(F.lit(1)).alias("n"), F.count_distinct("object_key").alias("files")).first()
+    broken = F.concat_ws("", *CUSTOMER_FIELDS).rlike(r"[\r\n]")
+    figures = day.agg(F.count(F.lit(1)).alias("n"), F.count_distinct("object_key").alias("files"), F.count_if(broken).alias("broken")).first()
     input_rows, files = int(figures["n"]), int(figures["files"])
+    if fail_on_empty and not input_rows:
+        raise OutputCheckFailed(f"daily run for {drop_date}: no rows have landed; the tables stay as they are")
+    if figures["broken"]:
+        raise ValueError(f"daily run for {drop_date}: {figures['broken']} rows hold a line break, which a CSV line cannot")
     # One landing file for the day: a single writer task after a parallel plan.
     write_csv(day.select(*CUSTOMER_FIELDS), paths["landing"], files=1)
     result = customer_etl(spark, paths["landing"], paths["detail"], paths["stats"], run_ts=run_ts)
@@ -72,6 +77,8 @@ def run_day(
     check = table_report(spark, paths["detail"]).first()
     detail_rows, passed = int(check["rows"]), bool(check["passed"])
     report = spark.createDataFrame([(drop_date, files, input_rows, detail_rows, stats_rows, passed)], REPORT_SCHEMA)
+    if detail_rows != input_rows:
+        raise OutputCheckFailed(f"daily run for {drop_date}: {input_rows} rows came in, the detail table has {detail_rows}")
     if fail_on_empty and not passed:
         raise OutputCheckFailed(f"daily run for {drop_date}: the detail table has no rows")
     return report

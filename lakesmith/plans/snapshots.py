@@ -26,7 +26,7 @@ from lakesmith.operators.customers import (
     snapshot_from_state,
 )
 from lakesmith.operators.joins import join_checked
-from lakesmith.operators.quality import validate_rows
+from lakesmith.operators.quality import split_valid, validate_rows
 from lakesmith.plans.sql_parts import current_rows, customer_id, kept_rows, rejection_reason
 from lakesmith.session import ensure_checkpoint_dir, new_run_dir
 from lakesmith.sinks.tables import stored_schema, write_table
@@ -68,11 +68,21 @@ def upsert_batch(
     touched = touched.filter(F.col("cid").isNotNull()).distinct()
     write_table(merged, state_path, partition_by=("drop_date",), partition_overwrite="dynamic")
     if rejected_path:
-        write_table(invalid_id_rows(batch_rows), rejected_path, partition_by=("drop_date",), partition_overwrite="dynamic")
+        rejected = invalid_id_rows(batch_rows)
+        if stored_schema(spark, rejected_path) is not None:
+            # Other files of these drop dates keep the rows they set aside.
+            days = [r[0] for r in batch_rows.select("drop_date").distinct().collect()]
+            held = read_table(spark, rejected_path, schema=rejected.schema).filter(F.col("drop_date").isin(days))
+            others = held.join(batch_rows.select("object_key").distinct(), "object_key", "left_anti")
+            rejected = rejected.unionByName(others.select(*rejected.columns).checkpoint())
+        write_table(rejected, rejected_path, partition_by=("drop_date",), partition_overwrite="dynamic")
 
     state = read_table(spark, state_path, schema=schema)
-    fresh = snapshot_from_state(join_checked(state, touched, "cid", "left_semi"))
-    if stored_schema(spark, snapshot_path) is not None:
+    if stored_schema(spark, snapshot_path) is None:
+        # No snapshot yet, or one lost to a failed overwrite: the state holds every customer.
+        fresh = snapshot_from_state(state)
+    else:
+        fresh = snapshot_from_state(join_checked(state, touched, "cid", "left_semi"))
         untouched = join_checked(read_table(spark, snapshot_path), touched.withColumnRenamed("cid", "id"), "id", "left_anti")
         fresh = untouched.unionByName(fresh)
     write_table(fresh.checkpoint(), snapshot_path)
@@ -114,11 +124,14 @@ def customer_changes_by_month(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def raw_row_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mark every landed row valid or give its first failing check; failing
-    rows go to a quarantine table with their reason."""
+    rows go to a quarantine table with their reason, the others unchanged to a
+    table of valid rows beside it."""
     rows = tables.load(spark, tables_dir, tables.CUSTOMER_ROWS)
-    quarantine = new_run_dir(spark, "quarantine")
+    root = new_run_dir(spark, "validation")
+    valid, failed = split_valid(rows)
+    write_table(valid, f"{root}/valid", partition_by=("drop_date",))
+    write_table(failed, f"{root}/quarantine", partition_by=("drop_date",))
     checked = validate_rows(rows)
-    write_table(checked.filter(~F.col("valid")).drop("valid"), quarantine, partition_by=("drop_date",))
     return checked.select("object_key", "line_no", "valid", "reason")
 
 

@@ -9,6 +9,9 @@ line is padded with NULLs and a long line is cut (PERMISSIVE mode).
 
 from __future__ import annotations
 
+import csv
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -77,6 +80,39 @@ def read_landed_csv(
     return df.withColumns(cleaned)
 
 
+def file_headers(spark: SparkSession, path: str | list[str]) -> dict[tuple[str, ...], list[str]]:
+    """Files by the column names in their first line, read as plain text lines."""
+    lines = (
+        spark.read.option("recursiveFileLookup", "true")
+        .text(path)
+        .select("value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"))
+        .where("start = 0")
+        .withColumn("at", F.monotonically_increasing_id())
+    )
+    found: dict[tuple[str, ...], list[str]] = {}
+    for row in lines.groupBy("file").agg(F.min_by("value", "at").alias("header")).orderBy("file").toLocalIterator():
+        names = next(csv.reader([row["header"].removeprefix("\ufeff")]), [])
+        found.setdefault(tuple(n.strip() or f"_c{i}" for i, n in enumerate(names)), []).append(row["file"])
+    return found
+
+
+def read_by_header(spark: SparkSession, path: str | list[str], known: tuple[str, ...] = CUSTOMER_FIELDS) -> DataFrame:
+    """Read CSV files whose columns differ in order and number, all as text.
+
+    Values go to the column that their file's header names; a column that a file
+    lacks is NULL, as is an empty field. The ``known`` columns come first and are
+    always there; others follow in the order in which files bring them. Files with
+    one header are scanned together; no types are inferred.
+    """
+    empty = T.StructType([T.StructField(c, T.StringType()) for c in known])
+    rows = spark.createDataFrame([], empty)
+    for names, files in file_headers(spark, path).items():
+        schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
+        part = read_csv(spark, [unquote(f) for f in files], schema=schema)
+        rows = rows.unionByName(part.select(*[F.when(F.col(f"`{n}`") != "", F.col(f"`{n}`")).alias(n) for n in names]), allowMissingColumns=True)
+    return rows
+
+
 def with_line_numbers(df: DataFrame, source_column: str = "source_file", out: str = "line_no") -> DataFrame:
     """Number the data lines of each file 1, 2, ... in file order.
 

@@ -1,8 +1,8 @@
 """Structured Streaming jobs over landed customer files: exactly-once ingest
 into the partitioned detail table, continuously updated city statistics, and
-per-drop-date counts closed by a landing-time watermark."""
+per-drop-date counts that close two days after the day."""
 
 from lakesmith.streaming.ingest import start_city_stats, start_drop_ingest
-from lakesmith.streaming.watermark import start_daily_counts
+from lakesmith.streaming.watermark import read_daily_counts, start_daily_counts
 
-__all__ = ["start_city_stats", "start_daily_counts", "start_drop_ingest"]
+__all__ = ["read_daily_counts", "start_city_stats", "start_daily_counts", "start_drop_ingest"]

@@ -23,6 +23,8 @@ from lakesmith.sources.csv import CSV_DIALECT, CUSTOMER_CSV_SCHEMA
 from lakesmith.tables import CUSTOMER_ROWS_SCHEMA
 
 DETAIL_PARTITIONS = ("city", "year_month")
+# Most files that a micro-batch adds to a partition of the detail table.
+FILES_PER_PARTITION = 4
 
 
 # The drop date folder inside a landed file's key: .../YYYY-MM-DD/<file>.
@@ -44,7 +46,8 @@ def landed_stream(
     ``YYYY-MM-DD`` folder and the file's modification time as ``landed_at``;
     empty fields read as NULL.
     """
-    reader = spark.readStream.format(fmt).option("latestFirst", "false")
+    # By default Spark skips files a week older than the newest one; none may be skipped here.
+    reader = spark.readStream.format(fmt).option("latestFirst", "false").option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if fmt != "csv":
@@ -94,6 +97,8 @@ def start_drop_ingest(
     stream = landed_stream(spark, landing_path, schema, fmt, max_files_per_trigger)
     writer = (
         detail_rows(stream)
+        # One task writes a city's month; a busy city is spread over a few by its files.
+        .repartition(*DETAIL_PARTITIONS, F.pmod(F.xxhash64("object_key"), F.lit(FILES_PER_PARTITION)))
         .writeStream.format("parquet")
         .outputMode("append")
         .option("checkpointLocation", checkpoint_path)

@@ -1,79 +1,45 @@
-"""Per-drop-date row counts closed by a landing-time watermark.
+"""Per-drop-date row counts, each day closed two days after its end.
 
-A drop date D stays open while files for it may still land. The watermark
-follows the newest landing time seen; once it is two days past the end of D,
-D is closed and its count is emitted once (append mode). Files for a closed day
-that land later are dropped and not counted. The per-day state is one small
-row, kept in the checkpoint's state store by ``applyInPandasWithState``.
+Whether a row counts depends on its own landing time alone, so neither the order
+of files nor the size of micro-batches changes a count. Each batch adds its counts
+under its own number; a batch that is run again replaces them.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from lakesmith.streaming.ingest import landed_stream
 
 # A day closes once landings are this far past its end.
 CLOSE_AFTER = dt.timedelta(days=2)
 
-OUTPUT_SCHEMA = T.StructType(
-    [
-        T.StructField("drop_date", T.DateType()),
-        T.StructField("rows", T.LongType()),
-    ]
-)
-STATE_SCHEMA = T.StructType([T.StructField("rows", T.LongType())])
-
-
-def _count_day(close_after: dt.timedelta):
-    """The per-day state function. It references nothing from this module, so
-    it is shipped to the Python workers by value."""
-    close_after_ms = int(close_after.total_seconds() * 1000)
-
-    def update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        import datetime
-
-        import pandas
-
-        (day,) = key
-        if state.hasTimedOut:
-            (rows,) = state.get
-            state.remove()
-            yield pandas.DataFrame({"drop_date": [day], "rows": [rows]})
-            return
-        day_end_ms = ((day - datetime.date(1970, 1, 1)).days + 1) * 86_400_000
-        close_ms = day_end_ms + close_after_ms
-        if state.getCurrentWatermarkMs() >= close_ms:
-            # The day closed before these files landed: they are dropped.
-            return
-        (rows,) = state.get if state.exists else (0,)
-        for batch in batches:
-            rows += len(batch)
-        state.update((rows,))
-        state.setTimeoutTimestamp(close_ms)
-
-    return update
-
-
-def daily_counts(stream: DataFrame, close_after: dt.timedelta = CLOSE_AFTER) -> DataFrame:
-    """The closed days' counts as a stream (append mode)."""
-    events = stream.select("drop_date", "landed_at").withWatermark("landed_at", "0 seconds")
-    return events.groupBy("drop_date").applyInPandasWithState(
-        _count_day(close_after),
-        OUTPUT_SCHEMA,
-        STATE_SCHEMA,
-        "append",
-        GroupStateTimeout.EventTimeTimeout,
+
+def closing_time(close_after: dt.timedelta = CLOSE_AFTER):
+    """The instant from which files for a row's drop date come too late."""
+    return F.col("drop_date").cast("timestamp") + F.lit(dt.timedelta(days=1) + close_after)
+
+
+def count_on_time(rows: DataFrame, close_after: dt.timedelta = CLOSE_AFTER) -> DataFrame:
+    """Per drop date: rows that landed before it closed, and the latest landing of any row."""
+    return rows.groupBy("drop_date").agg(
+        F.count_if(F.col("landed_at") < closing_time(close_after)).alias("rows"), F.max("landed_at").alias("latest")
     )
 
 
+def read_daily_counts(spark: SparkSession, counts_path: str, close_after: dt.timedelta = CLOSE_AFTER) -> DataFrame:
+    """Counts of the days that are closed: some file has landed at or after their closing time."""
+    counts = spark.read.parquet(counts_path)
+    latest = counts.agg(F.max("latest")).first()[0]
+    closed = counts.groupBy("drop_date").agg(F.sum("rows").alias("rows")).where(closing_time(close_after) <= F.lit(latest))
+    return closed.where("rows > 0")
+
+
 def start_daily_counts(
     spark: SparkSession,
     landing_path: str,
@@ -85,14 +51,12 @@ def start_daily_counts(
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Append each closed day's count to a Parquet table."""
-    stream = landed_stream(spark, landing_path, schema, fmt, max_files_per_trigger)
-    writer = (
-        daily_counts(stream, close_after)
-        .writeStream.format("parquet")
-        .outputMode("append")
-        .option("checkpointLocation", checkpoint_path)
-        .option("path", output_path)
-    )
+    """Keep the counts behind ``read_daily_counts`` up to date as files land."""
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        count_on_time(batch, close_after).write.mode("overwrite").parquet(f"{output_path}/batch={batch_id}")
+
+    stream = landed_stream(spark, landing_path, schema, fmt, max_files_per_trigger).select("drop_date", "landed_at")
+    writer = stream.writeStream.option("checkpointLocation", checkpoint_path).foreachBatch(add)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()

@@ -8,7 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakesmith.operators.customers import customer_versions, merge_state, snapshot_from_state
+from lakesmith.operators.drops import retry_consistency
 from lakesmith.plans.customer_etl import customer_etl, main, read_detail
+from lakesmith.plans.snapshots import upsert_batch
 from lakesmith.sinks import SchemaConflict
 from lakesmith.tables import CUSTOMER_ROWS_SCHEMA
 
@@ -134,18 +136,24 @@ def test_versions_fold_repeats(spark):
     assert got == [(1, "100", D1, D2, False), (2, "120", D2, D2, False), (3, "100", D2, None, True)]
 
 
-def test_versions_two_level_path_matches_window_path(spark, data_root):
-    from lakesmith import tables
-
-    rows = tables.load(spark, f"{data_root}/sf0.001", tables.CUSTOMER_ROWS)
-    plain = sorted(map(tuple, customer_versions(rows).collect()), key=str)
-    split = sorted(map(tuple, customer_versions(rows, hot_rows=0).collect()), key=str)
-    assert plain == split
-    mixed = sorted(map(tuple, customer_versions(rows, hot_rows=2).collect()), key=str)
-    assert plain == mixed
-
-
-def test_versions_two_level_path_on_one_file(spark):
+def test_versions_of_a_customer_in_thousands_of_files(spark):
+    # One made-up customer whose salary changes with every second file.
+    n = F.col("id")
+    rows = spark.range(4000).select(
+        F.concat(F.lit("s3a://b/raw/customers/x/customers_"), n, F.lit("_try1.csv")).alias("object_key"),
+        F.date_add(F.lit(D1), n.cast("int")).alias("drop_date"),
+        F.timestamp_seconds(n * 86_400).alias("landed_at"),
+        F.lit(1).alias("line_no"),
+        F.lit("7").alias("cid_text"),
+        *[F.lit("x").alias(c) for c in ("name", "age", "city", "tier")],
+        F.floor(n / 2).cast("string").alias("salary"),
+    ).withColumnRenamed("cid_text", "id")
+    got = customer_versions(rows).orderBy("version_no").collect()
+    assert [r.version_no for r in got] == list(range(1, 2001))
+    assert all(a.valid_to == b.valid_from for a, b in zip(got[:-1], got[1:])) and got[-1].is_current
+
+
+def test_versions_within_one_file(spark):
     rows = _landed(spark, [
         (K1, D1, 2, 1, ("7", "Ann", "30", "X", "100", None)),
         (K1, D1, 2, 2, ("7", "Ann", "30", "X", "200", None)),
@@ -154,7 +162,7 @@ def test_versions_two_level_path_on_one_file(spark):
         (K2, D2, 1, 2, ("7", "Ann", "30", "X", "100", None)),
     ])
     got = [(r.version_no, r.salary, r.valid_from, r.valid_to, r.is_current)
-           for r in customer_versions(rows, hot_rows=0).orderBy("version_no").collect()]
+           for r in customer_versions(rows).orderBy("version_no").collect()]
     assert got == [(1, "100", D1, D1, False), (2, "200", D1, D2, False), (3, "100", D2, None, True)]
 
 
@@ -254,3 +262,47 @@ def test_daily_rerun_gives_same_report_and_tables(spark, scratch):
     second = tuple(run_day(spark, rows, D1, "2024-03-02 06:00:00", lake).first())
     assert first == second == (D1, 1, 2, 2, 2, True)
     assert snapshot() == tables_first
+
+
+def test_columns_follow_the_header(spark, scratch):
+    # Customer files made up for the test: another order, a new column, a missing one.
+    os.makedirs(f"{scratch}/in/a b")
+    for name, text in {
+        "a b/1.csv": "id,name,age,city,salary\n1,Ann,25,X,30000\n",
+        "2.csv": 'salary,city,age,name,id,tier,segment\n50000,X,41,"Lee, Bo",2,gold,s9\n',
+    }.items():
+        with open(f"{scratch}/in/{name}", "w", encoding="utf-8") as f:
+            f.write(text)
+    assert main(["--input-path", f"{scratch}/in", "--output-path", f"{scratch}/out/detail"]) == 0
+    rows = read_detail(spark, f"{scratch}/out/detail").orderBy("id").collect()
+    assert [(r.id, r.name, r.age, r.salary, r.tier, r.segment, r.age_category) for r in rows] == [
+        ("1", "Ann", "25", "30000", None, None, "Young"), ("2", "Lee, Bo", "41", "50000", "gold", "s9", "Middle")]
+
+
+def test_daily_run_rejects_line_breaks_and_keeps_tables(spark, scratch):
+    from lakesmith.plans.daily_run import OutputCheckFailed
+    from lakesmith.plans.daily_run import run_day
+
+    rows = _landed(spark, [(K1, D1, 2, 1, ("7", "Ann", "30", "X", "100", None)), (K2, D2, 2, 1, ("8", "B\nC", "30", "X", "100", None))])
+    run_day(spark, rows, D1, "2024-03-02 06:00:00", f"{scratch}/lake")
+    with pytest.raises(ValueError):
+        run_day(spark, rows, D2, "2024-03-02 06:00:00", f"{scratch}/lake")
+    with pytest.raises(OutputCheckFailed):
+        run_day(spark, rows, dt.date(2030, 1, 1), "2024-03-02 06:00:00", f"{scratch}/lake")
+    assert read_detail(spark, f"{scratch}/lake/processed/customers_processed").count() == 1
+
+
+def test_upsert_rebuilds_a_lost_snapshot_and_keeps_rejected_rows(spark, scratch):
+    rows = _landed(spark, [(K1, D1, 2, 1, ("1", "A", "30", "X", "1", None)), (K1, D1, 2, 2, ("?", "B", "30", "X", "1", None)),
+                           (K2, D1, 3, 1, ("2", "C", "30", "X", "1", None)), (K2, D1, 3, 2, ("!", "D", "30", "X", "1", None))])
+    first, second = (rows.where(F.col("object_key") == k) for k in (K1, K2))
+    upsert_batch(spark, first, f"{scratch}/state", f"{scratch}/now", f"{scratch}/rejected")
+    got = upsert_batch(spark, second, f"{scratch}/state", f"{scratch}/another", f"{scratch}/rejected")
+    assert sorted(r.id for r in got.collect()) == [1, 2]
+    assert sorted(r.id for r in spark.read.parquet(f"{scratch}/rejected").collect()) == ["!", "?"]
+
+
+def test_retries_that_move_a_value_are_told_apart(spark):
+    again = K1.replace("_try1", "_try2")
+    rows = _landed(spark, [(K1, D1, 2, 1, ("1", "A", None, "X", "1", None)), (again, D1, 3, 1, ("1", None, "A", "X", "1", None))])
+    assert [r.consistent for r in retry_consistency(rows).collect()] == [False]

@@ -51,7 +51,7 @@ def skewed_dir(spark):
 
 def test_hot_customer_history_matches_reference(spark, skewed_dir):
     rows = tables.load(spark, skewed_dir, tables.CUSTOMER_ROWS)
-    history = customer_versions(rows, hot_rows=1000)
+    history = customer_versions(rows)
     diff = compare(history, snapshots.CUSTOMER_VERSIONS_SQL, skewed_dir)
     assert diff is None, diff
 

@@ -1,11 +1,15 @@
 """Streaming jobs over a landing folder filled in waves, with restarts."""
 
 import datetime as dt
+import glob
+import os
+import time
 
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakesmith.sources import read_table
-from lakesmith.streaming import start_city_stats, start_daily_counts, start_drop_ingest
+from lakesmith.streaming import read_daily_counts, start_city_stats, start_daily_counts, start_drop_ingest
 from lakesmith.tables import CUSTOMER_ROWS_SCHEMA
 
 
@@ -66,7 +70,7 @@ def test_daily_counts_close_days_and_drop_late_files(spark, scratch):
     _wave(spark, dt.date(2024, 1, 20), 2, 1).write.mode("append").parquet(landing)
     _run(start_daily_counts(spark, landing, out, ckpt))
     _run(start_daily_counts(spark, landing, out, ckpt))
-    got = {r.drop_date: r.rows for r in read_table(spark, out).collect()}
+    got = {r.drop_date: r.rows for r in read_daily_counts(spark, out).collect()}
     assert got[dt.date(2024, 1, 1)] == 3
     assert got[dt.date(2024, 1, 2)] == 2
     assert dt.date(2024, 1, 20) not in got
@@ -97,3 +101,27 @@ def test_csv_landings_stream_into_the_detail_table(spark, scratch):
         ("2", "Lee, Bo", "Senior", "High", "2024-01", True),
         ("3", "Cy", "Senior", "High", "2024-02", True),
     ]
+
+
+def test_order_and_batches_do_not_change_daily_counts(spark, scratch):
+    day, landing, out, ckpt = dt.date(2024, 1, 1), f"{scratch}/landing", f"{scratch}/daily", f"{scratch}/ckpt"
+    for hour, n in ((20, 4), (2, 3)):
+        _wave(spark, day, hour, n).write.mode("append").parquet(landing)
+        _run(start_daily_counts(spark, landing, out, ckpt))
+    # In one batch: a row of 1 January that lands after the day closed, and a later day.
+    late = _wave(spark, day, 2, 5).withColumn("landed_at", F.lit(dt.datetime(2024, 1, 4, 0, tzinfo=dt.UTC)).cast("timestamp"))
+    late.unionByName(_wave(spark, dt.date(2024, 1, 5), 2, 1)).write.mode("append").parquet(landing)
+    _run(start_daily_counts(spark, landing, out, ckpt))
+    assert {r.drop_date: r.rows for r in read_daily_counts(spark, out).collect()} == {day: 7}
+
+
+def test_files_with_old_modification_times_are_ingested(spark, scratch):
+    landing, out, ckpt = f"{scratch}/landing", f"{scratch}/detail", f"{scratch}/ckpt"
+    _wave(spark, dt.date(2024, 1, 2), 2, 2).coalesce(1).write.mode("append").parquet(landing)
+    _run(start_drop_ingest(spark, landing, out, ckpt))
+    known = set(glob.glob(f"{landing}/*.parquet"))
+    _wave(spark, dt.date(2024, 1, 1), 2, 3).coalesce(1).write.mode("append").parquet(landing)
+    for path in set(glob.glob(f"{landing}/*.parquet")) - known:
+        os.utime(path, (time.time() - 10 * 86_400,) * 2)
+    _run(start_drop_ingest(spark, landing, out, ckpt))
+    assert read_table(spark, out, schema=CUSTOMER_ROWS_SCHEMA).count() == 5
