@@ -133,20 +133,3 @@ def stats_output_check(objects: DataFrame, raise_on_failure: bool = True) -> Dat
     """Both published tables must have objects in every bucket."""
     report = stats_output_report(objects)
     return require_passed(report, "published tables check") if raise_on_failure else report
-
-
-def stale_detail_files(objects: DataFrame, prefix: str = DETAIL_PREFIX) -> DataFrame:
-    """Detail data files left behind by earlier overwrites, per bucket and month.
-
-    Each run replaces the detail table whole, so it holds one year_month; data
-    files listed under an older year_month are leftovers that a cleanup should
-    remove. One row per (bucket, year_month) older than the bucket's latest:
-    files and bytes.
-    """
-    values = detail_data_files(objects, prefix)
-    latest = values.groupBy("bucket").agg(F.max("year_month").alias("latest"))
-    stale = values.join(latest, "bucket").filter(F.col("year_month") < F.col("latest"))
-    return stale.groupBy("bucket", "year_month").agg(
-        F.count(F.lit(1)).alias("files"), F.sum("size_bytes").cast("bigint").alias("total_bytes")
-    )
-

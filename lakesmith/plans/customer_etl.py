@@ -27,9 +27,10 @@ from pyspark.sql import types as T
 from lakesmith.operators.aggregates import city_stats
 from lakesmith.operators.enrich import enrich_customers
 from lakesmith.plans.sql_parts import city_stats_sql
-from lakesmith.session import build_session
+from lakesmith.session import build_session, store_settings
 from lakesmith.sinks.tables import align_to_schema, check_disjoint, stored_schema, write_table
 from lakesmith.sources.csv import CUSTOMER_CSV_SCHEMA, read_by_header, read_landed_csv
+from lakesmith.sources.object_store import delta_settings
 from lakesmith.sources.parquet import read_table
 
 DETAIL_PARTITIONS = ("city", "year_month")
@@ -139,9 +140,10 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--stats-path", default=None, help="statistics table folder (default: sibling city_statistics)")
     parser.add_argument("--run-ts", default=None, help="processing stamp, ISO format, UTC when no zone is given")
     parser.add_argument("--format", default="parquet", help="table format (parquet, or delta with its jars)")
+    parser.add_argument("--endpoint", default=None, help="S3-compatible store; credentials come from the environment")
     args = parser.parse_args(argv)
     active = SparkSession.getActiveSession()
-    spark = active or build_session("customer-etl")
+    spark = active or build_session("customer-etl", conf=store_settings(args.endpoint) | (delta_settings() if args.format == "delta" else {}))
     try:
         result = customer_etl(spark, args.input_path, args.output_path, args.stats_path, args.run_ts, args.format)
         print(f"wrote {result.detail_rows} detail rows to {result.detail_path}; statistics in {result.stats_path}")

@@ -43,11 +43,6 @@ def small_file_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return listing.small_file_report(_objects(spark, tables_dir))
 
 
-def stale_detail_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Detail data files left behind by earlier overwrites, per bucket and month."""
-    return listing.stale_detail_files(_objects(spark, tables_dir))
-
-
 def empty_drop_objects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Listed raw drop files that delivered no rows."""
     return listing.empty_drop_objects(_objects(spark, tables_dir), _rows(spark, tables_dir))
@@ -93,14 +88,6 @@ GROUP BY 1, 2, 3"""
 SMALL_FILE_REPORT_SQL = f"""SELECT bucket, regexp_extract(substr(key, {len(_DETAIL) + 1}), '^(.*)/[^/]*$', 1) AS partition,
        count(*) AS files, sum(size_bytes) AS total_bytes, count(*) FILTER (WHERE size_bytes < 1048576) AS small_files
 FROM {_OBJECTS} WHERE starts_with(key, '{_DETAIL}') AND ends_with(key, '.parquet') GROUP BY 1, 2"""
-STALE_DETAIL_FILES_SQL = f"""WITH f AS (
-  SELECT bucket, size_bytes, substr(p[2], 12) AS year_month
-  FROM (SELECT bucket, size_bytes, string_split(substr(key, {len(_DETAIL) + 1}), '/') AS p FROM {_OBJECTS}
-        WHERE starts_with(key, '{_DETAIL}') AND ends_with(key, '.parquet'))
-  WHERE len(p) >= 3 AND starts_with(p[1], 'city=') AND starts_with(p[2], 'year_month='))
-SELECT f.bucket, f.year_month, count(*) AS files, sum(f.size_bytes) AS total_bytes
-FROM f JOIN (SELECT bucket, max(year_month) AS latest FROM f GROUP BY bucket) l USING (bucket)
-WHERE f.year_month < l.latest GROUP BY 1, 2"""
 EMPTY_DROP_OBJECTS_SQL = f"""SELECT bucket, key, size_bytes FROM {_OBJECTS}
 WHERE starts_with(key, 'raw/customers/') AND ends_with(key, '.csv')
   AND 's3a://' || bucket || '/' || key NOT IN (SELECT object_key FROM customer_rows)"""

@@ -9,10 +9,13 @@ machine-local temporary folder.
 
 from __future__ import annotations
 
+import os
 import uuid
 
 from pyspark.sql import SparkSession
 
+from lakesmith.sources.object_store import s3a_settings
+
 
 def build_session(app_name: str, master: str | None = None, conf: dict[str, str] | None = None) -> SparkSession:
     """A session for a command-line run; settings come from the deployment plus ``conf``."""
@@ -24,6 +27,14 @@ def build_session(app_name: str, master: str | None = None, conf: dict[str, str]
     return builder.getOrCreate()
 
 
+def store_settings(endpoint: str | None) -> dict[str, str]:
+    """Settings for an S3-compatible store, with the caller's credentials from
+    ``AWS_ACCESS_KEY_ID`` and ``AWS_SECRET_ACCESS_KEY``; none without an endpoint."""
+    if not endpoint:
+        return {}
+    return s3a_settings(endpoint, os.environ["AWS_ACCESS_KEY_ID"], os.environ["AWS_SECRET_ACCESS_KEY"])
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and intermediate tables."""
     path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()

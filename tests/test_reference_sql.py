@@ -36,7 +36,6 @@ CASES = {
     "daily_storage_growth": (listing.daily_storage_growth, listing.DAILY_STORAGE_GROWTH_SQL),
     "detail_partition_values": (listing.detail_partition_values, listing.DETAIL_PARTITION_VALUES_SQL),
     "small_file_report": (listing.small_file_report, listing.SMALL_FILE_REPORT_SQL),
-    "stale_detail_files": (listing.stale_detail_files, listing.STALE_DETAIL_FILES_SQL),
     "empty_drop_objects": (listing.empty_drop_objects, listing.EMPTY_DROP_OBJECTS_SQL),
     "unlisted_drop_objects": (listing.unlisted_drop_objects, listing.UNLISTED_DROP_OBJECTS_SQL),
     "stats_output_check": (listing.stats_output_check, listing.STATS_OUTPUT_CHECK_SQL),
