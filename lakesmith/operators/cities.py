@@ -47,7 +47,7 @@ def keyed_city_stats(
 def current_city_stats(rows: DataFrame) -> DataFrame:
     """Statistics per normalised city and age band over current customers, one
     row per customer."""
-    return keyed_city_stats(current_rows(rows)).select(
+    return keyed_city_stats(current_rows(rows, ("age", "city", "salary"))).select(
         "city", "age_category", "customer_count", "avg_salary", "min_salary", "max_salary"
     )
 
@@ -62,7 +62,7 @@ def monthly_city_stats(rows: DataFrame) -> DataFrame:
 
 def band_crosstab(rows: DataFrame) -> DataFrame:
     """Current customers per normalised city, age band and salary band."""
-    cur = current_rows(rows)
+    cur = current_rows(rows, ("age", "city", "salary"))
     per_text = cur.groupBy(
         F.col("city").alias("raw_city"),
         age_category("age").alias("age_category"),

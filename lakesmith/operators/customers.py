@@ -35,19 +35,19 @@ def invalid_id_rows(rows: DataFrame) -> DataFrame:
     return rows.filter(parse_id("id").isNull())
 
 
-def _winner() -> Column:
-    return F.max(F.struct(*[F.col(c) for c in ORDER], *[F.col(c) for c in PAYLOAD])).alias("w")
+def _winner(payload: tuple[str, ...] = PAYLOAD) -> Column:
+    return F.max(F.struct(*[F.col(c) for c in (*ORDER, *payload)])).alias("w")
 
 
-def current_rows(rows: DataFrame) -> DataFrame:
+def current_rows(rows: DataFrame, payload: tuple[str, ...] = PAYLOAD) -> DataFrame:
     """The current row per valid customer id among the highest tries.
 
-    Columns: ``cid`` and the winner's order and payload fields, plus
-    ``row_count`` (counted rows of that id).
+    Columns: ``cid`` and the winner's order and ``payload`` fields, plus
+    ``row_count`` (counted rows of that id). Only these fields are read and shuffled.
     """
     valid = with_customer_id(latest_tries(rows))
-    picked = valid.groupBy("cid").agg(_winner(), F.count(F.lit(1)).alias("row_count"))
-    return picked.select("cid", *[F.col(f"w.{c}").alias(c) for c in (*ORDER, *PAYLOAD)], "row_count")
+    picked = valid.groupBy("cid").agg(_winner(payload), F.count(F.lit(1)).alias("row_count"))
+    return picked.select("cid", *[F.col(f"w.{c}").alias(c) for c in (*ORDER, *payload)], "row_count")
 
 
 def snapshot_as_of(rows: DataFrame, as_of: str | dt.datetime) -> DataFrame:
@@ -112,6 +112,30 @@ def merge_state(state: DataFrame | None, batch_rows: DataFrame) -> DataFrame:
     return keep_highest_try(state.select(*STATE_COLUMNS).unionByName(incoming))
 
 
+def deletion_marks(markers: DataFrame) -> DataFrame:
+    """Landed deletion lines as (cid, drop, try, drop_date), each once. Lines without a
+    valid id keep a NULL ``cid``, so that their file still replaces earlier tries."""
+    return markers.select(
+        parse_id("id").alias("cid"), drop_key("object_key").alias("drop"), try_number("object_key").alias("try"), "drop_date"
+    ).distinct()
+
+
+def merge_deletions(stored: DataFrame | None, markers: DataFrame) -> DataFrame:
+    """Deletion marks of the highest try of each drop; merging is order-free and idempotent."""
+    marks = deletion_marks(markers)
+    if stored is not None:
+        marks = stored.select(*marks.columns).unionByName(marks).distinct()
+    best = marks.groupBy("drop").agg(F.max("try").alias("try"))
+    return join_checked(marks, best, ["drop", "try"], "left_semi").select("cid", "drop", "try", "drop_date")
+
+
+def without_deleted(current: DataFrame, marks: DataFrame) -> DataFrame:
+    """Current customers but those deleted on or after their row's drop date."""
+    last = marks.where("cid is not null").groupBy(F.col("cid").alias("id")).agg(F.max("drop_date").alias("deleted_on"))
+    kept = current.join(last, "id", "left").where("deleted_on is null or deleted_on < drop_date")
+    return kept.select("id", *PAYLOAD, "drop_date")
+
+
 def snapshot_from_state(state: DataFrame) -> DataFrame:
     """The keyed current-customer table: one row per id with the winner's text
     fields, drop date and landing time, and the counted rows of that id."""
@@ -203,13 +227,16 @@ __all__ = [
     "changes_by_month",
     "current_rows",
     "customer_versions",
+    "deletion_marks",
     "drop_contributions",
     "invalid_id_rows",
     "keep_highest_try",
+    "merge_deletions",
     "merge_state",
     "snapshot_as_of",
     "snapshot_from_state",
     "with_customer_id",
+    "without_deleted",
 ]
 
 

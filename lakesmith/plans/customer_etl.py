@@ -22,6 +22,7 @@ import sys
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakesmith.operators.aggregates import city_stats
@@ -84,6 +85,20 @@ def read_detail(spark: SparkSession, detail_path: str, raw_schema: T.StructType
     return read_table(spark, detail_path, fmt=fmt, schema=schema)
 
 
+def detail_table_report(spark: SparkSession, detail_path: str) -> DataFrame:
+    """One row on the detail table: its rows, (city, year_month) partitions and data files,
+    counted from the rows it returns, so files that are no longer part of it don't count."""
+    rows = read_detail(spark, detail_path).select(*DETAIL_PARTITIONS, F.input_file_name().alias("file"))
+    per_file = rows.groupBy(*DETAIL_PARTITIONS, "file").agg(F.count(F.lit(1)).alias("rows"))
+    per_partition = per_file.groupBy(*DETAIL_PARTITIONS).agg(F.sum("rows").alias("rows"), F.count(F.lit(1)).alias("files"))
+    zero = F.lit(0).cast("bigint")
+    return per_partition.agg(
+        F.coalesce(F.sum("rows"), zero).alias("rows"),
+        F.count(F.lit(1)).alias("partitions"),
+        F.coalesce(F.sum("files"), zero).alias("data_files"),
+    )
+
+
 def customer_etl(
     spark: SparkSession,
     input_path: str,

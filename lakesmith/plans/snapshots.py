@@ -23,7 +23,9 @@ from lakesmith.operators.customers import (
     drop_contributions,
     invalid_id_rows,
     keep_highest_try,
+    merge_deletions,
     snapshot_from_state,
+    without_deleted,
 )
 from lakesmith.operators.joins import join_checked
 from lakesmith.operators.quality import split_valid, validate_rows
@@ -107,6 +109,41 @@ def customer_snapshot_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     return snapshot
 
 
+def delete_batch(spark: SparkSession, markers: DataFrame, marks_path: str, rejected_path: str) -> DataFrame:
+    """Merge landed deletion lines into the table of deletion marks; returns the marks.
+
+    Only the drop dates of the batch are rewritten. Lines without a valid id are written
+    aside, replacing those that the same files set aside before.
+    """
+    ensure_checkpoint_dir(spark)
+    days = [r[0] for r in markers.select("drop_date").distinct().collect()]
+    held = None
+    if stored_schema(spark, marks_path) is not None:
+        held = read_table(spark, marks_path).where(F.col("drop_date").isin(days)).checkpoint()
+    write_table(merge_deletions(held, markers), marks_path, partition_by=("drop_date",), partition_overwrite="dynamic")
+    rejected = invalid_id_rows(markers)
+    if stored_schema(spark, rejected_path) is not None:
+        others = read_table(spark, rejected_path, schema=rejected.schema).where(F.col("drop_date").isin(days))
+        others = others.join(markers.select("object_key").distinct(), "object_key", "left_anti")
+        rejected = rejected.unionByName(others.select(*rejected.columns).checkpoint())
+    write_table(rejected, rejected_path, partition_by=("drop_date",), partition_overwrite="dynamic")
+    return read_table(spark, marks_path)
+
+
+def upsert_with_deletes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The current-state table without deleted customers. Later files are merged before
+    earlier ones, and the deletions twice; neither changes the result."""
+    root = new_run_dir(spark, "upsert-with-deletes")
+    rows, markers = (tables.load(spark, tables_dir, t) for t in (tables.CUSTOMER_ROWS, tables.CUSTOMER_DELETES))
+    half = F.col("drop_date") >= F.lit("2024-07-01").cast("date")
+    for part in (half, ~half):
+        current = upsert_batch(spark, rows.where(part), f"{root}/state", f"{root}/customers", f"{root}/rejected")
+    for batch in (markers.where(half), markers, markers.where(half)):
+        marks = delete_batch(spark, batch, f"{root}/deletions", f"{root}/rejected-deletions")
+    write_table(without_deleted(current, marks), f"{root}/active")
+    return read_table(spark, f"{root}/active")
+
+
 def customer_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build the change history, store it keyed by (id, version_no) and read it back."""
     rows = tables.load(spark, tables_dir, tables.CUSTOMER_ROWS)
@@ -139,6 +176,10 @@ def raw_row_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
 CUSTOMER_SNAPSHOT_UPSERT_SQL = f"""SELECT c.cid AS id, c.name, c.age, c.city, c.salary, c.tier, c.drop_date, c.landed_at, n.row_count
 FROM {current_rows()} c
 JOIN (SELECT {customer_id()} AS cid, count(*) AS row_count FROM {kept_rows()} GROUP BY 1) n USING (cid)"""
+UPSERT_WITH_DELETES_SQL = f"""SELECT c.cid AS id, c.name, c.age, c.city, c.salary, c.tier, c.drop_date
+FROM {current_rows()} c
+LEFT JOIN (SELECT {customer_id()} AS cid, max(drop_date) AS deleted_on FROM {kept_rows('customer_deletes')} GROUP BY 1) d USING (cid)
+WHERE d.deleted_on IS NULL OR d.deleted_on < c.drop_date"""
 CUSTOMER_VERSIONS_SQL = f"""SELECT cid AS id, CAST(version_no AS INT) AS version_no, name, age, city, salary, tier,
        drop_date AS valid_from,
        lead(drop_date) OVER (PARTITION BY cid ORDER BY version_no) AS valid_to,

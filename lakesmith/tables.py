@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 CUSTOMER_ROWS = "customer_rows"
+CUSTOMER_DELETES = "customer_deletes"
 LAKE_OBJECTS = "lake_objects"
 INPUT_RECORDS = "input_records"
 SAMPLE_PEOPLE = "sample_people"

@@ -13,7 +13,7 @@ import os
 import duckdb
 
 TABLES = (
-    "customer_rows", "lake_objects", "input_records", "sample_people",
+    "customer_rows", "customer_deletes", "lake_objects", "input_records", "sample_people",
     "customer", "part", "orders",
 )
 

@@ -44,6 +44,12 @@ def test_reports_stay_in_the_jvm(spark, tables_dir, report):
     assert "EvalPython" not in plan(report(spark, tables_dir))
 
 
+@pytest.mark.parametrize("report", [landing.current_city_stats, landing.band_crosstab])
+def test_current_reports_read_no_unused_text(spark, tables_dir, report):
+    for read in re.findall(r"ReadSchema: struct<([^>]*)>", plan(report(spark, tables_dir))):
+        assert not {"name", "tier"} & {f.split(":")[0] for f in read.split(",")}
+
+
 def test_filters_reach_the_scan(spark, tables_dir):
     text = plan(landing.tier_mix_by_month(spark, tables_dir))
     assert re.search(r"PushedFilters: \[[^\]]*drop_date", text)

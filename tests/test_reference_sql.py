@@ -51,6 +51,7 @@ CASES = {
     "customer_changes_by_month": (snapshots.customer_changes_by_month, snapshots.CUSTOMER_CHANGES_BY_MONTH_SQL),
     "raw_row_validation": (snapshots.raw_row_validation, snapshots.RAW_ROW_VALIDATION_SQL),
     "customer_snapshot_upsert": (snapshots.customer_snapshot_upsert, snapshots.CUSTOMER_SNAPSHOT_UPSERT_SQL),
+    "upsert_with_deletes": (snapshots.upsert_with_deletes, snapshots.UPSERT_WITH_DELETES_SQL),
     "daily_customer_run": (daily_run.daily_customer_run, daily_run.DAILY_CUSTOMER_RUN_SQL),
     "monthly_detail_refresh": (monthly_refresh.monthly_detail_refresh, monthly_refresh.MONTHLY_DETAIL_REFRESH_SQL),
 }
