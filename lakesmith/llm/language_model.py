@@ -11,15 +11,16 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakesmith.llm.bpe import BytePairCodec, codec, ranges, read_vocabulary
+from lakesmith.llm.bpe import PIECES, BytePairCodec, codec, ranges, read_vocabulary
 from lakesmith.llm.shared import stored
-from lakesmith.llm.text import text_slices, word_hashes
+from lakesmith.llm.text import LOWER, WHITE, find_spans, span_hashes, text_slices, word_hashes
 from lakesmith.tables import load
 
 CONTEXT = 16
@@ -46,28 +47,42 @@ class WordTokens:
         self._forget()
 
     def _forget(self) -> None:
-        self.known = {b"": 0}
+        self.known: dict[int, int] = {}
         self.pool, self.start, self.length = np.array([self.end]), np.array([0]), np.array([1])
 
-    def ids(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all texts, one after the other, and the texts' offsets into them."""
-        words, ends = [], [0]
-        for text in texts:
-            words += text.encode().lower().split()
-            words.append(b"")
-            ends.append(len(words))
+    def _learn(self, hashes: list[int], words: list[str]) -> None:
+        parts = [[" " + w] if w.isalpha() else PIECES.findall(" " + w) for w in words]
+        ids, counts = self.pieces.encode_pieces(list(chain.from_iterable(parts)))
+        offsets = np.concatenate([[0], np.cumsum(counts)])[np.cumsum([0, *map(len, parts)])]
+        self.known.update(zip(hashes, range(len(self.start), len(self.start) + len(words))))
+        self.start = np.concatenate([self.start, offsets[:-1] + len(self.pool)])
+        self.length = np.concatenate([self.length, np.diff(offsets)])
+        self.pool = np.concatenate([self.pool, ids])
+
+    def read(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Hashes of all words and each text's first (and the end), then the ids of
+        all texts, one after the other, and the texts' offsets into them."""
+        begins, ends, first = find_spans(~WHITE[data], offsets)
+        found = span_hashes(LOWER[data], begins, ends).view(np.int64)
         if len(self.known) > REMEMBERED_WORDS:
             self._forget()
-        new = list(set(words).difference(self.known))
-        if new:
-            ids, offsets = self.pieces.encode([" " + w.decode() for w in new])
-            self.known.update(zip(new, range(len(self.start), len(self.start) + len(new))))
-            self.start = np.concatenate([self.start, offsets[:-1] + len(self.pool)])
-            self.length = np.concatenate([self.length, np.diff(offsets)])
-            self.pool = np.concatenate([self.pool, ids])
-        codes = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
+        coded = pa.array(found).dictionary_encode()
+        distinct, word = coded.dictionary.to_numpy().tolist(), coded.indices.to_numpy()
+        known = np.fromiter(map(self.known.get, distinct, repeat(-1)), np.int64, len(distinct))
+        new = np.flatnonzero(known < 0)
+        if len(new):
+            at = np.empty(len(distinct), np.int64)
+            at[word] = np.arange(len(word))
+            known[new] = np.arange(len(self.start), len(self.start) + len(new))
+            spans = zip(begins[at[new]].tolist(), ends[at[new]].tolist())
+            plain = data.tobytes().lower()
+            self._learn([distinct[i] for i in new.tolist()], [plain[a:b].decode() for a, b in spans])
+        # Code 0, the end token, stands after the words of each text.
+        codes = np.zeros(len(word) + len(offsets) - 1, np.int64)
+        codes[np.arange(len(word)) + np.repeat(np.arange(len(offsets) - 1), np.diff(first))] = known[word]
         lengths = self.length[codes]
-        return self.pool[ranges(self.start[codes], lengths)], np.concatenate([[0], np.cumsum(lengths)])[ends]
+        edges = np.concatenate([[0], np.cumsum(lengths)])[first + np.arange(len(offsets))]
+        return found, first, self.pool[ranges(self.start[codes], lengths)], edges
 
 
 def windows(ids: np.ndarray, offsets: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -116,27 +131,28 @@ class AttentionModel:
         np.exp(scores, out=scores)
         scores *= PAST & (texts[:, None, :] == texts[:, CONTEXT:, None])
         scores /= scores.sum(axis=2, keepdims=True)
-        state = now + scores @ value
-        logits = _times(state, w["classes"])
-        logits += w["bias"]
-        return {"seen": seen, "query": query, "key": key, "value": value, "shares": scores, "state": state, "logits": logits}
+        return {"seen": seen, "query": query, "key": key, "value": value, "shares": scores, "state": now + scores @ value}
 
     def log_chances(self, ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Natural log probability of each token of a run of texts."""
         inputs, texts, targets = windows(ids, offsets, len(self.token_class) - 1)
         out = np.empty(targets.shape)
+        classes, bias = self.weights["classes"], self.weights["bias"]
+        odds, held = np.exp(bias), np.empty((SCORED_WINDOWS * STRIDE, len(bias)), np.float32)
         for i in range(0, len(inputs), SCORED_WINDOWS):
             some = slice(i, i + SCORED_WINDOWS)
-            logits = self._attend(inputs[some], texts[some])["logits"]
-            chosen = np.take_along_axis(logits, self.token_class[targets[some]][:, :, None], 2)[:, :, 0]
-            out[some] = chosen - np.log(np.exp(logits, out=logits).sum(axis=2))
+            state = self._attend(inputs[some], texts[some])["state"].reshape(-1, WIDTH)
+            logits = np.matmul(state, classes, out=held[: len(state)])
+            own = self.token_class[targets[some].ravel()]
+            chosen = logits[np.arange(len(own)), own] + bias[own]
+            out[some] = (chosen - np.log(np.exp(logits, out=logits) @ odds)).reshape(-1, STRIDE)
         previous = self.token_class[inputs[:, CONTEXT:].ravel()[: len(ids)]]
         return out.ravel()[: len(ids)] + self.share[previous, self.share_column[ids]]
 
     def gradients(self, inputs: np.ndarray, texts: np.ndarray, targets: np.ndarray) -> dict[str, np.ndarray]:
         """Gradients of the mean negative log probability of the targets' classes."""
         w, s = self.weights, self._attend(inputs, texts)
-        slope = np.exp(s["logits"])
+        slope = np.exp(_times(s["state"], w["classes"]) + w["bias"])
         slope /= slope.sum(axis=2, keepdims=True)
         real = targets >= 0
         b, t = np.nonzero(real)
@@ -212,9 +228,12 @@ def class_shares(ids: np.ndarray, previous: np.ndarray, classes: np.ndarray) ->
     plain = smooth / np.bincount(classes, smooth, n)[classes]
     columns, own_class = np.zeros(n + len(met)), np.concatenate([np.arange(n), classes[met]])
     columns[column] = plain
-    pairs = np.bincount(classes[previous] * len(columns) + column[ids], minlength=n * len(columns)).reshape(n, -1)
+    share = np.tile((5 * columns + 1e-30).astype(np.float32), (n, 1))
+    np.add.at(share, (classes[previous], column[ids]), np.float32(1))
     after = np.bincount(classes[previous] * n + classes[ids], minlength=n * n).reshape(n, n)
-    return np.log((pairs + 5 * columns + 1e-30) / (after[:, own_class] + 5)).astype(np.float32), column
+    np.log(share, out=share)
+    share -= np.log(after + 5).astype(np.float32)[:, own_class]
+    return share, column
 
 
 def train_attention(ids: np.ndarray, offsets: np.ndarray, size: int, steps: int = 500, batch: int = 256, rate: float = 0.01) -> AttentionModel:
@@ -285,7 +304,12 @@ def score_texts(docs: DataFrame, learn: Column, vocabulary_path: str) -> DataFra
 
     tokens = WordTokens(BytePairCodec(description.value))
     chosen = lessons.orderBy(F.xxhash64("doc_id"), "doc_id", F.xxhash64("text")).select("text").limit(TRAINING_DOCUMENTS)
-    model = train_attention(*tokens.ids([r["text"] or "" for r in chosen.toLocalIterator()]), tokens.pieces.size)
+    ids, edges = [np.zeros(0, np.int64)], [np.zeros(1, np.int64)]
+    for row in chosen.toLocalIterator():
+        data = np.frombuffer((row["text"] or "").encode(), np.uint8)
+        ids.append(tokens.read(data, np.array([0, len(data)]))[2])
+        edges.append(edges[-1] + len(ids[-1]))
+    model = train_attention(np.concatenate(ids), np.concatenate(edges), tokens.pieces.size)
     shared = spark.sparkContext.broadcast((model, head_word, head_score))
     readers: dict[int, WordTokens] = {}
 
@@ -295,15 +319,13 @@ def score_texts(docs: DataFrame, learn: Column, vocabulary_path: str) -> DataFra
         reader = readers.setdefault(0, None) or readers.__setitem__(0, WordTokens(codec(description.value))) or readers[0]
         out = []
         for first, last, data, offsets in text_slices(texts, 1 << 19):
-            found, starts = word_hashes(data, offsets)
-            found = found.view(np.int64)
+            found, starts, ids, edges = reader.read(data, offsets)
             at = np.minimum(np.searchsorted(head_word, found), max(len(head_word) - 1, 0))
             frequent = head_word[at] == found if len(head_word) else np.zeros(len(found), bool)
             owner = np.repeat(np.arange(last - first), np.diff(starts))
             known = np.bincount(owner[frequent], minlength=last - first)
             score = np.bincount(owner[frequent], head_score[at[frequent]] if len(head_word) else None, last - first).astype(float)
             rare = np.concatenate([[0], np.cumsum(np.bincount(owner[~frequent], minlength=last - first))]).astype(np.int32)
-            ids, edges = reader.ids([t.as_py() or "" for t in texts[first:last]])
             chance = np.concatenate([[0], np.cumsum(model.log_chances(ids, edges))])[edges]
             columns = [
                 pa.array(np.diff(starts)),
