@@ -20,11 +20,12 @@ from lakesmith.llm.shared import stored
 from lakesmith.tables import load
 
 PROJECTED = 6
-LEAF_VECTORS = 64
+#: Vectors of a leaf are verified by one matrix product.
+LEAF_VECTORS = 512
 #: Chance that a true neighbour is verified before a search stops.
 CONFIDENCE = 0.98
 #: Distinct vectors in a shard of the index, and distinct query vectors searched together, about.
-SHARD_VECTORS, QUERY_VECTORS = 8192, 512
+SHARD_VECTORS, QUERY_VECTORS = 8192, 4096
 
 
 def chi_square_quantile(chance: float, degrees: int) -> float:
@@ -47,9 +48,17 @@ def kd_leaves(points: np.ndarray) -> list[np.ndarray]:
     return leaves
 
 
+def keep_best(scores: np.ndarray, places: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ``k`` highest scores of each row with their places, in any order; of equal scores the lowest places."""
+    best = np.argpartition(-scores, k - 1, axis=1)[:, :k]
+    least = np.take_along_axis(scores, best, 1).min(axis=1, keepdims=True)
+    tied = (scores >= least).sum(axis=1) > k
+    best[tied] = np.lexsort((places[tied], -scores[tied]), axis=1)[:, :k]
+    return np.take_along_axis(scores, best, 1), np.take_along_axis(places, best, 1)
+
+
 def search(vectors: np.ndarray, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each query, places and inner products of its ``k`` best vectors found, best
-    first (place -1: none). Inner products become distances by one more dimension
+    """For each query, places and inner products of its ``k`` best vectors found. Inner products become distances by one more dimension
     that gives all vectors the same length."""
     k = min(k, len(vectors))
     longest = (vectors**2).sum(axis=1).max()
@@ -70,7 +79,7 @@ def search(vectors: np.ndarray, queries: np.ndarray, k: int) -> tuple[np.ndarray
     active = np.arange(len(queries))
     for turn in range(len(leaves)):
         leaf = order[active, turn]
-        kth = 2 * longest - 2 * score[active, -1] * math.sqrt(longest) / np.linalg.norm(queries[active], axis=1)
+        kth = 2 * longest - 2 * score[active].min(axis=1) * math.sqrt(longest) / np.linalg.norm(queries[active], axis=1)
         going = ~(away[active, leaf] > limit * np.maximum(kth, 0))
         active, leaf = active[going], leaf[going]
         if not len(active):
@@ -79,8 +88,7 @@ def search(vectors: np.ndarray, queries: np.ndarray, k: int) -> tuple[np.ndarray
             some, own = active[leaf == one], leaves[one]
             scores = np.concatenate([score[some], queries[some] @ vectors[own].T], axis=1)
             places = np.concatenate([place[some], np.broadcast_to(own, (len(some), len(own)))], axis=1)
-            best = np.argsort(-scores, axis=1, kind="stable")[:, :k]
-            score[some], place[some] = np.take_along_axis(scores, best, 1), np.take_along_axis(places, best, 1)
+            score[some], place[some] = keep_best(scores, places, k)
     return place, np.einsum("qd,qkd->qk", queries, vectors[place])
 
 
@@ -115,6 +123,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20) -> D
     def find(index: pd.DataFrame, some: pd.DataFrame) -> pd.DataFrame:
         if not len(index) or not len(some):
             return pd.DataFrame({"embedding": [], "found": []})
+        index = index.iloc[np.argsort([ids[0] for ids in index["ids"]])]
         base, aim = (np.stack(t["embedding"].to_list()).astype(np.float64) for t in (index, some))
         ids = index["ids"].to_list()
         places, scores = search(base, aim, k + 1)
