@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import chain, repeat
 
 import numpy as np
@@ -133,15 +134,34 @@ class AttentionModel:
         scores /= scores.sum(axis=2, keepdims=True)
         return {"seen": seen, "query": query, "key": key, "value": value, "shares": scores, "state": now + scores @ value}
 
+    @cached_property
+    def projected(self) -> list[np.ndarray]:
+        """Query, key and value of every token of the trained model."""
+        return [self.weights["embed"] @ self.weights[k] for k in ("query", "key", "value")]
+
     def log_chances(self, ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Natural log probability of each token of a run of texts."""
         inputs, texts, targets = windows(ids, offsets, len(self.token_class) - 1)
         out = np.empty(targets.shape)
-        classes, bias = self.weights["classes"], self.weights["bias"]
+        w = self.weights
+        classes, bias = w["classes"], w["bias"]
+        queries, keys, values = self.projected
+        # Later tokens get no share of attention.
+        distance, every = np.where(PAST, w["distance"], np.float32(-np.inf)), np.ones((CONTEXT + STRIDE, 1), np.float32)
         odds, held = np.exp(bias), np.empty((SCORED_WINDOWS * STRIDE, len(bias)), np.float32)
         for i in range(0, len(inputs), SCORED_WINDOWS):
             some = slice(i, i + SCORED_WINDOWS)
-            state = self._attend(inputs[some], texts[some])["state"].reshape(-1, WIDTH)
+            seen, of = inputs[some], texts[some]
+            now = seen[:, CONTEXT:]
+            shares = queries.take(now, axis=0) @ keys.take(seen, axis=0).transpose(0, 2, 1)
+            shares += distance
+            np.exp(shares, out=shares)
+            mixed = np.flatnonzero(of[:, 0] != of[:, -1])
+            shares[mixed] *= of[mixed, None, :] == of[mixed, CONTEXT:, None]
+            state = shares @ values.take(seen, axis=0)
+            state /= shares @ every
+            state += w["embed"].take(now, axis=0)
+            state = state.reshape(-1, WIDTH)
             logits = np.matmul(state, classes, out=held[: len(state)])
             own = self.token_class[targets[some].ravel()]
             chosen = logits[np.arange(len(own)), own] + bias[own]
