@@ -7,6 +7,7 @@ normal form and hashed, and joined to the messages whose own text they repeat.
 from __future__ import annotations
 
 import re
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -67,18 +68,22 @@ def link_quotes(messages: DataFrame) -> DataFrame:
     parents = found.groupBy("message_id").agg(F.min(F.struct("level", -F.col("original"))).alias("best"))
     parents = parents.select("message_id", (-F.col("best.col2")).alias("parent_id"))
 
-    # Each pass doubles how far up a message sees, until all see the head of their thread.
-    chains = stored(parents.select("message_id", "parent_id", F.col("parent_id").alias("above"), F.lit(1).alias("steps")), "chains")
+    # Each pass doubles how far up a message sees. Those that see the head of their
+    # thread are done: later passes look them up but do not move them again.
+    done, going = [], stored(parents.select("message_id", "parent_id", F.col("parent_id").alias("above"), F.lit(1).alias("steps")), "chains")
     while True:
-        up = chains.select(F.col("message_id").alias("above"), F.col("above").alias("further"), F.col("steps").alias("more"))
-        joined = chains.join(up, "above", "left")
-        moved = joined.select(
+        seen = reduce(DataFrame.union, done, going)
+        up = seen.select(F.col("message_id").alias("above"), F.col("above").alias("further"), F.col("steps").alias("more"))
+        moved = going.join(up, "above", "left").select(
             "message_id", "parent_id", F.coalesce("further", "above").alias("above"), (F.col("steps") + F.coalesce("more", F.lit(0))).alias("steps"), F.col("further").isNotNull().alias("moved")
         )
-        chains = stored(moved, "chains")
-        if not chains.where("moved").limit(1).count():
+        moved = stored(moved, "chains")
+        done.append(moved.where("not moved").drop("moved"))
+        going = moved.where("moved").drop("moved")
+        if not going.limit(1).count():
             break
-    return parsed.join(chains.drop("moved"), "message_id", "left").select(
+    chains = reduce(DataFrame.union, done)
+    return parsed.join(chains, "message_id", "left").select(
         "conv_id",
         "message_id",
         "parent_id",
