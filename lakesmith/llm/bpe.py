@@ -69,8 +69,10 @@ class BytePairCodec:
         self._forget()
 
     def _forget(self) -> None:
-        self.known: dict[str, int] = {}
-        self.start, self.length, self.pool = (np.zeros(0, np.int64) for _ in range(3))
+        """Remember the special tokens alone, each of which is one id."""
+        self.known = {token: n for n, token in enumerate(self.special)}
+        self.pool = np.array(list(self.special.values()), np.int64)
+        self.start, self.length = np.arange(len(self.pool)), np.ones(len(self.pool), np.int64)
 
     def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         key = left * self.size + right
@@ -174,12 +176,6 @@ class BytePairCodec:
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, one after the other, and the texts' offsets into them."""
-        for token, i in self.special.items():
-            if token not in self.known:
-                self.known[token] = len(self.start)
-                self.start = np.append(self.start, len(self.pool))
-                self.length = np.append(self.length, 1)
-                self.pool = np.append(self.pool, i)
         pieces, ends = [], [0]
         for text in texts:
             pieces += self._split(text)

@@ -100,6 +100,14 @@ def test_byte_pairs_match_the_library(documents):
     assert encoded.columns == documents.columns and encoded.where("size(token_ids) = 0").count() == 2
 
 
+def test_special_tokens_outlive_forgotten_pieces(monkeypatch):
+    monkeypatch.setattr(bpe, "REMEMBERED_PIECES", 3)
+    codec = bpe.BytePairCodec(open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8").read())
+    for text in ("one two three four", "five<|endoftext|>six", "seven<|endoftext|>"):
+        ids, _ = codec.encode([text])
+        assert ids.tolist().count(codec.special["<|endoftext|>"]) == text.count("<|endoftext|>")
+
+
 def test_mix_meets_its_targets(documents, no_documents):
     mixed = mixing.mix_sources(documents, mixing.word_count("text")).collect()
     assert all(0 <= r.taken <= 2 * r.size for r in mixed) and len(mixed) == documents.count()
