@@ -41,16 +41,21 @@ def passage_key(text: str | Column) -> Column:
     return F.when(plain != "", F.xxhash64(plain))
 
 
+def same_message(message_id: str, of_conv: str, of_message: str) -> Column:
+    """Join condition: a message of the row's conversation; a null conv_id is a conversation too."""
+    return F.col("conv_id").eqNullSafe(F.col(of_conv)) & (F.col(message_id) == F.col(of_message))
+
+
 def link_quotes(messages: DataFrame) -> DataFrame:
     """Order messages by who replies to whom and take the quotes out of their texts.
 
-    ``messages`` has conv_id, message_id (later messages have greater ids), role and
-    text. Returns conv_id, message_id, ``parent_id`` (the message it answers), ``thread_id``
+    ``messages`` has conv_id, message_id (its number in the conversation; later messages
+    have greater ones), role and text. Returns conv_id, message_id, ``parent_id`` (the message it answers), ``thread_id``
     (the first message of its chain of replies), ``position`` in that chain from 0, role
     and the text without quotes. A message answers the one that it quotes at the lowest
     level found among earlier messages of its conversation (of equals the latest; of
     repeated texts the first). Messages that quote nothing known begin threads. Rows
-    without message_id are left out; repeated ids count once.
+    without message_id are left out; ids repeated in a conversation count once.
     """
 
     @F.arrow_udf("struct<own:string,passages:array<struct<level:int,text:string>>>")
@@ -59,31 +64,36 @@ def link_quotes(messages: DataFrame) -> DataFrame:
         rows = [{"own": own, "passages": [{"level": n, "text": t} for n, t in quoted]} for own, quoted in parts]
         return pa.array(rows, pa.struct([("own", pa.string()), ("passages", pa.list_(pa.struct([("level", pa.int32()), ("text", pa.string())])))]))
 
-    rows = messages.where("message_id is not null").groupBy("message_id").agg(F.min(F.struct("conv_id", "role", "text")).alias("m"))
-    parsed = stored(rows.select("message_id", "m.conv_id", "m.role", parse("m.text").alias("p")).select("message_id", "conv_id", "role", "p.*"), "messages")
+    rows = messages.where("message_id is not null").groupBy("conv_id", "message_id").agg(F.min(F.struct("role", "text")).alias("m"))
+    parsed = stored(rows.select("conv_id", "message_id", "m.role", parse("m.text").alias("p")).select("conv_id", "message_id", "role", "p.*"), "messages")
     originals = parsed.select("conv_id", passage_key("own").alias("key"), "message_id").where("key is not null")
     originals = originals.groupBy(F.col("conv_id").alias("of_conv"), F.col("key").alias("of_key")).agg(F.min("message_id").alias("original"))
     quotes = parsed.select("conv_id", "message_id", F.inline("passages")).select("conv_id", "message_id", "level", passage_key("text").alias("key"))
     found = quotes.join(originals, F.col("conv_id").eqNullSafe(F.col("of_conv")) & (F.col("key") == F.col("of_key"))).where("original < message_id")
-    parents = found.groupBy("message_id").agg(F.min(F.struct("level", -F.col("original"))).alias("best"))
-    parents = parents.select("message_id", (-F.col("best.col2")).alias("parent_id"))
+    parents = found.groupBy("conv_id", "message_id").agg(F.min(F.struct("level", -F.col("original"))).alias("best"))
+    parents = parents.select("conv_id", "message_id", (-F.col("best.col2")).alias("parent_id"))
 
     # Each pass doubles how far up a message sees. Those that see the head of their
     # thread are done: later passes look them up but do not move them again.
-    done, going = [], stored(parents.select("message_id", "parent_id", F.col("parent_id").alias("above"), F.lit(1).alias("steps")), "chains")
+    done, going = [], stored(parents.select("conv_id", "message_id", "parent_id", F.col("parent_id").alias("above"), F.lit(1).alias("steps")), "chains")
     while True:
         seen = reduce(DataFrame.union, done, going)
-        up = seen.select(F.col("message_id").alias("above"), F.col("above").alias("further"), F.col("steps").alias("more"))
-        moved = going.join(up, "above", "left").select(
-            "message_id", "parent_id", F.coalesce("further", "above").alias("above"), (F.col("steps") + F.coalesce("more", F.lit(0))).alias("steps"), F.col("further").isNotNull().alias("moved")
+        up = seen.select(F.col("conv_id").alias("of_conv"), F.col("message_id").alias("of_message"), F.col("above").alias("further"), F.col("steps").alias("more"))
+        moved = going.join(up, same_message("above", "of_conv", "of_message"), "left").select(
+            "conv_id",
+            "message_id",
+            "parent_id",
+            F.coalesce("further", "above").alias("above"),
+            (F.col("steps") + F.coalesce("more", F.lit(0))).alias("steps"),
+            F.col("further").isNotNull().alias("moved"),
         )
         moved = stored(moved, "chains")
         done.append(moved.where("not moved").drop("moved"))
         going = moved.where("moved").drop("moved")
         if not going.limit(1).count():
             break
-    chains = reduce(DataFrame.union, done)
-    return parsed.join(chains, "message_id", "left").select(
+    chains = reduce(DataFrame.union, done).withColumnsRenamed({"conv_id": "of_conv", "message_id": "of_message"})
+    return parsed.join(chains, same_message("message_id", "of_conv", "of_message"), "left").select(
         "conv_id",
         "message_id",
         "parent_id",

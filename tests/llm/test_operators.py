@@ -209,3 +209,11 @@ def test_quotes_link_messages(spark):
     got = {r.message_id: r for r in threads.link_quotes(spark.createDataFrame(rows, "conv_id long, message_id long, role string, text string")).collect()}
     assert {i: (r.parent_id, r.thread_id, r.position) for i, r in got.items()} == {1: (None, 1, 0), 2: (1, 1, 1), 3: (2, 1, 2), 4: (2, 1, 2), 5: (None, 5, 0), 6: (None, 6, 0)}
     assert got[3].text == "Bye"
+
+
+def test_message_numbers_repeat_in_other_conversations(spark):
+    # Messages made up for the test.
+    rows = [(c, i, "user", t) for c in (1, 2, None) for i, t in ((1, f"Start {c}"), (2, f"> Start {c}\nNext"), (3, "> Next\nLast"))]
+    got = threads.link_quotes(spark.createDataFrame(rows, "conv_id long, message_id long, role string, text string")).collect()
+    assert len(got) == 9
+    assert {(r.conv_id, r.message_id, r.parent_id, r.thread_id, r.position) for r in got} == {(c, i, i - 1 or None, 1, i - 1) for c in (1, 2, None) for i in (1, 2, 3)}
