@@ -10,11 +10,14 @@ import re
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakesmith.llm.shared import stored
 
+#: Messages of a conversation from which on the uses of one passage are ordered in parts.
+LONG_CONVERSATION = 50_000
+
 QUOTED = re.compile(r"(?:[ \t]*>)+ ?")
 
 
@@ -46,6 +49,39 @@ def same_message(message_id: str, of_conv: str, of_message: str) -> Column:
     return F.col("conv_id").eqNullSafe(F.col(of_conv)) & (F.col(message_id) == F.col(of_message))
 
 
+def latest_earlier(originals: DataFrame, quotes: DataFrame, width: int | None = None) -> DataFrame:
+    """``quotes`` (conv_id, message_id, key and ``quote``) with ``original``: the latest message
+    before each that has the key in ``originals`` (conv_id, message_id, key). Quotes without one are left out.
+
+    With ``width``, ids are cut into ranges so wide, so that no task orders all uses of a frequent key.
+    """
+    kind = quotes.schema["quote"].dataType
+    own = originals.select("conv_id", "key", "message_id", F.lit(None).cast(kind).alias("quote"), F.col("message_id").alias("own"))
+    both = own.union(quotes.select("conv_id", "key", "message_id", "quote", F.lit(None).cast("long"))).where("key is not null")
+    if not width:
+        # A message's quotes come before its own text, which they cannot repeat.
+        order = Window.partitionBy("conv_id", "key").orderBy("message_id", F.col("own").asc_nulls_first())
+        found = both.withColumn("original", F.last("own", ignorenulls=True).over(order))
+    else:
+        ranged = both.withColumn("part", F.floor(F.col("message_id") / width))
+        order = Window.partitionBy("conv_id", "key", "part").orderBy("message_id", F.col("own").asc_nulls_first())
+        parts = Window.partitionBy("conv_id", "key").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+        ends = ranged.groupBy("conv_id", "key", "part").agg(F.max("own").alias("end"))
+        ends = ends.select(F.col("conv_id").alias("of_conv"), F.col("key").alias("of_key"), F.col("part").alias("of_part"), F.max("end").over(parts).alias("earlier"))
+        same = F.col("conv_id").eqNullSafe(F.col("of_conv")) & (F.col("key") == F.col("of_key")) & (F.col("part") == F.col("of_part"))
+        within = ranged.withColumn("original", F.last("own", ignorenulls=True).over(order))
+        found = within.join(ends.where("earlier is not null"), same, "left").withColumn("original", F.coalesce("original", "earlier"))
+    return found.where("own is null and original is not null").select("conv_id", "message_id", "key", "quote", "original")
+
+
+def range_width(messages: DataFrame) -> int | None:
+    """Width of id ranges that cut the longest conversation into parts of about
+    ``LONG_CONVERSATION`` messages; None if it is no longer than that."""
+    sizes = messages.groupBy("conv_id").agg(F.count("*").alias("n"), (F.max("message_id") - F.min("message_id")).alias("span"))
+    longest = sizes.orderBy(F.desc("n")).first()
+    return longest["span"] * LONG_CONVERSATION // longest["n"] + 1 if longest and longest["n"] > LONG_CONVERSATION else None
+
+
 def link_quotes(messages: DataFrame) -> DataFrame:
     """Order messages by who replies to whom and take the quotes out of their texts.
 
@@ -53,8 +89,7 @@ def link_quotes(messages: DataFrame) -> DataFrame:
     have greater ones), role and text. Returns conv_id, message_id, ``parent_id`` (the message it answers), ``thread_id``
     (the first message of its chain of replies), ``position`` in that chain from 0, role
     and the text without quotes. A message answers the one that it quotes at the lowest
-    level found among earlier messages of its conversation (of equals the latest; of
-    repeated texts the first). Messages that quote nothing known begin threads. Rows
+    level found among earlier messages of its conversation (of equals the latest). Messages that quote nothing known begin threads. Rows
     without message_id are left out; ids repeated in a conversation count once.
     """
 
@@ -66,10 +101,9 @@ def link_quotes(messages: DataFrame) -> DataFrame:
 
     rows = messages.where("message_id is not null").groupBy("conv_id", "message_id").agg(F.min(F.struct("role", "text")).alias("m"))
     parsed = stored(rows.select("conv_id", "message_id", "m.role", parse("m.text").alias("p")).select("conv_id", "message_id", "role", "p.*"), "messages")
-    originals = parsed.select("conv_id", passage_key("own").alias("key"), "message_id").where("key is not null")
-    originals = originals.groupBy(F.col("conv_id").alias("of_conv"), F.col("key").alias("of_key")).agg(F.min("message_id").alias("original"))
-    quotes = parsed.select("conv_id", "message_id", F.inline("passages")).select("conv_id", "message_id", "level", passage_key("text").alias("key"))
-    found = quotes.join(originals, F.col("conv_id").eqNullSafe(F.col("of_conv")) & (F.col("key") == F.col("of_key"))).where("original < message_id")
+    originals = parsed.select("conv_id", "message_id", passage_key("own").alias("key"))
+    quotes = parsed.select("conv_id", "message_id", F.inline("passages")).select("conv_id", "message_id", passage_key("text").alias("key"), F.col("level").alias("quote"))
+    found = latest_earlier(originals, quotes, range_width(parsed)).withColumnRenamed("quote", "level")
     parents = found.groupBy("conv_id", "message_id").agg(F.min(F.struct("level", -F.col("original"))).alias("best"))
     parents = parents.select("conv_id", "message_id", (-F.col("best.col2")).alias("parent_id"))
 

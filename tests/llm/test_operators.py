@@ -217,3 +217,13 @@ def test_message_numbers_repeat_in_other_conversations(spark):
     got = threads.link_quotes(spark.createDataFrame(rows, "conv_id long, message_id long, role string, text string")).collect()
     assert len(got) == 9
     assert {(r.conv_id, r.message_id, r.parent_id, r.thread_id, r.position) for r in got} == {(c, i, i - 1 or None, 1, i - 1) for c in (1, 2, None) for i in (1, 2, 3)}
+
+
+@pytest.mark.parametrize("long_conversation", [2, 50_000])
+def test_a_repeated_text_is_answered_where_it_stood_last(spark, monkeypatch, long_conversation):
+    monkeypatch.setattr(threads, "LONG_CONVERSATION", long_conversation)
+    # Messages made up for the test.
+    texts = ["ok", "ok", "> ok\nFine", "Else", "ok", "More", "And more", "> ok\nok", "> ok\nLast"]
+    rows = [(1, i, "user", t) for i, t in enumerate(texts, 1)]
+    got = threads.link_quotes(spark.createDataFrame(rows, "conv_id long, message_id long, role string, text string")).collect()
+    assert {r.message_id: r.parent_id for r in got if r.parent_id} == {3: 2, 8: 5, 9: 8}
