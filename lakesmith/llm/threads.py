@@ -1,13 +1,15 @@
 """Rebuild conversations from messages that quote each other.
 
 A message's quoted passages are told apart by their level of nesting, put into a
-normal form and hashed, and joined to the messages whose own text they repeat.
+normal form and hashed, and joined to the messages whose own text they repeat. Where no
+message was quoted as a whole, lines, sentences and runs of sentences are joined.
 """
 
 from __future__ import annotations
 
 import re
 from functools import reduce
+from hashlib import blake2b
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -19,23 +21,54 @@ from lakesmith.llm.shared import stored
 LONG_CONVERSATION = 50_000
 
 QUOTED = re.compile(r"(?:[ \t]*>)+ ?")
+SENTENCE_END = re.compile(r"(?<=[.!?…])\s+|(?<=[。！？])|\n\s*\n")
 
 
 def split_quotes(text: str) -> tuple[str, list[tuple[int, str]]]:
-    """A message's own text and its quoted passages, each with its level (1: quoted directly)."""
-    own, passages = [], []
-    last = 0
+    """A message's own text, and for each level of quoting (1: quoted directly) all that is quoted there."""
+    levels: dict[int, list[str]] = {0: []}
     for line in text.split("\n"):
         marks = QUOTED.match(line)
-        level = marks[0].count(">") if marks else 0
-        if not level:
-            own.append(line)
-        elif level == last:
-            passages[-1][1].append(line[marks.end() :])
-        else:
-            passages.append((level, [line[marks.end() :]]))
-        last = level
-    return "\n".join(own).strip(), [(level, "\n".join(lines)) for level, lines in passages]
+        levels.setdefault(marks[0].count(">") if marks else 0, []).append(line[marks.end() :] if marks else line)
+    texts = {level: "\n".join(lines).strip() for level, lines in sorted(levels.items())}
+    return texts.pop(0), [(level, quoted) for level, quoted in texts.items() if quoted]
+
+
+def text_parts(text: str) -> dict[int, int]:
+    """Hashes of a text's lines, sentences and runs of 2, 4, 8, ... sentences, each with
+    its length, without regard to case and white space."""
+
+    def hashed(part: str) -> tuple[int, int]:
+        return int.from_bytes(blake2b(part.encode(), digest_size=8).digest(), "little", signed=True), len(part)
+
+    def plain(parts: list[str]) -> list[str]:
+        return [p for p in (" ".join(part.split()) for part in parts) if p]
+
+    text = text.lower()
+    found = dict(map(hashed, plain(text.split("\n"))))
+    runs, step = list(map(hashed, plain(SENTENCE_END.split(text)))), 1
+    while runs:
+        found.update(runs)
+        runs = [((a * 0x9E3779B97F4A7C15 + b + (1 << 63)) % (1 << 64) - (1 << 63), m + n) for (a, m), (b, n) in zip(runs, runs[step:])]
+        step *= 2
+    return found
+
+
+def parts_of(text: str) -> Column:
+    """The parts of each text and their lengths."""
+
+    @F.arrow_udf("array<struct<key:bigint,size:bigint>>")
+    def parts(texts: pa.Array) -> pa.Array:
+        keys, sizes, ends = [], [], [0]
+        for one in texts:
+            found = text_parts(one.as_py() or "")
+            keys += found.keys()
+            sizes += found.values()
+            ends.append(len(keys))
+        columns = pa.StructArray.from_arrays([pa.array(keys, pa.int64()), pa.array(sizes, pa.int64())], ["key", "size"])
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), columns)
+
+    return parts(text)
 
 
 def passage_key(text: str | Column) -> Column:
@@ -89,7 +122,9 @@ def link_quotes(messages: DataFrame) -> DataFrame:
     have greater ones), role and text. Returns conv_id, message_id, ``parent_id`` (the message it answers), ``thread_id``
     (the first message of its chain of replies), ``position`` in that chain from 0, role
     and the text without quotes. A message answers the one that it quotes at the lowest
-    level found among earlier messages of its conversation (of equals the latest). Messages that quote nothing known begin threads. Rows
+    level found among earlier messages of its conversation: the one that holds most of what
+    is quoted there, and of equals the latest. Each part of a quote counts for the last
+    message before it that has that part. Messages that quote nothing known begin threads. Rows
     without message_id are left out; ids repeated in a conversation count once.
     """
 
@@ -101,11 +136,19 @@ def link_quotes(messages: DataFrame) -> DataFrame:
 
     rows = messages.where("message_id is not null").groupBy("conv_id", "message_id").agg(F.min(F.struct("role", "text")).alias("m"))
     parsed = stored(rows.select("conv_id", "message_id", "m.role", parse("m.text").alias("p")).select("conv_id", "message_id", "role", "p.*"), "messages")
+    width = range_width(parsed)
     originals = parsed.select("conv_id", "message_id", passage_key("own").alias("key"))
-    quotes = parsed.select("conv_id", "message_id", F.inline("passages")).select("conv_id", "message_id", passage_key("text").alias("key"), F.col("level").alias("quote"))
-    found = latest_earlier(originals, quotes, range_width(parsed)).withColumnRenamed("quote", "level")
-    parents = found.groupBy("conv_id", "message_id").agg(F.min(F.struct("level", -F.col("original"))).alias("best"))
-    parents = parents.select("conv_id", "message_id", (-F.col("best.col2")).alias("parent_id"))
+    nearest = parsed.where("size(passages) > 0").select("conv_id", "message_id", passage_key(F.col("passages")[0]["text"]).alias("key"), F.lit(1).alias("quote"))
+    whole = stored(latest_earlier(originals, nearest, width).select("conv_id", "message_id", F.col("original").alias("parent_id")), "whole-quotes")
+
+    settled = whole.select(F.col("conv_id").alias("of_conv"), F.col("message_id").alias("of_message"))
+    others = parsed.where("size(passages) > 0").join(settled, same_message("message_id", "of_conv", "of_message"), "left_anti")
+    quoted = others.select("conv_id", "message_id", F.inline("passages")).select("conv_id", "message_id", "level", F.explode(parts_of("text")).alias("part"))
+    quoted = quoted.select("conv_id", "message_id", "part.key", F.struct("level", "part.size").alias("quote"))
+    parts = parsed.select("conv_id", "message_id", F.explode(parts_of("own")).alias("part")).select("conv_id", "message_id", "part.key")
+    shared = latest_earlier(parts, quoted, width).groupBy("conv_id", "message_id", "quote.level", "original").agg(F.sum("quote.size").alias("size"))
+    best = shared.groupBy("conv_id", "message_id").agg(F.max(F.struct(-F.col("level"), "size", "original")).alias("best"))
+    parents = whole.union(best.select("conv_id", "message_id", "best.original"))
 
     # Each pass doubles how far up a message sees. Those that see the head of their
     # thread are done: later passes look them up but do not move them again.

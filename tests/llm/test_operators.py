@@ -227,3 +227,20 @@ def test_a_repeated_text_is_answered_where_it_stood_last(spark, monkeypatch, lon
     rows = [(1, i, "user", t) for i, t in enumerate(texts, 1)]
     got = threads.link_quotes(spark.createDataFrame(rows, "conv_id long, message_id long, role string, text string")).collect()
     assert {r.message_id: r.parent_id for r in got if r.parent_id} == {3: 2, 8: 5, 9: 8}
+
+
+def test_parts_of_messages_are_found(spark):
+    # Messages made up for the test.
+    texts = [
+        "The build fails. It began on Monday. Who can look?\n\nLogs are attached.",
+        "It began on Monday.",
+        "> The build fails. It\n> began on Monday.\nSince when?",
+        "> Who can look?\nI can.\n> Logs are attached.\nThanks.",
+        "First\n> as the manual says\nlast",
+        "> First\n>> as the manual says\n> last\nRight.",
+        "> logs are  attached.\nWhere?",
+        "> never said\nNew.",
+    ]
+    rows = [(1, i, "user", t) for i, t in enumerate(texts, 1)]
+    got = threads.link_quotes(spark.createDataFrame(rows, "conv_id long, message_id long, role string, text string")).collect()
+    assert {r.message_id: r.parent_id for r in got if r.parent_id} == {3: 1, 4: 1, 6: 5, 7: 1}
