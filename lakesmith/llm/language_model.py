@@ -1,6 +1,7 @@
 """Score texts with a small language model and, for comparison, by word frequency.
 
-The model is one layer of causal self-attention over subword ids, trained in numpy.
+The model is one layer of causal self-attention over subword ids, trained in numpy
+on all texts to learn from.
 Texts are scored in windows that overlap: each token is scored once, with at least
 ``CONTEXT`` tokens before it in view. A token's probability is that of its class
 (frequent tokens are classes of their own) times its share in the class.
@@ -9,9 +10,9 @@ Texts are scored in windows that overlap: each token is scored once, with at lea
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 from itertools import chain, repeat
 
 import numpy as np
@@ -31,8 +32,8 @@ WIDTH = 16
 SCORED_WINDOWS = 64
 #: Tokens that are classes of their own, and classes that the others share.
 OWN_CLASSES, SHARED_CLASSES = 224, 32
-#: Most documents that the attention layer is trained on; word counts cover all documents.
-TRAINING_DOCUMENTS = 2_000
+#: Documents that give the attention layer its first weights; all documents then train it on.
+FIRST_DOCUMENTS = 2_000
 #: Most frequent words, whose counts every task holds.
 HEAD_WORDS = 50_000
 REMEMBERED_WORDS = 300_000
@@ -204,17 +205,29 @@ class AttentionModel:
         }
 
 
-def token_classes(ids: np.ndarray, size: int) -> np.ndarray:
+#: (class of the token before, token, how often), each pair once, for given classes; tokens of class -1 are left out.
+Pairs = tuple[np.ndarray, np.ndarray, np.ndarray]
+
+
+def pair_codes(ids: np.ndarray, offsets: np.ndarray, classes: np.ndarray) -> np.ndarray:
+    """Class of the token before times the number of tokens, plus the token. The end token stands before each text."""
+    before = np.concatenate([ids[:0], [len(classes) - 1], ids[:-1]])[: len(ids)]
+    before[offsets[:-1][np.diff(offsets) > 0]] = len(classes) - 1
+    own = classes[before]
+    return (own * len(classes) + ids)[own >= 0]
+
+
+def token_classes(counts: np.ndarray, pairs: Callable[[np.ndarray], Pairs]) -> np.ndarray:
     """Put tokens into classes: the most frequent alone, the others with tokens that
     follow similar frequent ones."""
-    counts = np.bincount(ids, minlength=size)
+    size = len(counts)
     order = np.argsort(-counts, kind="stable")
     classes = np.full(size, -1)
     classes[order[:OWN_CLASSES]] = np.arange(OWN_CLASSES)
     rest = order[OWN_CLASSES:]
     follows = np.zeros((size, OWN_CLASSES))
-    frequent = classes[ids[:-1]] >= 0
-    np.add.at(follows, (ids[1:][frequent], classes[ids[:-1][frequent]]), 1)
+    before, token, n = pairs(classes)
+    follows[token, before] = n
     profile = np.sqrt(follows[rest] / np.maximum(follows[rest].sum(axis=1, keepdims=True), 1))
     profile -= np.average(profile, axis=0, weights=counts[rest] + 1e-9)
     _, directions = np.linalg.eigh((profile * counts[rest][:, None]).T @ profile)
@@ -236,11 +249,10 @@ def token_classes(ids: np.ndarray, size: int) -> np.ndarray:
     return classes
 
 
-def class_shares(ids: np.ndarray, previous: np.ndarray, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def class_shares(counts: np.ndarray, classes: np.ndarray, pairs: Pairs) -> tuple[np.ndarray, np.ndarray]:
     """Log share of each token in its class, by the class of the token before, and
-    each token's column. Tokens not met in training share one column per class."""
+    each token's column. Tokens not met in learning share one column per class."""
     n = OWN_CLASSES + SHARED_CLASSES
-    counts = np.bincount(ids, minlength=len(classes))
     met = np.flatnonzero(counts)
     column = n + np.searchsorted(met, np.arange(len(classes)))
     column[counts == 0] = classes[counts == 0]
@@ -249,39 +261,119 @@ def class_shares(ids: np.ndarray, previous: np.ndarray, classes: np.ndarray) ->
     columns, own_class = np.zeros(n + len(met)), np.concatenate([np.arange(n), classes[met]])
     columns[column] = plain
     share = np.tile((5 * columns + 1e-30).astype(np.float32), (n, 1))
-    np.add.at(share, (classes[previous], column[ids]), np.float32(1))
-    after = np.bincount(classes[previous] * n + classes[ids], minlength=n * n).reshape(n, n)
+    before, token, times = pairs
+    share[before, column[token]] += times.astype(np.float32)
+    after = np.bincount(before * n + classes[token], times, n * n).reshape(n, n)
     np.log(share, out=share)
     share -= np.log(after + 5).astype(np.float32)[:, own_class]
     return share, column
 
 
-def train_attention(ids: np.ndarray, offsets: np.ndarray, size: int, steps: int = 500, batch: int = 256, rate: float = 0.01) -> AttentionModel:
-    """Train on tokenised texts with Adam; the same texts give the same model."""
+class Descent:
+    """Adam: changes a model's weights by gradients."""
+
+    def __init__(self, model: AttentionModel):
+        self.model, self.step = model, 0
+        self.mean, self.spread = ({k: np.zeros_like(v) for k, v in model.weights.items()} for _ in range(2))
+
+    def learn(self, inputs: np.ndarray, texts: np.ndarray, targets: np.ndarray, rate: float) -> None:
+        self.step += 1
+        pace = rate * np.sqrt(1 - 0.99**self.step) / (1 - 0.9**self.step)
+        for k, g in self.model.gradients(inputs, texts, targets).items():
+            self.mean[k] += 0.1 * (g - self.mean[k])
+            self.spread[k] += 0.01 * (g * g - self.spread[k])
+            self.model.weights[k] -= pace * self.mean[k] / (np.sqrt(self.spread[k]) + 1e-8)
+
+
+def train_attention(
+    ids: np.ndarray, offsets: np.ndarray, size: int, steps: int = 500, batch: int = 256, rate: float = 0.01, pairs: Callable[[np.ndarray], Pairs] | None = None
+) -> AttentionModel:
+    """Train on tokenised texts; the same texts give the same model. ``pairs`` counts the
+    tokens that classes and shares are learned from, if those are not the same texts."""
+
+    def own_pairs(classes: np.ndarray) -> Pairs:
+        codes, n = np.unique(pair_codes(ids, offsets, classes), return_counts=True)
+        return codes // size, codes % size, n
+
+    pairs = pairs or own_pairs
     rng = np.random.default_rng(0)
     n = OWN_CLASSES + SHARED_CLASSES
     shapes = {"embed": (size, WIDTH), "query": (WIDTH, WIDTH), "key": (WIDTH, WIDTH), "value": (WIDTH, WIDTH), "classes": (WIDTH, n)}
     weights = {k: (rng.standard_normal(v) * 0.1).astype(np.float32) for k, v in shapes.items()}
     weights |= {"distance": np.zeros((STRIDE, CONTEXT + STRIDE), np.float32), "bias": np.zeros(n, np.float32)}
-    inputs, texts, targets = windows(ids, offsets, size - 1)
-    classes = token_classes(ids, size)
-    model = AttentionModel(weights, classes, *class_shares(ids, inputs[:, CONTEXT:].ravel()[: len(ids)], classes))
+    _, token, times = pairs(np.zeros(size, np.int64))
+    counts = np.bincount(token, times, size)
+    classes = token_classes(counts, pairs)
+    model = AttentionModel(weights, classes, *class_shares(counts, classes, pairs(classes)))
     if not len(ids):
         return model
-    seen = np.bincount(classes[ids], minlength=n) + 1
-    model.weights["bias"] += np.log(seen / seen.sum()).astype(np.float32)
-    mean = {k: np.zeros_like(v) for k, v in weights.items()}
-    spread = {k: np.zeros_like(v) for k, v in weights.items()}
+    seen = np.bincount(classes, counts, n) + 1
+    weights["bias"] += np.log(seen / seen.sum()).astype(np.float32)
+    inputs, texts, targets = windows(ids, offsets, size - 1)
+    descent = Descent(model)
     for step in range(1, steps + 1):
         some = rng.integers(0, len(inputs), batch)
-        pace = rate * (1 - step / (steps + 1)) * np.sqrt(1 - 0.99**step) / (1 - 0.9**step)
-        for k, g in model.gradients(inputs[some], texts[some], targets[some]).items():
-            mean[k] += 0.1 * (g - mean[k])
-            spread[k] += 0.01 * (g * g - spread[k])
-            weights[k] -= pace * mean[k] / (np.sqrt(spread[k]) + 1e-8)
+        descent.learn(inputs[some], texts[some], targets[some], rate * (1 - step / (steps + 1)))
     return model
 
 
+def token_runs(batches: Iterator[pa.RecordBatch], most: int = 1 << 21) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Token ids of many texts, one after the other, and the texts' offsets into them."""
+    ids, lengths, size = [], [], 0
+    for batch in batches:
+        column = batch.column(0)
+        ids.append(column.flatten().to_numpy().astype(np.int64))
+        lengths.append(column.value_lengths().to_numpy())
+        size += len(ids[-1])
+        if size >= most:
+            yield np.concatenate(ids), np.concatenate([[0], *lengths]).cumsum()
+            ids, lengths, size = [], [], 0
+    if size:
+        yield np.concatenate(ids), np.concatenate([[0], *lengths]).cumsum()
+
+
+def count_pairs(tokens: DataFrame, classes: np.ndarray) -> Pairs:
+    """Count the tokens of all texts by the class of the token before them."""
+    shared = tokens.sparkSession.sparkContext.broadcast(classes)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for ids, offsets in token_runs(batches):
+            codes, n = np.unique(pair_codes(ids, offsets, shared.value), return_counts=True)
+            yield pa.record_batch([pa.array(codes), pa.array(n)], ["pair", "n"])
+
+    counted = tokens.mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
+    codes, n = (counted.column(k).to_numpy().astype(np.int64) for k in ("pair", "n"))
+    return codes // len(classes), codes % len(classes), n
+
+
+def train_on(model: AttentionModel, tokens: DataFrame, batch: int = 256, rate: float = 0.001) -> AttentionModel:
+    """Train the attention layer on with all texts, each seen once: every task starts from
+    ``model``, and the weights they end with are averaged by the windows seen."""
+    names, size = list(model.weights), len(model.token_class)
+    shared = tokens.sparkSession.sparkContext.broadcast((model.weights, model.token_class))
+
+    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        weights, classes = shared.value
+        own = AttentionModel({k: v.copy() for k, v in weights.items()}, classes, np.zeros((0, 0)), np.zeros(0))
+        descent, rng, seen = Descent(own), np.random.default_rng(0), 0
+        for ids, offsets in token_runs(batches):
+            inputs, texts, targets = windows(ids, offsets, size - 1)
+            order = rng.permutation(len(inputs))
+            for some in (order[i : i + batch] for i in range(0, len(order), batch)):
+                descent.learn(inputs[some], texts[some], targets[some], rate * len(some) / batch)
+            seen += len(inputs)
+        if seen:
+            yield pa.record_batch([pa.array([seen]), pa.array([b"".join(own.weights[k].tobytes() for k in names)])], ["seen", "weights"])
+
+    total, mean = 0, np.concatenate([model.weights[k].ravel() for k in names])
+    for row in stored(tokens.mapInArrow(train, "seen long, weights binary"), "weights").toLocalIterator():
+        total += row["seen"]
+        mean += (np.frombuffer(row["weights"], np.float32) - mean) * np.float32(row["seen"] / total)
+    parts = np.split(mean, np.cumsum([model.weights[k].size for k in names])[:-1])
+    weights = {k: part.reshape(model.weights[k].shape) for k, part in zip(names, parts)}
+    return AttentionModel(weights, model.token_class, model.share, model.share_column)
+
+
 def count_words(texts: DataFrame) -> DataFrame:
     """(word, n): how often each word, as a 64-bit hash, occurs in column ``text``."""
 
@@ -323,16 +415,27 @@ def score_texts(docs: DataFrame, learn: Column, vocabulary_path: str) -> DataFra
     head_word, head_score = head["word"].to_numpy(np.int64), np.log10(head["n"].to_numpy(float) + 1) - floor
 
     tokens = WordTokens(BytePairCodec(description.value))
-    chosen = lessons.orderBy(F.xxhash64("doc_id"), "doc_id", F.xxhash64("text")).select("text").limit(TRAINING_DOCUMENTS)
+    chosen = lessons.orderBy(F.xxhash64("doc_id"), "doc_id", F.xxhash64("text")).select("text").limit(FIRST_DOCUMENTS)
     ids, edges = [np.zeros(0, np.int64)], [np.zeros(1, np.int64)]
     for row in chosen.toLocalIterator():
         data = np.frombuffer((row["text"] or "").encode(), np.uint8)
         ids.append(tokens.read(data, np.array([0, len(data)]))[2])
         edges.append(edges[-1] + len(ids[-1]))
-    model = train_attention(np.concatenate(ids), np.concatenate(edges), tokens.pieces.size)
-    shared = spark.sparkContext.broadcast((model, head_word, head_score))
     readers: dict[int, WordTokens] = {}
 
+    @F.arrow_udf("array<int>")
+    def tokenise(texts: pa.Array) -> pa.Array:
+        reader = readers.setdefault(0, None) or readers.__setitem__(0, WordTokens(codec(description.value))) or readers[0]
+        out = [pa.array([], pa.list_(pa.int32()))]
+        for _, _, data, offsets in text_slices(texts, 1 << 19):
+            _, _, ids, edges = reader.read(data, offsets)
+            out.append(pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(ids, pa.int32())))
+        return pa.concat_arrays(out)
+
+    learned = stored(lessons.select(tokenise("text").alias("ids")), "tokens")
+    first = train_attention(np.concatenate(ids), np.concatenate(edges), tokens.pieces.size, pairs=partial(count_pairs, learned))
+    shared = spark.sparkContext.broadcast((train_on(first, learned), head_word, head_score))
+
     @F.arrow_udf("struct<words:bigint,head_known:bigint,head_score:double,rare:array<bigint>,score:double>")
     def read(texts: pa.Array) -> pa.Array:
         model, head_word, head_score = shared.value

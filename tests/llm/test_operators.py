@@ -194,6 +194,16 @@ def test_chances_of_all_tokens_sum_to_one():
     assert abs(total - 1) < 1e-3
 
 
+def test_all_texts_teach_the_language_model(spark):
+    ids, edges, later = np.random.default_rng(0).integers(0, 300, 900), np.array([0, 400, 900]), [310, 311, 312] * 20
+    texts = spark.createDataFrame([(ids[:400].tolist(),), (ids[400:].tolist(),)] + [(later,)] * 300, "ids array<int>")
+    alone = language_model.train_attention(ids, edges, 400, steps=5)
+    counted = language_model.train_attention(ids, edges, 400, steps=5, pairs=lambda classes: language_model.count_pairs(texts, classes))
+    trained = language_model.train_on(counted, texts)
+    chances = [m.log_chances(np.array(later), np.array([0, 60])).sum() for m in (alone, counted, trained)]
+    assert chances == sorted(set(chances))
+
+
 def test_shards_are_even_and_numbered(documents, no_documents):
     rows = sharding.shard_documents(documents.where("length(text) < 5000 or text is null"), 4).collect()
     for shard in range(4):
