@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 import os
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -202,7 +203,7 @@ def codec(description: str) -> BytePairCodec:
     return _codecs[key]
 
 
-def text_runs(texts: pa.Array, most_chars: int = 1 << 20):
+def text_runs(texts: pa.Array, most_chars: int = 1 << 19):
     """Lists of texts of about ``most_chars`` characters together; nulls are empty."""
     run, size = [], 0
     for text in texts:
@@ -228,12 +229,11 @@ def byte_pair_ids(text: str | Column, description) -> Column:
     vocabulary file's text. Null and empty texts have no ids."""
 
     @F.arrow_udf("array<int>")
-    def encode(texts: pa.Array) -> pa.Array:
-        parts = [pa.array([], pa.list_(pa.int32()))]
-        for run in text_runs(texts):
-            ids, offsets = codec(description.value).encode(run)
-            parts.append(pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids, pa.int32())))
-        return pa.concat_arrays(parts)
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            for run in text_runs(texts):
+                ids, offsets = codec(description.value).encode(run)
+                yield pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids, pa.int32()))
 
     return encode(text)
 

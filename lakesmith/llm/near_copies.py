@@ -19,8 +19,9 @@ from lakesmith.llm.shared import stored
 from lakesmith.llm.text import ngram_hashes, span_hashes, text_slices, word_hashes
 from lakesmith.tables import load
 
-#: Texts of a block; blocks of a large group are compared pair by pair.
+#: Texts and bytes of a block, about; blocks of a large group are compared pair by pair.
 BLOCK_TEXTS = 256
+BLOCK_BYTES = 1 << 22
 
 
 def choose_bands(similarity: float, recall: float, most_hashes: int = 192) -> tuple[int, int]:
@@ -48,7 +49,7 @@ def signatures(words: np.ndarray, first: np.ndarray, n: int, bands: int, rows: i
 
 
 def text_keys(docs: DataFrame, n: int, bands: int, rows: int) -> DataFrame:
-    """(doc_id, text_key, bands): equal word sequences have equal keys; texts without words have neither."""
+    """(doc_id, bytes, text_key, bands): equal word sequences have equal keys; texts without words have neither."""
 
     @F.arrow_udf("struct<text_key:bigint,bands:array<bigint>>")
     def sign(texts: pa.Array) -> pa.Array:
@@ -65,7 +66,7 @@ def text_keys(docs: DataFrame, n: int, bands: int, rows: int) -> DataFrame:
         lists = pa.ListArray.from_arrays(pa.array(np.arange(len(texts) + 1, dtype=np.int32) * bands), pa.array(np.concatenate(signs).ravel()))
         return pa.StructArray.from_arrays([pa.array(np.concatenate(keys)), lists], ["text_key", "bands"], mask=absent)
 
-    return docs.select("doc_id", sign("text").alias("s")).select("doc_id", "s.*")
+    return docs.select("doc_id", F.octet_length("text").cast("long").alias("bytes"), sign("text").alias("s")).select("doc_id", "bytes", "s.*")
 
 
 def groups_of(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.RecordBatch]:
@@ -141,7 +142,7 @@ def link_near_copies(docs: DataFrame, similarity: float = 0.8, n: int = 5, recal
     texts = stored(
         keyed.where("text_key is not null")
         .groupBy("text_key")
-        .agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"), F.min("bands").alias("bands")),
+        .agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"), F.min("bands").alias("bands"), F.max("bytes").alias("bytes")),
         "texts",
     )
     banded = texts.select("text_key", F.posexplode("bands").alias("band", "value"))
@@ -149,10 +150,10 @@ def link_near_copies(docs: DataFrame, similarity: float = 0.8, n: int = 5, recal
     together = connected_components(banded.join(buckets, ["band", "value"]).select(F.col("text_key").alias("node"), "root"))
 
     members = together.select(F.col("node").alias("text_key"), "root").union(together.select("root", "root").distinct())
-    sizes = members.groupBy("root").agg(F.ceil(F.count("*") / BLOCK_TEXTS).alias("blocks"))
+    members = members.join(texts.select("text_key", "first_id", "copies", "bytes"), "text_key")
+    blocks = F.ceil(F.greatest(F.count("*") / BLOCK_TEXTS, F.sum("bytes") / BLOCK_BYTES)).alias("blocks")
     members = stored(
-        members.join(sizes, "root")
-        .join(texts.select("text_key", "first_id", "copies"), "text_key")
+        members.join(members.groupBy("root").agg(blocks), "root")
         .withColumn("block", F.pmod(F.xxhash64("text_key"), "blocks").cast("int")),
         "members",
     )

@@ -211,7 +211,7 @@ def rank_documents(docs: DataFrame, queries: DataFrame, k: int = 50) -> DataFram
             df[term] = count
         weights = np.array([math.floor(1000 * math.log((2 * n_docs + 2) / (2 * int(x) + 1))) for x in df], np.int64)
         ordered = vector_lengths(vectors.where("size(terms) > 0"), weights, n_docs, n_terms)
-        ordered = stored(ordered.repartitionByRange(F.desc("length")).sortWithinPartitions(F.desc("length")), "term-vectors")
+        ordered = stored(ordered.repartitionByRange(F.desc("length"), F.xxhash64("doc_id")).sortWithinPartitions(F.desc("length")), "term-vectors")
         cut = ordered.agg(F.percentile_approx("length", 1 - LONGEST, 1000)).first()[0] or 0.0
         nothing = np.zeros(len(part.ids))
         longest = search_buckets(ordered.where(F.col("length") >= cut), part, weights, n_docs, n_terms, nothing, k)
