@@ -317,19 +317,16 @@ def train_attention(
     return model
 
 
-def token_runs(batches: Iterator[pa.RecordBatch], most: int = 1 << 21) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Token ids of many texts, one after the other, and the texts' offsets into them."""
-    ids, lengths, size = [], [], 0
+def token_runs(batches: Iterator[pa.RecordBatch], most: int = 1 << 18) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Token ids of several whole texts, about ``most`` together, and the texts' offsets into them."""
     for batch in batches:
         column = batch.column(0)
-        ids.append(column.flatten().to_numpy().astype(np.int64))
-        lengths.append(column.value_lengths().to_numpy())
-        size += len(ids[-1])
-        if size >= most:
-            yield np.concatenate(ids), np.concatenate([[0], *lengths]).cumsum()
-            ids, lengths, size = [], [], 0
-    if size:
-        yield np.concatenate(ids), np.concatenate([[0], *lengths]).cumsum()
+        edges = np.concatenate([[0], np.cumsum(column.value_lengths().to_numpy())])
+        first = 0
+        while first < len(column):
+            last = max(first + 1, int(np.searchsorted(edges, edges[first] + most, side="right")) - 1)
+            yield column.slice(first, last - first).flatten().to_numpy().astype(np.int64), edges[first : last + 1] - edges[first]
+            first = last
 
 
 def count_pairs(tokens: DataFrame, classes: np.ndarray) -> Pairs:
