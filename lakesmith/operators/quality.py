@@ -105,15 +105,21 @@ def prefix_report(objects: DataFrame, prefixes: dict[str, str]) -> DataFrame:
     return distinct.groupBy("bucket").agg(*counts)
 
 
+#: Buckets that the message of a failed check names.
+NAMED_BUCKETS = 100
+
+
 def require_passed(report: DataFrame, what: str = "output check") -> DataFrame:
     """Raise when any row of a check report has ``passed`` false.
 
-    A report has one row per bucket, so only the failing buckets' names are
-    fetched to the driver.
+    The message counts the failing buckets and names the first ``NAMED_BUCKETS`` of them.
     """
-    failed = [r["bucket"] for r in report.filter(~F.col("passed")).select("bucket").limit(100).collect()]
-    if failed:
-        raise OutputCheckFailed(f"{what} failed for buckets: {', '.join(map(str, failed))}")
+    failed = report.filter(~F.col("passed")).select("bucket")
+    named = [str(r["bucket"]) for r in failed.orderBy("bucket").limit(NAMED_BUCKETS + 1).collect()]
+    if len(named) > NAMED_BUCKETS:
+        named[-1] = f"and {failed.count() - NAMED_BUCKETS} more"
+    if named:
+        raise OutputCheckFailed(f"{what} failed for buckets: {', '.join(named)}")
     return report
 
 

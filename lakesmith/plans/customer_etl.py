@@ -28,10 +28,9 @@ from pyspark.sql import types as T
 from lakesmith.operators.aggregates import city_stats
 from lakesmith.operators.enrich import enrich_customers
 from lakesmith.plans.sql_parts import city_stats_sql
-from lakesmith.session import build_session, store_settings
+from lakesmith.session import add_store_options, build_session, job_settings
 from lakesmith.sinks.tables import align_to_schema, check_disjoint, stored_schema, write_table
-from lakesmith.sources.csv import CUSTOMER_CSV_SCHEMA, read_by_header, read_landed_csv
-from lakesmith.sources.object_store import delta_settings
+from lakesmith.sources.csv import CUSTOMER_CSV_SCHEMA, landed_by_header, read_landed_csv
 from lakesmith.sources.parquet import read_table
 
 DETAIL_PARTITIONS = ("city", "year_month")
@@ -119,13 +118,24 @@ def customer_etl(
     check_disjoint([detail_path, stats_path], [input_path])
 
     if schema is None:
-        raw = read_by_header(spark, input_path)
-        schema = raw.schema
+        with landed_by_header(spark, input_path) as raw:
+            _write_detail(raw, input_path, detail_path, stats_path, run_ts, fmt)
+            schema = raw.schema
     else:
-        raw = read_landed_csv(spark, input_path, schema, source_column=None)
-    detail = enrich_customers(raw, run_ts)
+        _write_detail(read_landed_csv(spark, input_path, schema, source_column=None), input_path, detail_path, stats_path, run_ts, fmt)
+
+    written = read_detail(spark, detail_path, schema, fmt)
+    stats = city_stats(written.select("city", "age_category", "salary"))
+    write_table(stats, stats_path, fmt, schema_mode="enforce", inputs=[detail_path])
+
+    published = read_table(spark, stats_path, fmt=fmt)
+    return EtlResult(detail_path, stats_path, written.count(), published)
+
 
-    # Validate both writes before either one starts.
+def _write_detail(raw: DataFrame, input_path: str, detail_path: str, stats_path: str, run_ts: str | dt.datetime | None, fmt: str) -> None:
+    """Check the rows against both stored tables, then replace the detail table."""
+    spark = raw.sparkSession
+    detail = enrich_customers(raw, run_ts)
     if fmt != "delta":
         stored_detail = stored_schema(spark, detail_path, fmt)
         if stored_detail is not None:
@@ -136,13 +146,6 @@ def customer_etl(
 
     write_table(detail, detail_path, fmt, partition_by=DETAIL_PARTITIONS, schema_mode="merge", inputs=[input_path])
 
-    written = read_detail(spark, detail_path, schema, fmt)
-    stats = city_stats(written.select("city", "age_category", "salary"))
-    write_table(stats, stats_path, fmt, schema_mode="enforce", inputs=[detail_path])
-
-    published = read_table(spark, stats_path, fmt=fmt)
-    return EtlResult(detail_path, stats_path, written.count(), published)
-
 
 # Reference SQL (DuckDB, over a view of the landed rows): the published statistics.
 CUSTOMER_ETL_SQL = city_stats_sql()
@@ -154,12 +157,11 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--output-path", required=True, help="detail table folder")
     parser.add_argument("--stats-path", default=None, help="statistics table folder (default: sibling city_statistics)")
     parser.add_argument("--run-ts", default=None, help="processing stamp, ISO format, UTC when no zone is given")
-    parser.add_argument("--format", default="parquet", help="table format (parquet, or delta with its jars)")
-    parser.add_argument("--endpoint", default=None, help="S3-compatible store; credentials come from the environment")
+    add_store_options(parser)
     args = parser.parse_args(argv)
-    active = SparkSession.getActiveSession()
-    spark = active or build_session("customer-etl", conf=store_settings(args.endpoint) | (delta_settings() if args.format == "delta" else {}))
+    active = spark = SparkSession.getActiveSession()
     try:
+        spark = spark or build_session("customer-etl", conf=job_settings(args))
         result = customer_etl(spark, args.input_path, args.output_path, args.stats_path, args.run_ts, args.format)
         print(f"wrote {result.detail_rows} detail rows to {result.detail_path}; statistics in {result.stats_path}")
         return 0
@@ -167,7 +169,7 @@ def main(argv: list[str] | None = None) -> int:
         print(f"customer ETL failed: {exc}", file=sys.stderr)
         return 1
     finally:
-        if active is None:
+        if active is None and spark:
             spark.stop()
 
 

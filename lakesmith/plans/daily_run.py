@@ -22,7 +22,7 @@ from lakesmith.operators.quality import OutputCheckFailed, table_report
 from lakesmith.plans.customer_etl import customer_etl
 from lakesmith.plans.settings import DAILY_DROP_DATE, DAILY_RUN_TS
 from lakesmith.plans.sql_parts import age_band, kept_rows
-from lakesmith.session import build_session, new_run_dir
+from lakesmith.session import add_store_options, build_session, job_settings, new_run_dir
 from lakesmith.sinks.csv import write_csv
 from lakesmith.sources.parquet import read_table
 from lakesmith.tables import CUSTOMER_FIELDS
@@ -55,6 +55,7 @@ def run_day(
     run_ts: str | dt.datetime | None,
     lake_root: str,
     fail_on_empty: bool = True,
+    fmt: str = "parquet",
 ) -> DataFrame:
     """Land, process and check one drop date; returns a one-row run report.
 
@@ -72,9 +73,9 @@ def run_day(
         raise ValueError(f"daily run for {drop_date}: {figures['broken']} rows hold a line break, which a CSV line cannot")
     # One landing file for the day: a single writer task after a parallel plan.
     write_csv(day.select(*CUSTOMER_FIELDS), paths["landing"], files=1)
-    result = customer_etl(spark, paths["landing"], paths["detail"], paths["stats"], run_ts=run_ts)
+    result = customer_etl(spark, paths["landing"], paths["detail"], paths["stats"], run_ts=run_ts, fmt=fmt)
     stats_rows = result.stats.count()
-    check = table_report(spark, paths["detail"]).first()
+    check = table_report(spark, paths["detail"], fmt).first()
     detail_rows, passed = int(check["rows"]), bool(check["passed"])
     report = spark.createDataFrame([(drop_date, files, input_rows, detail_rows, stats_rows, passed)], REPORT_SCHEMA)
     if detail_rows != input_rows:
@@ -114,20 +115,21 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--drop-date", required=True, help="drop date, YYYY-MM-DD")
     parser.add_argument("--lake-root", required=True, help="root of the lake (raw/ and processed/ below it)")
     parser.add_argument("--run-ts", default=None, help="processing stamp (default: the clock)")
+    add_store_options(parser)
     args = parser.parse_args(argv)
-    active = SparkSession.getActiveSession()
-    spark = active or build_session("daily-customer-run")
+    active = spark = SparkSession.getActiveSession()
     try:
+        spark = spark or build_session("daily-customer-run", conf=job_settings(args))
         rows = read_table(spark, args.rows_path)
         day = dt.date.fromisoformat(args.drop_date)
-        report = run_day(spark, rows, day, args.run_ts, args.lake_root).first()
+        report = run_day(spark, rows, day, args.run_ts, args.lake_root, fmt=args.format).first()
         print(f"daily run {day}: {report['detail_rows']} detail rows from {report['files']} files")
         return 0
     except Exception as exc:
         print(f"daily run failed: {exc}", file=sys.stderr)
         return 1
     finally:
-        if active is None:
+        if active is None and spark:
             spark.stop()
 
 

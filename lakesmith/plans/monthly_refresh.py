@@ -24,7 +24,7 @@ from lakesmith.functions.stamps import in_month, month_label
 from lakesmith.operators.enrich import enrich_customers
 from lakesmith.plans.settings import RUN_TS
 from lakesmith.plans.sql_parts import customer_id
-from lakesmith.session import build_session, new_run_dir
+from lakesmith.session import add_store_options, build_session, job_settings, new_run_dir
 from lakesmith.sinks.tables import write_table
 from lakesmith.sources.parquet import read_table
 
@@ -41,12 +41,12 @@ DETAIL_SCHEMA = T.StructType(
 
 
 def refresh_month(
-    rows: DataFrame, month: str, detail_path: str, run_ts: str | dt.datetime | None = None
+    rows: DataFrame, month: str, detail_path: str, run_ts: str | dt.datetime | None = None, fmt: str = "parquet"
 ) -> None:
     """Rebuild the partitions of drop month ``month`` (``yyyy-MM``)."""
     month_rows = rows.filter(in_month("drop_date", month))
     detail = enrich_customers(month_rows, run_ts).withColumn("year_month", month_label("drop_date"))
-    write_table(detail, detail_path, partition_by=PARTITIONS, partition_overwrite="dynamic")
+    write_table(detail, detail_path, fmt, partition_by=PARTITIONS, partition_overwrite="dynamic")
 
 
 def drop_months(rows: DataFrame) -> list[str]:
@@ -88,20 +88,21 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--detail-path", required=True, help="detail table folder")
     parser.add_argument("--month", action="append", required=True, help="drop month yyyy-MM (repeatable)")
     parser.add_argument("--run-ts", default=None, help="processing stamp (default: the clock)")
+    add_store_options(parser)
     args = parser.parse_args(argv)
-    active = SparkSession.getActiveSession()
-    spark = active or build_session("monthly-detail-refresh")
+    active = spark = SparkSession.getActiveSession()
     try:
+        spark = spark or build_session("monthly-detail-refresh", conf=job_settings(args))
         rows = read_table(spark, args.rows_path)
         for month in args.month:
-            refresh_month(rows, month, args.detail_path, args.run_ts)
+            refresh_month(rows, month, args.detail_path, args.run_ts, args.format)
             print(f"rebuilt {month} in {args.detail_path}")
         return 0
     except Exception as exc:
         print(f"monthly refresh failed: {exc}", file=sys.stderr)
         return 1
     finally:
-        if active is None:
+        if active is None and spark:
             spark.stop()
 
 

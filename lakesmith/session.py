@@ -9,12 +9,13 @@ machine-local temporary folder.
 
 from __future__ import annotations
 
+import argparse
 import os
 import uuid
 
 from pyspark.sql import SparkSession
 
-from lakesmith.sources.object_store import s3a_settings
+from lakesmith.sources.object_store import delta_settings, s3a_settings
 
 
 def build_session(app_name: str, master: str | None = None, conf: dict[str, str] | None = None) -> SparkSession:
@@ -32,7 +33,22 @@ def store_settings(endpoint: str | None) -> dict[str, str]:
     ``AWS_ACCESS_KEY_ID`` and ``AWS_SECRET_ACCESS_KEY``; none without an endpoint."""
     if not endpoint:
         return {}
-    return s3a_settings(endpoint, os.environ["AWS_ACCESS_KEY_ID"], os.environ["AWS_SECRET_ACCESS_KEY"])
+    names = ("AWS_ACCESS_KEY_ID", "AWS_SECRET_ACCESS_KEY")
+    missing = [n for n in names if not os.environ.get(n)]
+    if missing:
+        raise RuntimeError(f"no credentials for {endpoint}: set {' and '.join(missing)}")
+    return s3a_settings(endpoint, *[os.environ[n] for n in names])
+
+
+def add_store_options(parser: argparse.ArgumentParser) -> None:
+    """The options of every scheduled job that say where its tables are kept and how."""
+    parser.add_argument("--format", default="parquet", help="table format (parquet, or delta with its jars)")
+    parser.add_argument("--endpoint", default=None, help="S3-compatible store; credentials come from the environment")
+
+
+def job_settings(args: argparse.Namespace) -> dict[str, str]:
+    """Session settings for a job's ``--endpoint`` and ``--format``."""
+    return store_settings(args.endpoint) | (delta_settings() if args.format == "delta" else {})
 
 
 def shared_dir(spark: SparkSession) -> str:

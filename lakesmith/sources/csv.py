@@ -10,13 +10,15 @@ line is padded with NULLs and a long line is cut (PERMISSIVE mode).
 from __future__ import annotations
 
 import csv
-from urllib.parse import unquote
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakesmith.operators.joins import join_checked
+from lakesmith.operators.joins import join_checked, small_side
 from lakesmith.tables import CUSTOMER_FIELDS
 
 # The text schema of a landed customer file, in column order.
@@ -80,37 +82,53 @@ def read_landed_csv(
     return df.withColumns(cleaned)
 
 
-def file_headers(spark: SparkSession, path: str | list[str]) -> dict[tuple[str, ...], list[str]]:
-    """Files by the column names in their first line, read as plain text lines."""
+@contextmanager
+def landed_by_header(spark: SparkSession, path: str | list[str], known: tuple[str, ...] = CUSTOMER_FIELDS) -> Iterator[DataFrame]:
+    """CSV files whose columns differ in order and number, all as text, while the block runs.
+
+    Values go to the column that their file's header names; a column that a file
+    lacks is NULL, as is an empty field. The ``known`` columns come first and are
+    always there; others follow in the order in which files bring them. The files are
+    read once: their lines are kept on the executors' disks until the block ends, and
+    each is parsed by the header of its own file.
+    """
     lines = (
         spark.read.option("recursiveFileLookup", "true")
         .text(path)
         .select("value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"))
-        .where("start = 0")
         .withColumn("at", F.monotonically_increasing_id())
+        # A line of white space only is no record, and no header.
+        .where(F.col("value").rlike("[^\\x00-\\x20]"))
+        .persist(StorageLevel.DISK_ONLY)
+    )
+    try:
+        yield _match_columns(lines, known)
+    finally:
+        lines.unpersist()
+
+
+def _match_columns(lines: DataFrame, known: tuple[str, ...]) -> DataFrame:
+    first = lines.where("start = 0").groupBy("file").agg(F.min_by("value", "at").alias("header"), F.min("at").alias("header_at"))
+    headers = [r["header"] for r in first.groupBy("header").agg(F.min("file").alias("file")).orderBy("file").collect()]
+    names = [[n.strip() or f"_c{i}" for i, n in enumerate(next(csv.reader([h.removeprefix("\ufeff")])))] for h in headers]
+    if not headers:
+        return lines.select(*[F.lit(None).cast("string").alias(c) for c in known])
+    fields = ", ".join(f"f{i} string" for i in range(max(map(len, names))))
+    kinds = small_side(first.select("file", "header_at", F.array_position(F.lit(headers), F.col("header")).alias("kind")))
+    parsed = (
+        lines.join(kinds, "file")
+        .where("at <> header_at")
+        .select("kind", F.from_csv("value", fields, {k: v for k, v in CSV_DIALECT.items() if k != "header"}).alias("line"))
     )
-    found: dict[tuple[str, ...], list[str]] = {}
-    for row in lines.groupBy("file").agg(F.min_by("value", "at").alias("header")).orderBy("file").toLocalIterator():
-        names = next(csv.reader([row["header"].removeprefix("\ufeff")]), [])
-        found.setdefault(tuple(n.strip() or f"_c{i}" for i, n in enumerate(names)), []).append(row["file"])
-    return found
-
 
-def read_by_header(spark: SparkSession, path: str | list[str], known: tuple[str, ...] = CUSTOMER_FIELDS) -> DataFrame:
-    """Read CSV files whose columns differ in order and number, all as text.
+    def column(name: str) -> Column:
+        value = F.lit(None).cast("string")
+        for kind, own in enumerate(names, 1):
+            if name in own:
+                value = F.when(F.col("kind") == kind, F.col(f"line.f{own.index(name)}")).otherwise(value)
+        return F.when(value != "", value).alias(name)
 
-    Values go to the column that their file's header names; a column that a file
-    lacks is NULL, as is an empty field. The ``known`` columns come first and are
-    always there; others follow in the order in which files bring them. Files with
-    one header are scanned together; no types are inferred.
-    """
-    empty = T.StructType([T.StructField(c, T.StringType()) for c in known])
-    rows = spark.createDataFrame([], empty)
-    for names, files in file_headers(spark, path).items():
-        schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
-        part = read_csv(spark, [unquote(f) for f in files], schema=schema)
-        rows = rows.unionByName(part.select(*[F.when(F.col(f"`{n}`") != "", F.col(f"`{n}`")).alias(n) for n in names]), allowMissingColumns=True)
-    return rows
+    return parsed.select(*[column(c) for c in dict.fromkeys([*known, *[n for own in names for n in own]])])
 
 
 def with_line_numbers(df: DataFrame, source_column: str = "source_file", out: str = "line_no") -> DataFrame:

@@ -21,8 +21,9 @@ CLOSE_AFTER = dt.timedelta(days=2)
 
 
 def closing_time(close_after: dt.timedelta = CLOSE_AFTER):
-    """The instant from which files for a row's drop date come too late."""
-    return F.col("drop_date").cast("timestamp") + F.lit(dt.timedelta(days=1) + close_after)
+    """The instant from which files for a row's drop date come too late. Days end at midnight UTC."""
+    late = (dt.timedelta(days=1) + close_after).total_seconds()
+    return F.timestamp_seconds(F.unix_date("drop_date") * 86_400 + F.lit(late))
 
 
 def count_on_time(rows: DataFrame, close_after: dt.timedelta = CLOSE_AFTER) -> DataFrame:

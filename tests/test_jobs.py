@@ -3,12 +3,14 @@ made-up landings."""
 
 import datetime as dt
 import os
+import pathlib
 
 import pytest
 from pyspark.sql import functions as F
 
 from lakesmith.operators.customers import customer_versions, merge_state, snapshot_from_state
 from lakesmith.operators.drops import retry_consistency
+from lakesmith.operators.quality import OutputCheckFailed, require_passed
 from lakesmith.plans.customer_etl import customer_etl, main, read_detail
 from lakesmith.plans.snapshots import upsert_batch
 from lakesmith.sinks import SchemaConflict
@@ -280,7 +282,6 @@ def test_columns_follow_the_header(spark, scratch):
 
 
 def test_daily_run_rejects_line_breaks_and_keeps_tables(spark, scratch):
-    from lakesmith.plans.daily_run import OutputCheckFailed
     from lakesmith.plans.daily_run import run_day
 
     rows = _landed(spark, [(K1, D1, 2, 1, ("7", "Ann", "30", "X", "100", None)), (K2, D2, 2, 1, ("8", "B\nC", "30", "X", "100", None))])
@@ -306,3 +307,53 @@ def test_retries_that_move_a_value_are_told_apart(spark):
     again = K1.replace("_try1", "_try2")
     rows = _landed(spark, [(K1, D1, 2, 1, ("1", "A", None, "X", "1", None)), (again, D1, 3, 1, ("1", None, "A", "X", "1", None))])
     assert [r.consistent for r in retry_consistency(rows).collect()] == [False]
+
+
+def test_landed_files_are_read_once(spark, scratch):
+    from lakesmith.sources.csv import landed_by_header
+
+    # Made-up files: other column order, a quoted header, short, long and blank lines, no data lines.
+    files = {
+        "a.csv": "id,name,age\n1,\"Ann, A\",30\n2,Bo\n\n3,Cy,40,more\n",
+        "b.csv": "\ufeffage,\"id\",note\r\n50,4,\"say \"\"hi\"\"\"\r\n",
+        "c.csv": "id,name\n",
+    }
+    for name, text in files.items():
+        (pathlib.Path(scratch) / name).write_text(text, encoding="utf-8", newline="")
+    with landed_by_header(spark, scratch, ("id", "name")) as rows:
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        got = sorted(tuple(r) for r in rows.collect())
+        assert rows.columns == ["id", "name", "age", "note"]
+    assert got == [("1", "Ann, A", "30", None), ("2", "Bo", None, None), ("3", "Cy", "40", None), ("4", None, "50", 'say "hi"')]
+    # The lines come from the one scan that was kept; nothing scans the files as CSV again.
+    assert "InMemoryTableScan" in plan and "FileScan csv" not in plan
+
+
+def test_stores_need_credentials(monkeypatch):
+    from lakesmith.session import store_settings
+
+    monkeypatch.delenv("AWS_ACCESS_KEY_ID", raising=False)
+    monkeypatch.setenv("AWS_SECRET_ACCESS_KEY", "made-up")
+    assert store_settings(None) == {}
+    with pytest.raises(RuntimeError, match="AWS_ACCESS_KEY_ID"):
+        store_settings("http://store.example:9000")
+
+
+def test_failed_buckets_are_counted(spark):
+    report = spark.createDataFrame([(f"b{i:03}", i == 0) for i in range(131)], "bucket string, passed boolean")
+    with pytest.raises(OutputCheckFailed, match="b001, .*b100, and 30 more"):
+        require_passed(report)
+
+
+@pytest.mark.parametrize("zone", ["America/New_York", "Asia/Tokyo", "UTC"])
+def test_days_close_by_utc(spark, zone):
+    from lakesmith.streaming.watermark import count_on_time
+
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        # The day of 10 March 2024 (a clock change in New York) closes at midnight UTC after 12 March.
+        rows = spark.sql("select date'2024-03-10' as drop_date, timestamp'2024-03-12 23:59:59Z' + make_dt_interval(0, 0, 0, s) as landed_at from values (0), (1), (2) as t(s)")
+        assert count_on_time(rows).first()["rows"] == 1
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
