@@ -60,6 +60,21 @@ def monthly_city_stats(rows: DataFrame) -> DataFrame:
     return stats.select("year_month", "city", "age_category", "row_count", "avg_salary", "min_salary", "max_salary")
 
 
+def city_band_cube(rows: DataFrame) -> DataFrame:
+    """Current customers and their mean salary by normalised city, age band and salary
+    band, with all subtotals and the grand total. ``level`` names the columns a row is
+    grouped by, so that a city without a name differs from all cities together."""
+    by = ["city", "age_category", "salary_category"]
+    salary = parse_number("salary")
+    bands = [age_category("age").alias("age_category"), band(salary, SALARY_BOUNDS, SALARY_LABELS).alias("salary_category")]
+    partial = partial_stats(current_rows(rows, ("age", "city", "salary")), [F.col("city").alias("raw_city"), *bands], salary)
+    grouped = partial.withColumn("city", city_key("raw_city")).cube(*by)
+    level = F.concat_ws(",", *[F.when(F.grouping(c) == 0, c) for c in by])
+    return grouped.agg(
+        level.alias("level"), F.sum("customer_count").alias("customers"), (F.sum("_sum") / F.sum("_n")).alias("avg_salary")
+    ).select("level", *by, "customers", "avg_salary")
+
+
 def band_crosstab(rows: DataFrame) -> DataFrame:
     """Current customers per normalised city, age band and salary band."""
     cur = current_rows(rows, ("age", "city", "salary"))

@@ -223,6 +223,19 @@ def customer_versions(rows: DataFrame) -> DataFrame:
     )
 
 
+def version_at_deletion(rows: DataFrame, markers: DataFrame) -> DataFrame:
+    """For each landed deletion line with a valid id, the customer's version in force on
+    its drop date; NULLs when the customer came later or never. Deletions don't
+    interrupt the history. Versions replaced on the day they began were never in force.
+    """
+    versions = customer_versions(rows).where("valid_to is null or valid_to > valid_from").drop("is_current").alias("v")
+    deletions = with_customer_id(latest_tries(markers)).alias("d")
+    in_force = F.col("deleted_on").between(F.col("valid_from"), F.coalesce(F.date_sub("valid_to", 1), F.col("deleted_on")))
+    deletions = deletions.select("object_key", "line_no", F.col("cid").alias("customer"), F.col("drop_date").alias("deleted_on"))
+    joined = deletions.join(versions, (F.col("customer") == F.col("v.id")) & in_force, "left")
+    return joined.select("object_key", "line_no", F.col("customer").alias("id"), "deleted_on", "version_no", "valid_from", *PAYLOAD)
+
+
 __all__ = [
     "changes_by_month",
     "current_rows",
@@ -235,6 +248,7 @@ __all__ = [
     "merge_state",
     "snapshot_as_of",
     "snapshot_from_state",
+    "version_at_deletion",
     "with_customer_id",
     "without_deleted",
 ]

@@ -176,3 +176,13 @@ def repeated_lines_by_file(rows: DataFrame) -> DataFrame:
     return per_file.withColumn("repeated_lines", F.col("rows") - F.col("distinct_lines")).filter(
         F.col("repeated_lines") > 0
     )
+
+
+def missing_drop_days(rows: DataFrame, until: dt.date) -> DataFrame:
+    """Unbroken runs of days on which a feed (a bucket) landed no file, from its first
+    drop date to ``until``: bucket, gap_start, gap_end and the number of days."""
+    feed = F.regexp_extract("object_key", "^s3a://([^/]+)/", 1).alias("bucket")
+    landed = rows.select(feed, "drop_date").where(F.col("drop_date") <= F.lit(until)).distinct()
+    following = F.lead("drop_date", 1, until + dt.timedelta(days=1)).over(Window.partitionBy("bucket").orderBy("drop_date"))
+    gaps = landed.withColumn("following", following).withColumn("days", F.datediff("following", "drop_date") - 1).where("days > 0")
+    return gaps.select("bucket", F.date_add("drop_date", 1).alias("gap_start"), F.date_sub("following", 1).alias("gap_end"), "days")

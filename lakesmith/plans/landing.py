@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lakesmith import tables
 from lakesmith.functions.bands import age_category, salary_category
 from lakesmith.functions.stamps import run_stamp, utc_month
-from lakesmith.operators import aggregates, approx, cities, customers, drops, quality
+from lakesmith.operators import aggregates, approx, cities, customers, drops, duplicates, quality
 from lakesmith.operators.enrich import enrich_customers as enrich
 from lakesmith.plans.settings import AS_OF, PREVIEW_ROWS, RUN_TS
 from lakesmith.plans import sql_parts as sql
@@ -162,6 +162,21 @@ def category_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 
+def duplicate_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current customers who seem to be one person under several numbers."""
+    return duplicates.duplicate_customers(_rows(spark, tables_dir))
+
+
+def city_band_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customer counts and mean salaries by city and bands, with all subtotals."""
+    return cities.city_band_cube(_rows(spark, tables_dir))
+
+
+def version_at_deletion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What was on record for each customer when it was deleted."""
+    return customers.version_at_deletion(_rows(spark, tables_dir), tables.load(spark, tables_dir, tables.CUSTOMER_DELETES))
+
+
 # Reference SQL (DuckDB, over views named like the tables) stating what each
 # report returns; the tests compare the reports with it.
 
@@ -236,3 +251,19 @@ BAND_CROSSTAB_SQL = f"""SELECT {sql.city_key()} AS city, {sql.age_band()} AS age
 FROM {sql.current_rows()} GROUP BY 1, 2, 3"""
 CUSTOMER_SNAPSHOT_AS_OF_SQL = f"""SELECT cid AS id, name, age, city, salary, tier, drop_date
 FROM {sql.current_rows("(SELECT * FROM customer_rows WHERE landed_at <= TIMESTAMPTZ '2024-06-30 23:59:59.999999+00')")}"""
+DUPLICATE_CUSTOMERS_SQL = f"""WITH keyed AS (
+  SELECT cid, {sql.city_key()} AS ck, {sql.number('age')} AS a,
+         list_aggregate(list_sort(list_filter(regexp_split_to_array(lower(nfc_normalize(name)), '[, \\t\\n\\r\\f\\v]+'), lambda w: w <> '')), 'string_agg', ' ') AS nk
+  FROM {sql.current_rows()}),
+runs AS (
+  SELECT *, sum(CAST(begins AS INT)) OVER (PARTITION BY nk, ck ORDER BY a, cid ROWS UNBOUNDED PRECEDING) AS run
+  FROM (SELECT *, COALESCE(a - lag(a) OVER (PARTITION BY nk, ck ORDER BY a, cid) > 1, true) AS begins
+        FROM keyed WHERE nk <> '' AND ck IS NOT NULL AND a IS NOT NULL))
+SELECT cid AS id, group_id FROM (
+  SELECT cid, min(cid) OVER (PARTITION BY nk, ck, run) AS group_id, count(*) OVER (PARTITION BY nk, ck, run) AS n FROM runs)
+WHERE n > 1"""
+CITY_BAND_CUBE_SQL = f"""SELECT concat_ws(',', CASE WHEN grouping(c) = 0 THEN 'city' END, CASE WHEN grouping(a) = 0 THEN 'age_category' END,
+                 CASE WHEN grouping(s) = 0 THEN 'salary_category' END) AS level,
+       c AS city, a AS age_category, s AS salary_category, count(*) AS customers, avg(n) AS avg_salary
+FROM (SELECT {sql.city_key()} AS c, {sql.age_band()} AS a, {sql.salary_band()} AS s, {sql.number('salary')} AS n FROM {sql.current_rows()})
+GROUP BY CUBE (c, a, s)"""

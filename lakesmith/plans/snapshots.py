@@ -196,6 +196,12 @@ FROM (
     WINDOW w AS (PARTITION BY cid ORDER BY drop_date, landed_at, object_key, line_no)
   )
 ) WHERE opens"""
+VERSION_AT_DELETION_SQL = f"""SELECT d.object_key, d.line_no, d.cid AS id, d.drop_date AS deleted_on, v.version_no, v.valid_from,
+       v.name, v.age, v.city, v.salary, v.tier
+FROM (SELECT *, {customer_id()} AS cid FROM {kept_rows('customer_deletes')}) d
+LEFT JOIN ({CUSTOMER_VERSIONS_SQL}) v
+  ON v.id = d.cid AND v.valid_from <= d.drop_date AND (v.valid_to IS NULL OR v.valid_to > d.drop_date)
+WHERE d.cid IS NOT NULL"""
 CUSTOMER_CHANGES_BY_MONTH_SQL = f"""SELECT strftime(valid_from, '%Y-%m') AS year_month,
        count(*) FILTER (WHERE version_no = 1) AS new_customers,
        count(DISTINCT CASE WHEN version_no > 1 THEN id END) AS changed_customers,

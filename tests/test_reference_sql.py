@@ -30,6 +30,9 @@ CASES = {
     "current_city_stats": (landing.current_city_stats, landing.CURRENT_CITY_STATS_SQL),
     "monthly_city_stats": (landing.monthly_city_stats, landing.MONTHLY_CITY_STATS_SQL),
     "band_crosstab": (landing.band_crosstab, landing.BAND_CROSSTAB_SQL),
+    "duplicate_customers": (landing.duplicate_customers, landing.DUPLICATE_CUSTOMERS_SQL),
+    "city_band_cube": (landing.city_band_cube, landing.CITY_BAND_CUBE_SQL),
+    "version_at_deletion": (landing.version_at_deletion, snapshots.VERSION_AT_DELETION_SQL),
     "customer_snapshot_as_of": (landing.customer_snapshot_as_of, landing.CUSTOMER_SNAPSHOT_AS_OF_SQL),
     "file_inventory": (listing.file_inventory, listing.FILE_INVENTORY_SQL),
     "storage_by_zone": (listing.storage_by_zone, listing.STORAGE_BY_ZONE_SQL),
