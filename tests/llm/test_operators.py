@@ -213,6 +213,22 @@ def test_shards_are_even_and_numbered(documents, no_documents):
     assert sharding.shard_documents(no_documents).count() == 0
 
 
+def test_copies_that_fit_share_a_shard(spark):
+    rng = random.Random(12)
+    texts = [words(rng, rng.randrange(5, 60)) for _ in range(3000)]
+    share = sum(len(t) + 1 for t in texts) / 8
+    for part in (0.9, 0.5, 0.3, 0.1, 2.5):
+        text = words(rng, 50)
+        texts += [text] * int(part * share / len(text))
+    rows = sharding.shard_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), 8).collect()
+    sizes, homes = [0] * 8, {}
+    for r in rows:
+        sizes[r.shard] += r.size
+        homes.setdefault(texts[r.doc_id], set()).add(r.shard)
+    assert len(rows) == len(texts) and max(sizes) < 1.03 * sum(sizes) / 8 and min(sizes) > 0.97 * sum(sizes) / 8
+    assert [len(h) for t, h in homes.items() if len(h) > 1] == [len(homes[texts[-1]])]
+
+
 def test_quotes_link_messages(spark):
     # Messages made up for the test.
     rows = [(1, 1, "user", "Hello  there"), (1, 2, "bot", "> hello there\n\nHi."), (1, 3, "user", ">> Hello there\n> Hi.\nBye"), (1, 4, "bot", "> gone\n>> Hi.\nLate"), (2, 5, "user", "> Hello there\nElsewhere"), (None, 6, None, None)]
