@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lakesmith import tables
 from lakesmith.functions.bands import age_category, salary_category
 from lakesmith.functions.stamps import run_stamp, utc_month
-from lakesmith.operators import aggregates, approx, cities, customers, drops, duplicates, quality
+from lakesmith.operators import aggregates, approx, cities, customers, drops, duplicates, quality, segments
 from lakesmith.operators.enrich import enrich_customers as enrich
 from lakesmith.plans.settings import AS_OF, PREVIEW_ROWS, RUN_TS
 from lakesmith.plans import sql_parts as sql
@@ -167,6 +167,11 @@ def duplicate_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return duplicates.duplicate_customers(_rows(spark, tables_dir))
 
 
+def customer_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current customers in five segments of similar age and salary."""
+    return segments.customer_segments(_rows(spark, tables_dir))
+
+
 def city_band_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Customer counts and mean salaries by city and bands, with all subtotals."""
     return cities.city_band_cube(_rows(spark, tables_dir))
