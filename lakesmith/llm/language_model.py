@@ -1,7 +1,7 @@
 """Score texts with a small language model and, for comparison, by word frequency.
 
 The model is one layer of causal self-attention over subword ids, trained in numpy
-on all texts to learn from.
+by all tasks, on all texts to learn from.
 Texts are scored in windows that overlap: each token is scored once, with at least
 ``CONTEXT`` tokens before it in view. A token's probability is that of its class
 (frequent tokens are classes of their own) times its share in the class.
@@ -32,8 +32,12 @@ WIDTH = 16
 SCORED_WINDOWS = 64
 #: Tokens that are classes of their own, and classes that the others share.
 OWN_CLASSES, SHARED_CLASSES = 224, 32
-#: Documents that give the attention layer its first weights; all documents then train it on.
-FIRST_DOCUMENTS = 2_000
+#: Windows of each step of training, and the pace it begins with.
+STEP_WINDOWS, FIRST_RATE = 64, 0.04
+#: Texts are dealt into 32 parts, which train in rounds of growing size that end here.
+ROUND_ENDS = (1, 2, 4, 8, 12, 18, 24, 32)
+#: Numbers of a model that are averaged together.
+BLOCK = 2048
 #: Most frequent words, whose counts every task holds.
 HEAD_WORDS = 50_000
 REMEMBERED_WORDS = 300_000
@@ -87,6 +91,17 @@ class WordTokens:
         return found, first, self.pool[ranges(self.start[codes], lengths)], edges
 
 
+_readers: dict[int, WordTokens] = {}
+
+
+def word_reader(description: str) -> WordTokens:
+    """One reader for each vocabulary and worker process, so that tasks share what it remembers."""
+    key = hash(description)
+    if key not in _readers:
+        _readers[key] = WordTokens(codec(description))
+    return _readers[key]
+
+
 def windows(ids: np.ndarray, offsets: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Cut texts into windows of ``CONTEXT + STRIDE`` inputs, of which the last
     ``STRIDE`` predict the window's targets.
@@ -170,38 +185,41 @@ class AttentionModel:
         previous = self.token_class[inputs[:, CONTEXT:].ravel()[: len(ids)]]
         return out.ravel()[: len(ids)] + self.share[previous, self.share_column[ids]]
 
-    def gradients(self, inputs: np.ndarray, texts: np.ndarray, targets: np.ndarray) -> dict[str, np.ndarray]:
-        """Gradients of the mean negative log probability of the targets' classes."""
+    def gradients(self, inputs: np.ndarray, texts: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, dict[str, np.ndarray]]:
+        """Gradients of the mean negative log probability of the targets' classes.
+        That of ``embed`` has rows only for the tokens returned with it."""
         w, s = self.weights, self._attend(inputs, texts)
-        slope = np.exp(_times(s["state"], w["classes"]) + w["bias"])
-        slope /= slope.sum(axis=2, keepdims=True)
-        real = targets >= 0
-        b, t = np.nonzero(real)
-        slope[b, t, self.token_class[targets[real]]] -= 1
-        slope[~real] = 0
-        slope /= max(len(b), 1)
-        to_state = slope @ w["classes"].T
+        state, wanted = s["state"].reshape(-1, WIDTH), targets.ravel()
+        slope = state @ w["classes"]
+        slope += w["bias"]
+        np.exp(slope, out=slope)
+        total = slope @ np.ones(slope.shape[1], np.float32)
+        real = np.flatnonzero(wanted >= 0)
+        slope[real, self.token_class[wanted[real]]] -= total[real]
+        weigh = ((wanted >= 0) / (max(len(real), 1) * total)).astype(np.float32)[:, None]
+        to_state = (slope @ w["classes"].T * weigh).reshape(s["state"].shape)
         to_shares = to_state @ s["value"].transpose(0, 2, 1)
         to_scores = s["shares"] * (to_shares - (to_shares * s["shares"]).sum(axis=2, keepdims=True))
         to_query = to_scores @ s["key"]
         to_key = to_scores.transpose(0, 2, 1) @ s["query"]
         to_value = s["shares"].transpose(0, 2, 1) @ to_state
-        to_seen = to_key @ w["key"].T + to_value @ w["value"].T
-        to_seen[:, CONTEXT:] += to_state + to_query @ w["query"].T
-        embed = np.zeros_like(w["embed"])
-        np.add.at(embed, inputs, to_seen)
+        to_seen = _times(to_key, w["key"].T) + _times(to_value, w["value"].T)
+        to_seen[:, CONTEXT:] += to_state + _times(to_query, w["query"].T)
+        order = np.argsort(inputs, axis=None, kind="stable")
+        ordered = inputs.ravel()[order]
+        starts = np.flatnonzero(np.diff(ordered, prepend=-1))
 
         def weight(left: np.ndarray, right: np.ndarray) -> np.ndarray:
             return left.reshape(-1, left.shape[2]).T @ right.reshape(-1, right.shape[2])
 
-        return {
-            "embed": embed,
+        return ordered[starts], {
+            "embed": np.add.reduceat(to_seen.reshape(-1, WIDTH)[order], starts),
             "query": weight(s["seen"][:, CONTEXT:], to_query),
             "key": weight(s["seen"], to_key),
             "value": weight(s["seen"], to_value),
             "distance": to_scores.sum(axis=0),
-            "classes": weight(s["state"], slope),
-            "bias": slope.sum(axis=(0, 1)),
+            "classes": (state * weigh).T @ slope,
+            "bias": weigh[:, 0] @ slope,
         }
 
 
@@ -270,7 +288,7 @@ def class_shares(counts: np.ndarray, classes: np.ndarray, pairs: Pairs) -> tuple
 
 
 class Descent:
-    """Adam: changes a model's weights by gradients."""
+    """Adam: changes a model's weights by gradients; a token's only when it is seen."""
 
     def __init__(self, model: AttentionModel):
         self.model, self.step = model, 0
@@ -278,43 +296,29 @@ class Descent:
 
     def learn(self, inputs: np.ndarray, texts: np.ndarray, targets: np.ndarray, rate: float) -> None:
         self.step += 1
-        pace = rate * np.sqrt(1 - 0.99**self.step) / (1 - 0.9**self.step)
-        for k, g in self.model.gradients(inputs, texts, targets).items():
-            self.mean[k] += 0.1 * (g - self.mean[k])
-            self.spread[k] += 0.01 * (g * g - self.spread[k])
-            self.model.weights[k] -= pace * self.mean[k] / (np.sqrt(self.spread[k]) + 1e-8)
-
-
-def train_attention(
-    ids: np.ndarray, offsets: np.ndarray, size: int, steps: int = 500, batch: int = 256, rate: float = 0.01, pairs: Callable[[np.ndarray], Pairs] | None = None
-) -> AttentionModel:
-    """Train on tokenised texts; the same texts give the same model. ``pairs`` counts the
-    tokens that classes and shares are learned from, if those are not the same texts."""
-
-    def own_pairs(classes: np.ndarray) -> Pairs:
-        codes, n = np.unique(pair_codes(ids, offsets, classes), return_counts=True)
-        return codes // size, codes % size, n
-
-    pairs = pairs or own_pairs
+        pace = np.float32(rate * np.sqrt(1 - 0.99**self.step) / (1 - 0.9**self.step))
+        tokens, gradients = self.model.gradients(inputs, texts, targets)
+        for k, g in gradients.items():
+            at = tokens if k == "embed" else slice(None)
+            mean = self.mean[k][at] * np.float32(0.9) + np.float32(0.1) * g
+            spread = self.spread[k][at] * np.float32(0.99) + np.float32(0.01) * g * g
+            self.mean[k][at], self.spread[k][at] = mean, spread
+            self.model.weights[k][at] -= pace * mean / (np.sqrt(spread) + np.float32(1e-8))
+
+
+def untrained_model(size: int, pairs: Callable[[np.ndarray], Pairs]) -> AttentionModel:
+    """A model that knows how often tokens follow each other, which ``pairs`` counts,
+    but whose attention has learned nothing yet."""
     rng = np.random.default_rng(0)
     n = OWN_CLASSES + SHARED_CLASSES
     shapes = {"embed": (size, WIDTH), "query": (WIDTH, WIDTH), "key": (WIDTH, WIDTH), "value": (WIDTH, WIDTH), "classes": (WIDTH, n)}
     weights = {k: (rng.standard_normal(v) * 0.1).astype(np.float32) for k, v in shapes.items()}
-    weights |= {"distance": np.zeros((STRIDE, CONTEXT + STRIDE), np.float32), "bias": np.zeros(n, np.float32)}
     _, token, times = pairs(np.zeros(size, np.int64))
     counts = np.bincount(token, times, size)
     classes = token_classes(counts, pairs)
-    model = AttentionModel(weights, classes, *class_shares(counts, classes, pairs(classes)))
-    if not len(ids):
-        return model
     seen = np.bincount(classes, counts, n) + 1
-    weights["bias"] += np.log(seen / seen.sum()).astype(np.float32)
-    inputs, texts, targets = windows(ids, offsets, size - 1)
-    descent = Descent(model)
-    for step in range(1, steps + 1):
-        some = rng.integers(0, len(inputs), batch)
-        descent.learn(inputs[some], texts[some], targets[some], rate * (1 - step / (steps + 1)))
-    return model
+    weights |= {"distance": np.zeros((STRIDE, CONTEXT + STRIDE), np.float32), "bias": np.log(seen / seen.sum()).astype(np.float32)}
+    return AttentionModel(weights, classes, *class_shares(counts, classes, pairs(classes)))
 
 
 def token_runs(batches: Iterator[pa.RecordBatch], most: int = 1 << 18) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -343,32 +347,53 @@ def count_pairs(tokens: DataFrame, classes: np.ndarray) -> Pairs:
     return codes // len(classes), codes % len(classes), n
 
 
-def train_on(model: AttentionModel, tokens: DataFrame, batch: int = 256, rate: float = 0.001) -> AttentionModel:
-    """Train the attention layer on with all texts, each seen once: every task starts from
-    ``model``, and the weights they end with are averaged by the windows seen."""
-    names, size = list(model.weights), len(model.token_class)
-    shared = tokens.sparkSession.sparkContext.broadcast((model.weights, model.token_class))
+def mean_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Average the rows (block, seen, weights) of each block, weighed by ``seen``."""
+    sums: dict[int, np.ndarray] = {}
+    seen: dict[int, int] = {}
+    for batch in batches:
+        for block, n, part in zip(*(column.to_pylist() for column in batch.columns)):
+            sums[block] = sums.get(block, 0) + n * np.frombuffer(part, np.float32).astype(float)
+            seen[block] = seen.get(block, 0) + n
+    means = [(total / seen[block]).astype(np.float32).tobytes() for block, total in sums.items()]
+    yield pa.record_batch([pa.array(list(sums), pa.int32()), pa.array(means, pa.binary())], ["block", "weights"])
 
-    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights, classes = shared.value
-        own = AttentionModel({k: v.copy() for k, v in weights.items()}, classes, np.zeros((0, 0)), np.zeros(0))
-        descent, rng, seen = Descent(own), np.random.default_rng(0), 0
-        for ids, offsets in token_runs(batches):
-            inputs, texts, targets = windows(ids, offsets, size - 1)
-            order = rng.permutation(len(inputs))
-            for some in (order[i : i + batch] for i in range(0, len(order), batch)):
-                descent.learn(inputs[some], texts[some], targets[some], rate * len(some) / batch)
-            seen += len(inputs)
-        if seen:
-            yield pa.record_batch([pa.array([seen]), pa.array([b"".join(own.weights[k].tobytes() for k in names)])], ["seen", "weights"])
-
-    total, mean = 0, np.concatenate([model.weights[k].ravel() for k in names])
-    for row in stored(tokens.mapInArrow(train, "seen long, weights binary"), "weights").toLocalIterator():
-        total += row["seen"]
-        mean += (np.frombuffer(row["weights"], np.float32) - mean) * np.float32(row["seen"] / total)
-    parts = np.split(mean, np.cumsum([model.weights[k].size for k in names])[:-1])
-    weights = {k: part.reshape(model.weights[k].shape) for k, part in zip(names, parts)}
-    return AttentionModel(weights, model.token_class, model.share, model.share_column)
+
+def train_attention(model: AttentionModel, tokens: DataFrame) -> AttentionModel:
+    """Train the attention layer on all texts of ``tokens`` (ids, part: 0 to 31), each seen once.
+
+    In every round each task starts from the same weights and learns from its texts of
+    the round; Spark then averages the tasks' weights by the windows that they saw.
+    """
+    names, size = list(model.weights), len(model.token_class)
+    context = tokens.sparkSession.sparkContext
+    for begin, end in zip((0, *ROUND_ENDS), ROUND_ENDS):
+        shared, rate = context.broadcast((model.weights, model.token_class)), FIRST_RATE * (1 - (begin + end) / 2 / ROUND_ENDS[-1])
+
+        def train(batches: Iterator[pa.RecordBatch], shared=shared, rate=rate) -> Iterator[pa.RecordBatch]:
+            weights, classes = shared.value
+            own = AttentionModel({k: v.copy() for k, v in weights.items()}, classes, np.zeros((0, 0)), np.zeros(0))
+            descent, rng, seen = Descent(own), np.random.default_rng(0), 0
+            for ids, offsets in token_runs(batches):
+                inputs, texts, targets = windows(ids, offsets, size - 1)
+                order = rng.permutation(len(inputs))
+                for some in (order[i : i + STEP_WINDOWS] for i in range(0, len(order), STEP_WINDOWS)):
+                    descent.learn(inputs[some], texts[some], targets[some], rate * len(some) / STEP_WINDOWS)
+                seen += len(inputs)
+            if seen:
+                flat = np.concatenate([own.weights[k].ravel() for k in names])
+                blocks = [flat[i : i + BLOCK].tobytes() for i in range(0, len(flat), BLOCK)]
+                yield pa.record_batch([pa.array(range(len(blocks)), pa.int32()), pa.array([seen] * len(blocks)), pa.array(blocks)], ["block", "seen", "weights"])
+
+        trained = tokens.where(F.col("part").between(begin, end - 1)).select("ids").mapInArrow(train, "block int, seen long, weights binary")
+        means = trained.repartition("block").mapInArrow(mean_blocks, "block int, weights binary").toArrow().sort_by("block")
+        shared.unpersist()
+        if len(means):
+            flat = np.frombuffer(b"".join(means["weights"].to_pylist()), np.float32)
+            parts = np.split(flat, np.cumsum([model.weights[k].size for k in names])[:-1])
+            weights = {k: part.reshape(model.weights[k].shape) for k, part in zip(names, parts)}
+            model = AttentionModel(weights, model.token_class, model.share, model.share_column)
+    return model
 
 
 def count_words(texts: DataFrame) -> DataFrame:
@@ -411,32 +436,24 @@ def score_texts(docs: DataFrame, learn: Column, vocabulary_path: str) -> DataFra
     head = counts.orderBy(F.desc("n"), "word").limit(HEAD_WORDS).toPandas().sort_values("word")
     head_word, head_score = head["word"].to_numpy(np.int64), np.log10(head["n"].to_numpy(float) + 1) - floor
 
-    tokens = WordTokens(BytePairCodec(description.value))
-    chosen = lessons.orderBy(F.xxhash64("doc_id"), "doc_id", F.xxhash64("text")).select("text").limit(FIRST_DOCUMENTS)
-    ids, edges = [np.zeros(0, np.int64)], [np.zeros(1, np.int64)]
-    for row in chosen.toLocalIterator():
-        data = np.frombuffer((row["text"] or "").encode(), np.uint8)
-        ids.append(tokens.read(data, np.array([0, len(data)]))[2])
-        edges.append(edges[-1] + len(ids[-1]))
-    readers: dict[int, WordTokens] = {}
-
     @F.arrow_udf("array<int>")
     def tokenise(texts: pa.Array) -> pa.Array:
-        reader = readers.setdefault(0, None) or readers.__setitem__(0, WordTokens(codec(description.value))) or readers[0]
+        reader = word_reader(description.value)
         out = [pa.array([], pa.list_(pa.int32()))]
         for _, _, data, offsets in text_slices(texts, 1 << 19):
             _, _, ids, edges = reader.read(data, offsets)
             out.append(pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(ids, pa.int32())))
         return pa.concat_arrays(out)
 
-    learned = stored(lessons.select(tokenise("text").alias("ids")), "tokens")
-    first = train_attention(np.concatenate(ids), np.concatenate(edges), tokens.pieces.size, pairs=partial(count_pairs, learned))
-    shared = spark.sparkContext.broadcast((train_on(first, learned), head_word, head_score))
+    part = F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(ROUND_ENDS[-1])).cast("int")
+    learned = stored(lessons.select(tokenise("text").alias("ids"), part.alias("part")), "tokens")
+    model = untrained_model(codec(description.value).size, partial(count_pairs, learned.select("ids")))
+    shared = spark.sparkContext.broadcast((train_attention(model, learned), head_word, head_score))
 
     @F.arrow_udf("struct<words:bigint,head_known:bigint,head_score:double,rare:array<bigint>,score:double>")
     def read(texts: pa.Array) -> pa.Array:
         model, head_word, head_score = shared.value
-        reader = readers.setdefault(0, None) or readers.__setitem__(0, WordTokens(codec(description.value))) or readers[0]
+        reader = word_reader(description.value)
         out = []
         for first, last, data, offsets in text_slices(texts, 1 << 19):
             found, starts, ids, edges = reader.read(data, offsets)

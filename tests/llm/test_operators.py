@@ -187,21 +187,81 @@ def test_language_model_scores(documents, spark):
     assert all(r.score < 0 for r in got)
 
 
-def test_chances_of_all_tokens_sum_to_one():
-    ids = np.random.default_rng(0).integers(0, 300, 900)
-    model = language_model.train_attention(ids, np.array([0, 400, 900]), 400, steps=5)
-    total = sum(np.exp(model.log_chances(np.array([7, 9, t]), np.array([0, 3]))[2]) for t in range(400))
+@pytest.fixture(scope="module")
+def token_texts(spark):
+    """Made-up token ids: each token is followed by one of two others."""
+    rng, rows = random.Random(3), []
+    for n in range(400):
+        ids = [rng.randrange(300)]
+        while len(ids) < 60:
+            ids.append((ids[-1] * 7 + rng.randrange(2)) % 300)
+        rows.append((ids, n % 32))
+    return spark.createDataFrame(rows, "ids array<int>, part int").repartition(3).cache()
+
+
+@pytest.fixture(scope="module")
+def models(token_texts):
+    plain = language_model.untrained_model(400, lambda classes: language_model.count_pairs(token_texts.select("ids"), classes))
+    return plain, language_model.train_attention(plain, token_texts)
+
+
+def test_chances_of_all_tokens_sum_to_one(models):
+    total = sum(np.exp(models[1].log_chances(np.array([7, 9, t]), np.array([0, 3]))[2]) for t in range(400))
     assert abs(total - 1) < 1e-3
 
 
-def test_all_texts_teach_the_language_model(spark):
-    ids, edges, later = np.random.default_rng(0).integers(0, 300, 900), np.array([0, 400, 900]), [310, 311, 312] * 20
-    texts = spark.createDataFrame([(ids[:400].tolist(),), (ids[400:].tolist(),)] + [(later,)] * 300, "ids array<int>")
-    alone = language_model.train_attention(ids, edges, 400, steps=5)
-    counted = language_model.train_attention(ids, edges, 400, steps=5, pairs=lambda classes: language_model.count_pairs(texts, classes))
-    trained = language_model.train_on(counted, texts)
-    chances = [m.log_chances(np.array(later), np.array([0, 60])).sum() for m in (alone, counted, trained)]
-    assert chances == sorted(set(chances))
+def test_training_helps_on_other_texts(models, token_texts):
+    ids = [5]
+    while len(ids) < 200:
+        ids.append((ids[-1] * 7 + len(ids) % 3 % 2) % 300)
+    before, after = (m.log_chances(np.array(ids), np.array([0, 200])).mean() for m in models)
+    assert after > before + 0.3
+    untouched = language_model.train_attention(models[0], token_texts.limit(0))
+    assert all((untouched.weights[k] == v).all() for k, v in models[0].weights.items())
+
+
+def test_windows_score_like_plain_attention(models):
+    """Each token is scored once, from the tokens of its own text that its window shows."""
+    model, w = models[1], models[1].weights
+    edges, context, stride = [0, 5, 5, 75, 120], language_model.CONTEXT, language_model.STRIDE
+    ids = np.random.default_rng(1).integers(0, 300, edges[-1])
+    want = []
+    for at, token in enumerate(ids):
+        start = max(e for e in edges[:-1] if e <= at)
+        before = [399 if i == start else ids[i - 1] for i in range(at + 1)]
+        window = at // stride * stride - context
+        seen = [i for i in range(max(start, window), at + 1)]
+        query = w["embed"][before[at]] @ w["query"]
+        force = np.exp([query @ (w["embed"][before[i]] @ w["key"]) + w["distance"][at % stride, i - window] for i in seen])
+        state = w["embed"][before[at]] + sum(f * (w["embed"][before[i]] @ w["value"]) for f, i in zip(force / force.sum(), seen))
+        odds = np.exp(state @ w["classes"] + w["bias"])
+        own, previous = model.token_class[token], model.token_class[before[at]]
+        want.append(np.log(odds[own] / odds.sum()) + model.share[previous, model.share_column[token]])
+    assert np.allclose(model.log_chances(ids, np.array(edges)), want, atol=1e-3)
+
+
+def test_gradients_are_those_of_the_loss(models):
+    model = models[0]
+    ids = np.random.default_rng(2).integers(0, 300, 90)
+    inputs, texts, targets = language_model.windows(ids, np.array([0, 40, 90]), 399)
+    exact = {k: v.astype(float) for k, v in model.weights.items()}
+
+    def loss(weights):
+        tried = language_model.AttentionModel(weights, model.token_class, model.share, model.share_column)
+        logits = tried._attend(inputs, texts)["state"] @ weights["classes"] + weights["bias"]
+        chances = (logits - np.log(np.exp(logits).sum(axis=2, keepdims=True)))[targets >= 0]
+        return -chances[np.arange(len(chances)), model.token_class[targets[targets >= 0]]].mean()
+
+    tokens, gradients = model.gradients(inputs, texts, targets)
+    for name, gradient in gradients.items():
+        for _ in range(4):
+            at = np.unravel_index(np.abs(gradient).argmax(), gradient.shape)
+            own = (tokens[at[0]], at[1]) if name == "embed" else at
+            high, low = ({**exact, name: exact[name].copy()} for _ in range(2))
+            high[name][own] += 1e-4
+            low[name][own] -= 1e-4
+            assert abs((loss(high) - loss(low)) / 2e-4 - gradient[at]) < 1e-4
+            gradient[at] = 0
 
 
 def test_shards_are_even_and_numbered(documents, no_documents):
