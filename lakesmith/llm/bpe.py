@@ -67,9 +67,9 @@ class BytePairCodec:
         self.pair_key, self.pair_rank = keys[order], order
         self.merged = np.array([vocab[a + b] for a, b in pairs] + [0])
         self.specials = regex.compile("|".join(map(regex.escape, sorted(self.special, key=len, reverse=True)))) if self.special else None
-        self._forget()
+        self.forget()
 
-    def _forget(self) -> None:
+    def forget(self) -> None:
         """Remember the special tokens alone, each of which is one id."""
         self.known = {token: n for n, token in enumerate(self.special)}
         self.pool = np.array(list(self.special.values()), np.int64)
@@ -158,7 +158,7 @@ class BytePairCodec:
         if not pieces:
             return np.zeros(0, np.int64), np.zeros(0, np.int64)
         if len(self.known) > REMEMBERED_PIECES:
-            self._forget()
+            self.forget()
         new = list(set(pieces).difference(self.known))
         if new:
             self._learn(new)

@@ -40,7 +40,7 @@ ROUND_ENDS = (1, 2, 4, 8, 12, 18, 24, 32)
 BLOCK = 2048
 #: Most frequent words, whose counts every task holds.
 HEAD_WORDS = 50_000
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 100_000
 
 
 class WordTokens:
@@ -50,9 +50,9 @@ class WordTokens:
     def __init__(self, pieces: BytePairCodec):
         self.pieces = pieces
         self.end = pieces.size - 1
-        self._forget()
+        self.forget()
 
-    def _forget(self) -> None:
+    def forget(self) -> None:
         self.known: dict[int, int] = {}
         self.pool, self.start, self.length = np.array([self.end]), np.array([0]), np.array([1])
 
@@ -71,7 +71,8 @@ class WordTokens:
         begins, ends, first = find_spans(~WHITE[data], offsets)
         found = span_hashes(LOWER[data], begins, ends).view(np.int64)
         if len(self.known) > REMEMBERED_WORDS:
-            self._forget()
+            self.forget()
+            self.pieces.forget()
         coded = pa.array(found).dictionary_encode()
         distinct, word = coded.dictionary.to_numpy().tolist(), coded.indices.to_numpy()
         known = np.fromiter(map(self.known.get, distinct, repeat(-1)), np.int64, len(distinct))
