@@ -115,13 +115,33 @@ def range_width(messages: DataFrame) -> int | None:
     return longest["span"] * LONG_CONVERSATION // longest["n"] + 1 if longest and longest["n"] > LONG_CONVERSATION else None
 
 
+def in_reply_order(messages: DataFrame, width: int | None = None) -> DataFrame:
+    """Add ``position``: numbers from 0 without gaps through each thread (conv_id, thread_id),
+    by message_id, so that every message comes after the one it answers.
+
+    With ``width``, ids are cut into ranges so wide, so that no task orders all of a long thread.
+    """
+    thread = ["conv_id", "thread_id"]
+    if not width:
+        return messages.withColumn("position", F.row_number().over(Window.partitionBy(*thread).orderBy("message_id")) - 1)
+    ranged = messages.withColumn("part", F.floor(F.col("message_id") / width))
+    before = Window.partitionBy(*thread).orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = ranged.groupBy(*thread, "part").agg(F.count("*").alias("n")).withColumn("earlier", F.coalesce(F.sum("n").over(before), F.lit(0)))
+    sizes = sizes.select(F.col("conv_id").alias("of_conv"), F.col("thread_id").alias("of_thread"), F.col("part").alias("of_part"), "earlier")
+    within = F.row_number().over(Window.partitionBy(*thread, "part").orderBy("message_id")) - 1
+    same = same_message("thread_id", "of_conv", "of_thread") & (F.col("part") == F.col("of_part"))
+    numbered = ranged.withColumn("within", within).join(sizes, same)
+    return numbered.select(*messages.columns, (F.col("within") + F.col("earlier")).cast("int").alias("position"))
+
+
 def link_quotes(messages: DataFrame) -> DataFrame:
     """Order messages by who replies to whom and take the quotes out of their texts.
 
     ``messages`` has conv_id, message_id (its number in the conversation; later messages
     have greater ones), role and text. Returns conv_id, message_id, ``parent_id`` (the message it answers), ``thread_id``
-    (the first message of its chain of replies), ``position`` in that chain from 0, role
-    and the text without quotes. A message answers the one that it quotes at the lowest
+    (the first message of its chain of replies), ``depth`` (how many messages that chain has
+    before it), role, the text without quotes, and ``position``: sorted by it, a thread reads
+    as one conversation, without gaps and with every answer after what it answers. A message answers the one that it quotes at the lowest
     level found among earlier messages of its conversation: the one that holds most of what
     is quoted there, and of equals the latest. Each part of a quote counts for the last
     message before it that has that part. Messages that quote nothing known begin threads. Rows
@@ -170,12 +190,13 @@ def link_quotes(messages: DataFrame) -> DataFrame:
         if not going.limit(1).count():
             break
     chains = reduce(DataFrame.union, done).withColumnsRenamed({"conv_id": "of_conv", "message_id": "of_message"})
-    return parsed.join(chains, same_message("message_id", "of_conv", "of_message"), "left").select(
+    linked = parsed.join(chains, same_message("message_id", "of_conv", "of_message"), "left").select(
         "conv_id",
         "message_id",
         "parent_id",
         F.coalesce("above", "message_id").alias("thread_id"),
-        F.coalesce("steps", F.lit(0)).alias("position"),
+        F.coalesce("steps", F.lit(0)).alias("depth"),
         "role",
         F.col("own").alias("text"),
     )
+    return in_reply_order(linked, width)

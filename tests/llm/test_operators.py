@@ -293,7 +293,7 @@ def test_quotes_link_messages(spark):
     # Messages made up for the test.
     rows = [(1, 1, "user", "Hello  there"), (1, 2, "bot", "> hello there\n\nHi."), (1, 3, "user", ">> Hello there\n> Hi.\nBye"), (1, 4, "bot", "> gone\n>> Hi.\nLate"), (2, 5, "user", "> Hello there\nElsewhere"), (None, 6, None, None)]
     got = {r.message_id: r for r in threads.link_quotes(spark.createDataFrame(rows, "conv_id long, message_id long, role string, text string")).collect()}
-    assert {i: (r.parent_id, r.thread_id, r.position) for i, r in got.items()} == {1: (None, 1, 0), 2: (1, 1, 1), 3: (2, 1, 2), 4: (2, 1, 2), 5: (None, 5, 0), 6: (None, 6, 0)}
+    assert {i: (r.parent_id, r.thread_id, r.depth) for i, r in got.items()} == {1: (None, 1, 0), 2: (1, 1, 1), 3: (2, 1, 2), 4: (2, 1, 2), 5: (None, 5, 0), 6: (None, 6, 0)}
     assert got[3].text == "Bye"
 
 
@@ -315,6 +315,20 @@ def test_a_repeated_text_is_answered_where_it_stood_last(spark, monkeypatch, lon
     assert {r.message_id: r.parent_id for r in got if r.parent_id} == {3: 2, 8: 5, 9: 8}
 
 
+@pytest.mark.parametrize("long_conversation", [2, 50_000])
+def test_threads_read_in_reply_order(spark, monkeypatch, long_conversation):
+    monkeypatch.setattr(threads, "LONG_CONVERSATION", long_conversation)
+    # Messages made up for the test: two threads whose replies alternate, some to one message.
+    texts = ["Red", "Blue", "> Red\nRose", "> Blue\nSky", "> Red\nFire", "> Rose\nThorn", "> Blue\nSea", "> Fire\nSmoke"]
+    rows = [(c, i * 3, "user", t) for c in (1, None) for i, t in enumerate(texts, 1)]
+    got = threads.link_quotes(spark.createDataFrame(rows, "conv_id long, message_id long, role string, text string")).collect()
+    assert len(got) == len(rows)
+    for conversation in (1, None):
+        told = [[r.text for r in sorted(got, key=lambda r: r.position) if (r.conv_id, r.thread_id) == (conversation, first)] for first in (3, 6)]
+        assert told == [["Red", "Rose", "Fire", "Thorn", "Smoke"], ["Blue", "Sky", "Sea"]]
+        assert sorted(r.position for r in got if r.conv_id == conversation) == [0, 0, 1, 1, 2, 2, 3, 4]
+
+
 def test_parts_of_messages_are_found(spark):
     # Messages made up for the test.
     texts = [
