@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakesmith.sources import read_table
-from lakesmith.streaming import read_daily_counts, start_city_stats, start_daily_counts, start_drop_ingest
+from lakesmith.streaming import read_daily_counts, start_city_stats, start_corrected_city_stats, start_daily_counts, start_drop_ingest
 from lakesmith.tables import CUSTOMER_ROWS_SCHEMA
 
 
@@ -48,6 +48,37 @@ def test_city_stats_stream_counts_each_file_once(spark, scratch):
     assert sum(r.customer_count for r in read_table(spark, out).collect()) == 8
 
 
+def test_retried_drops_replace_their_figures(spark, scratch):
+    """After every file the table equals one computed anew from the highest tries so far."""
+    landing, out, ckpt = f"{scratch}/landing", f"{scratch}/stats", f"{scratch}/ckpt"
+    # Landings made up for the test: (drop day, try, rows as city, age, salary).
+    files = [
+        (1, 1, [("Oslo", "25", "10"), ("Oslo", "25", "90"), ("", "40", "n/a"), ("Rome", "70", "5")]),
+        (2, 2, [("Oslo", "29", "50"), (None, None, None)]),
+        (1, 3, [("Oslo", "25", "40")]),
+        (1, 2, [("Oslo", "25", "999"), ("Bern", "25", "1")]),
+        (2, 1, [("Rome", "70", "7")]),
+    ]
+    landed = {}
+    for day, attempt, people in files:
+        key, date = f"s3a://b/raw/customers/2024-01-0{day}/customers_1_try{attempt}.csv", dt.date(2024, 1, day)
+        rows = [(key, date, dt.datetime(2024, 1, day, 5, tzinfo=dt.UTC), n, str(n), "N", age, city, salary, None) for n, (city, age, salary) in enumerate(people, 1)]
+        spark.createDataFrame(rows, CUSTOMER_ROWS_SCHEMA).repartition(2).write.mode("append").parquet(landing)
+        _run(start_corrected_city_stats(spark, landing, out, ckpt, max_files_per_trigger=1))
+        landed[day] = max(landed.get(day, (0, [])), (attempt, people))
+        groups = {}
+        for city, age, salary in (person for _, kept in landed.values() for person in kept):
+            band = "Young" if age and int(age) < 30 else "Middle" if age and int(age) < 50 else "Senior"
+            groups.setdefault((city or None, band), []).append(float(salary) if salary and salary.isdigit() else None)
+        want = {}
+        for group, salaries in groups.items():
+            known = [s for s in salaries if s is not None]
+            want[group] = (len(salaries), sum(known) / len(known), min(known), max(known)) if known else (len(salaries), None, None, None)
+        assert {(r[0], r[1]): tuple(r[2:]) for r in read_table(spark, out).collect()} == want
+    _run(start_corrected_city_stats(spark, landing, out, ckpt))
+    assert {(r[0], r[1]): tuple(r[2:]) for r in read_table(spark, out).collect()} == want
+
+
 def test_daily_counts_close_days_and_drop_late_files(spark, scratch):
     landing, out, ckpt = f"{scratch}/landing", f"{scratch}/daily", f"{scratch}/ckpt"
     waves = [
