@@ -45,8 +45,17 @@ def current_rows(rows: DataFrame, payload: tuple[str, ...] = PAYLOAD) -> DataFra
     Columns: ``cid`` and the winner's order and ``payload`` fields, plus
     ``row_count`` (counted rows of that id). Only these fields are read and shuffled.
     """
-    valid = with_customer_id(latest_tries(rows))
-    picked = valid.groupBy("cid").agg(_winner(payload), F.count(F.lit(1)).alias("row_count"))
+    return merge_current(one_each(latest_tries(rows), payload), payload)
+
+
+def one_each(rows: DataFrame, payload: tuple[str, ...] = PAYLOAD) -> DataFrame:
+    """Each row with a valid id as the current row of a customer who has no other."""
+    return with_customer_id(rows).select("cid", *ORDER, *payload, F.lit(1).cast("bigint").alias("row_count"))
+
+
+def merge_current(current: DataFrame, payload: tuple[str, ...] = PAYLOAD) -> DataFrame:
+    """One current row per customer out of those found in separate sets of files."""
+    picked = current.groupBy("cid").agg(_winner(payload), F.sum("row_count").alias("row_count"))
     return picked.select("cid", *[F.col(f"w.{c}").alias(c) for c in (*ORDER, *payload)], "row_count")
 
 
@@ -244,8 +253,10 @@ __all__ = [
     "drop_contributions",
     "invalid_id_rows",
     "keep_highest_try",
+    "merge_current",
     "merge_deletions",
     "merge_state",
+    "one_each",
     "snapshot_as_of",
     "snapshot_from_state",
     "version_at_deletion",

@@ -20,6 +20,12 @@ from lakesmith.operators.joins import join_checked
 from lakesmith.tables import CUSTOMER_FIELDS
 
 
+def best_tries(files: DataFrame) -> DataFrame:
+    """Of files with their ``drop`` and ``try``, those with the highest try of their drop."""
+    best = F.max("try").over(Window.partitionBy("drop"))
+    return files.withColumn("best", best).where("try = best").drop("best")
+
+
 def landed_files(rows: DataFrame) -> DataFrame:
     """One row per landed file: ``object_key``, its drop key and try number."""
     return (
@@ -35,9 +41,7 @@ def kept_files(rows: DataFrame) -> DataFrame:
     The choice is made on the one-row-per-file table (a window over the few
     tries of each drop), so the key parsing runs once per file, not per row.
     """
-    files = landed_files(rows)
-    best = F.max("try").over(Window.partitionBy("drop"))
-    return files.withColumn("best", best).filter(F.col("try") == F.col("best")).select("object_key")
+    return best_tries(landed_files(rows)).select("object_key")
 
 
 def superseded_files(rows: DataFrame) -> DataFrame:
@@ -139,21 +143,26 @@ def _line_fingerprint():
     return F.xxhash64("line_no", *[F.col(c).isNull() for c in CUSTOMER_FIELDS], *[F.col(c) for c in CUSTOMER_FIELDS])
 
 
+def file_contents(rows: DataFrame) -> DataFrame:
+    """Per landed file: its dates, rows and an order-free fingerprint (XOR of per-line
+    hashes), by which a file that is sent again unchanged is known."""
+    return rows.groupBy("object_key").agg(
+        F.max("drop_date").alias("drop_date"),
+        F.max("landed_at").alias("landed_at"),
+        F.count(F.lit(1)).alias("rows"),
+        F.bit_xor(_line_fingerprint()).alias("fp"),
+    )
+
+
 def retry_consistency(rows: DataFrame) -> DataFrame:
     """Drops landed more than once: how many tries, their row counts, and
     whether every try holds the same lines (line numbers and text) in the same
     places. A retry should re-send the file unchanged; a mismatch means the
     highest try silently differs from what was first delivered.
 
-    Each file is reduced to its row count and an order-free fingerprint (XOR
-    of per-line hashes) before the per-drop comparison.
+    Each file is reduced to its row count and fingerprint before the per-drop comparison.
     """
-    per_file = rows.groupBy("object_key").agg(
-        F.max("drop_date").alias("drop_date"),
-        F.count(F.lit(1)).alias("rows"),
-        F.bit_xor(_line_fingerprint()).alias("fp"),
-    )
-    per_drop = per_file.groupBy(drop_key("object_key").alias("drop")).agg(
+    per_drop = file_contents(rows).groupBy(drop_key("object_key").alias("drop")).agg(
         F.max("drop_date").alias("drop_date"),
         F.count(F.lit(1)).alias("tries"),
         F.min("rows").alias("min_rows"),

@@ -1,38 +1,47 @@
 """Keyed customer tables: the upserted current-state table, the change history
 and the validated/quarantined split of landed rows.
 
-The upsert keeps a state table with one row per (customer, drop) - the drop's
-highest try seen so far, its row count and the customer's best row in it -
-partitioned by drop date, and derives the keyed snapshot from it. Merging is
-order-free and idempotent. Without a transactional table format, new versions
-are checkpointed to the shared folder first (cutting their lineage from the
-tables they replace), then written over the old ones.
+The upsert compares arriving rows with the stored current rows. A new version of the
+keyed table is written beside the old one and notes which files it holds, so a file
+that comes again unchanged costs nothing. The landed rows are kept too: when a later
+try replaces a merged file, the customers of that file are derived from them anew.
+Merging is order-free and idempotent.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lakesmith import tables
+from lakesmith.functions.paths import drop_key, try_number
 from lakesmith.functions.stamps import month_bounds, month_label
 from lakesmith.operators.customers import changes_by_month
 from lakesmith.operators.customers import customer_versions as versions_of
 from lakesmith.operators.customers import (
-    STATE_COLUMNS,
-    drop_contributions,
+    ORDER,
+    PAYLOAD,
     invalid_id_rows,
-    keep_highest_try,
+    merge_current,
     merge_deletions,
-    snapshot_from_state,
+    one_each,
+    with_customer_id,
     without_deleted,
 )
+from lakesmith.operators.customers import current_rows as current_customers
+from lakesmith.operators.drops import best_tries, file_contents, latest_tries
 from lakesmith.operators.joins import join_checked
 from lakesmith.operators.quality import split_valid, validate_rows
 from lakesmith.plans.sql_parts import current_rows, customer_id, kept_rows, rejection_reason
 from lakesmith.session import ensure_checkpoint_dir, new_run_dir
 from lakesmith.sinks.tables import stored_schema, write_table
+from lakesmith.sinks.versions import notes_path, replace_files, version_folders
 from lakesmith.sources.parquet import read_table
+from lakesmith.tables import CUSTOMER_FIELDS
+
+# The note of a keyed table's version that lists the files merged into it.
+MERGED_FILES = "merged-files"
 
 
 def upsert_batch(
@@ -44,52 +53,72 @@ def upsert_batch(
 ) -> DataFrame:
     """Merge one batch of landed rows into the keyed table; returns the snapshot.
 
-    The state is partitioned by drop date, and a batch rewrites only the drop
-    dates it carries (dynamic partition overwrite), so a daily merge costs the
-    size of the day, not of the whole history. The snapshot is recomputed only
-    for the customers on those drop dates; everyone else's row is kept as stored.
-    Whatever is read from a table about to be replaced (the stored partitions
-    of those dates, the old snapshot) is checkpointed to the shared folder
-    first, cutting the lineage to the files being overwritten. Rows without a valid id are
-    written aside to ``rejected_path``, replacing that batch's drop dates there.
+    ``state_path`` collects the rows of the merged files, and the keyed table at
+    ``snapshot_path`` has versions (see ``sinks.versions``), so a job that stops leaves
+    the table as it was and can be run again. Rows without a valid id are
+    written aside to ``rejected_path``, replacing those that the same files set aside before.
     """
     ensure_checkpoint_dir(spark)
-    # Reused below; a lost cache block is recomputed from the batch itself.
-    incoming = drop_contributions(batch_rows).persist()
-    schema = incoming.schema
-    dates = [r[0] for r in incoming.select("drop_date").distinct().collect()]
-    touched = incoming.select("cid")
-    if dates and stored_schema(spark, state_path) is not None:
-        stored = read_table(spark, state_path, schema=schema).filter(F.col("drop_date").isin(dates)).checkpoint()
-        # Read from the checkpoint, not from the partitions about to be replaced.
-        merged = keep_highest_try(stored.select(*STATE_COLUMNS).unionByName(incoming.select(*STATE_COLUMNS)))
-        # Customers of a superseded try change too, even when the new try lacks them.
-        touched = touched.unionByName(stored.select("cid"))
-    else:
-        merged = incoming
-    touched = touched.filter(F.col("cid").isNotNull()).distinct()
-    write_table(merged, state_path, partition_by=("drop_date",), partition_overwrite="dynamic")
     if rejected_path:
-        rejected = invalid_id_rows(batch_rows)
-        if stored_schema(spark, rejected_path) is not None:
-            # Other files of these drop dates keep the rows they set aside.
-            days = [r[0] for r in batch_rows.select("drop_date").distinct().collect()]
-            held = read_table(spark, rejected_path, schema=rejected.schema).filter(F.col("drop_date").isin(days))
-            others = held.join(batch_rows.select("object_key").distinct(), "object_key", "left_anti")
-            rejected = rejected.unionByName(others.select(*rejected.columns).checkpoint())
-        write_table(rejected, rejected_path, partition_by=("drop_date",), partition_overwrite="dynamic")
-
-    state = read_table(spark, state_path, schema=schema)
-    if stored_schema(spark, snapshot_path) is None:
-        # No snapshot yet, or one lost to a failed overwrite: the state holds every customer.
-        fresh = snapshot_from_state(state)
-    else:
-        fresh = snapshot_from_state(join_checked(state, touched, "cid", "left_semi"))
-        untouched = join_checked(read_table(spark, snapshot_path), touched.withColumnRenamed("cid", "id"), "id", "left_anti")
-        fresh = untouched.unionByName(fresh)
-    write_table(fresh.checkpoint(), snapshot_path)
-    incoming.unpersist()
-    return read_table(spark, snapshot_path)
+        _set_aside(spark, batch_rows, rejected_path)
+    rows = batch_rows.select(*ORDER, *CUSTOMER_FIELDS)
+    folder = version_folders(spark, snapshot_path)[0]
+    notes, earlier = notes_path(folder, MERGED_FILES), stored_schema(spark, state_path) is not None
+    if stored_schema(spark, notes) is None:
+        rows.write.mode("append").parquet(state_path)
+        # No keyed table yet, or one that was lost: the collected rows hold every customer.
+        if earlier:
+            rows = _collected(spark, state_path, rows.schema)
+        return _publish(spark, current_customers(rows), snapshot_path, best_tries(_files(rows)))
+
+    known = read_table(spark, notes)
+    arrived = join_checked(_files(rows), known, known.columns, "left_anti").select(*known.columns)
+    files = known.withColumn("new", F.lit(False)).unionByName(arrived.withColumn("new", F.lit(True)))
+    files = best_tries(files).checkpoint()
+    new = files.where("new").drop("new")
+    if new.isEmpty():
+        return _keyed(spark, folder)
+    taken = join_checked(rows, new.select("object_key"), "object_key", "left_semi")
+    taken.select(*rows.columns).write.mode("append").parquet(state_path)
+    # Merged files that came again with other rows, or that a later try replaces.
+    changed = known.join(files.where("not new"), "object_key", "left_anti").unionByName(known.join(new, "object_key", "left_semi"))
+    changed = changed.select("object_key").distinct().checkpoint()
+    current = read_table(spark, folder)
+    arriving = one_each(taken)
+    if not changed.isEmpty():
+        state = _collected(spark, state_path, rows.schema)
+        again = with_customer_id(join_checked(state, changed, "object_key", "left_semi")).select("cid").distinct().checkpoint()
+        current, arriving = (join_checked(x, again, "cid", "left_anti") for x in (current, arriving))
+        current = current.unionByName(join_checked(one_each(latest_tries(state)), again, "cid", "left_semi"))
+    return _publish(spark, merge_current(current.unionByName(arriving)), snapshot_path, files.drop("new").dropDuplicates(["object_key"]))
+
+
+def _files(rows: DataFrame) -> DataFrame:
+    return file_contents(rows).withColumns({"drop": drop_key("object_key"), "try": try_number("object_key")})
+
+
+def _collected(spark: SparkSession, state_path: str, schema: T.StructType) -> DataFrame:
+    """The rows of all merged files; those of a file that came more than once count once."""
+    return read_table(spark, state_path, schema=schema).dropDuplicates(["object_key", "line_no"])
+
+
+def _publish(spark: SparkSession, current: DataFrame, path: str, files: DataFrame) -> DataFrame:
+    return _keyed(spark, replace_files(current, path, notes={MERGED_FILES: files}))
+
+
+def _keyed(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder).select(F.col("cid").alias("id"), *PAYLOAD, "drop_date", "landed_at", "row_count")
+
+
+def _set_aside(spark: SparkSession, batch_rows: DataFrame, path: str) -> None:
+    rejected = invalid_id_rows(batch_rows)
+    if stored_schema(spark, path) is not None:
+        # Other files of these drop dates keep the rows they set aside.
+        days = [r[0] for r in batch_rows.select("drop_date").distinct().collect()]
+        held = read_table(spark, path, schema=rejected.schema).filter(F.col("drop_date").isin(days))
+        others = held.join(batch_rows.select("object_key").distinct(), "object_key", "left_anti")
+        rejected = rejected.unionByName(others.select(*rejected.columns).checkpoint())
+    write_table(rejected, path, partition_by=("drop_date",), partition_overwrite="dynamic")
 
 
 def customer_snapshot_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ A table without a log is the plain folder. One job at a time may write a table.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,13 +37,24 @@ def version_folders(spark: SparkSession, path: str) -> list[str]:
     return [f"{path}/{VERSIONS}/{r['folder']}" for r in entries] + [path]
 
 
-def replace_files(df: DataFrame, path: str, partition_by: tuple[str, ...]) -> str:
-    """Make the rows of ``df``, written as it is partitioned, the table at ``path``; returns their folder."""
+def replace_files(df: DataFrame, path: str, partition_by: tuple[str, ...] = (), notes: Mapping[str, DataFrame] | None = None) -> str:
+    """Make the rows of ``df``, written as it is partitioned, the table at ``path``; returns their folder.
+
+    ``notes`` are small tables about this version, which appear together with it (see ``notes_path``).
+    """
     spark, folder = df.sparkSession, f"files-{uuid.uuid4().hex}"
     version = len(version_folders(spark, path))
-    df.write.partitionBy(*partition_by).parquet(f"{path.rstrip('/')}/{VERSIONS}/{folder}")
+    written = f"{path.rstrip('/')}/{VERSIONS}/{folder}"
+    df.write.partitionBy(*partition_by).parquet(written)
+    for name, note in (notes or {}).items():
+        note.write.parquet(notes_path(written, name))
     switch_to(spark, path, version, folder)
-    return f"{path.rstrip('/')}/{VERSIONS}/{folder}"
+    return written
+
+
+def notes_path(folder: str, name: str) -> str:
+    """Where a version's note is kept; readers of the table pass over it."""
+    return f"{folder}/_notes/{name}"
 
 
 def switch_to(spark: SparkSession, path: str, version: int, folder: str) -> None:

@@ -303,6 +303,21 @@ def test_upsert_rebuilds_a_lost_snapshot_and_keeps_rejected_rows(spark, scratch)
     assert sorted(r.id for r in spark.read.parquet(f"{scratch}/rejected").collect()) == ["!", "?"]
 
 
+def test_a_file_merged_again_unchanged_writes_nothing(spark, scratch):
+    rows = _state_rows(spark)
+    first = upsert_batch(spark, rows, f"{scratch}/state", f"{scratch}/now")
+    again = upsert_batch(spark, rows.where(F.col("drop_date") == D1), f"{scratch}/state", f"{scratch}/now")
+    assert again.inputFiles() == first.inputFiles()
+    assert sorted((r.id, r.age, r.row_count) for r in again.collect()) == [(7, "31", 2), (8, "40", 1)]
+
+
+def test_upsert_of_a_file_that_arrives_in_parts(spark, scratch):
+    rows = _landed(spark, [(K1, D1, 2, n, (i, "A", "30", "X", "1", None)) for n, i in enumerate(("1", "2", "1", "3"), 1)])
+    for part in (F.col("line_no") < 3, F.col("line_no") > 2, F.col("line_no") < 3):
+        got = upsert_batch(spark, rows.where(part), f"{scratch}/state", f"{scratch}/now")
+    assert sorted((r.id, r.row_count) for r in got.collect()) == [(1, 2), (2, 1), (3, 1)]
+
+
 def test_retries_that_move_a_value_are_told_apart(spark):
     again = K1.replace("_try1", "_try2")
     rows = _landed(spark, [(K1, D1, 2, 1, ("1", "A", None, "X", "1", None)), (again, D1, 3, 1, ("1", None, "A", "X", "1", None))])
