@@ -63,10 +63,14 @@ def latest_tries(rows: DataFrame) -> DataFrame:
 
 def dedup_lines(rows: DataFrame) -> DataFrame:
     """Within each file, lines with equal text fields (NULL equal to NULL) count
-    once; the lowest ``line_no`` stays. Equal lines of different files stay."""
+    once; the lowest ``line_no`` stays. Equal lines of different files stay.
+
+    Few lines are repeated, so they are dealt out before they are grouped: otherwise each
+    task would hold nearly all the lines that it reads.
+    """
     file_cols = [c for c in ("object_key", "drop_date", "landed_at") if c in rows.columns]
     fields = [c for c in CUSTOMER_FIELDS if c in rows.columns]
-    return rows.groupBy(*file_cols, *fields).agg(F.min("line_no").alias("line_no"))
+    return rows.repartition(*file_cols, *fields).groupBy(*file_cols, *fields).agg(F.min("line_no").alias("line_no"))
 
 
 def drop_dedup(rows: DataFrame) -> DataFrame:

@@ -76,3 +76,9 @@ def test_month_batches_prune_at_the_scan(spark, tables_dir):
 def test_snapshot_cutoff_reaches_the_scan(spark, tables_dir):
     text = plan(landing.customer_snapshot_as_of(spark, tables_dir))
     assert re.search(r"PushedFilters: \[[^\]]*LessThanOrEqual\(landed_at", text)
+
+
+@pytest.mark.parametrize("report", [landing.drop_dedup])
+def test_lines_are_dealt_out_before_they_are_grouped(spark, tables_dir, report):
+    # Else each task holds nearly all the lines that it reads.
+    assert "REPARTITION_BY_COL" in plan(report(spark, tables_dir))
