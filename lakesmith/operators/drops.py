@@ -182,7 +182,8 @@ def repeated_lines_by_file(rows: DataFrame) -> DataFrame:
     """Files holding repeated lines (equal text fields, NULL equal to NULL):
     rows, distinct lines and the repeats that de-duplication removes."""
     fields = [c for c in CUSTOMER_FIELDS if c in rows.columns]
-    per_line = rows.groupBy("object_key", *fields).agg(F.count(F.lit(1)).alias("n"))
+    # Dealt out before they are grouped, as in ``dedup_lines``.
+    per_line = rows.repartition("object_key", *fields).groupBy("object_key", *fields).agg(F.count(F.lit(1)).alias("n"))
     per_file = per_line.groupBy("object_key").agg(
         F.sum("n").cast("bigint").alias("rows"), F.count(F.lit(1)).alias("distinct_lines")
     )

@@ -78,7 +78,7 @@ def test_snapshot_cutoff_reaches_the_scan(spark, tables_dir):
     assert re.search(r"PushedFilters: \[[^\]]*LessThanOrEqual\(landed_at", text)
 
 
-@pytest.mark.parametrize("report", [landing.drop_dedup, landing.monthly_city_stats])
+@pytest.mark.parametrize("report", [landing.drop_dedup, landing.repeated_lines_by_file, landing.monthly_city_stats])
 def test_lines_are_dealt_out_before_they_are_grouped(spark, tables_dir, report):
     # Else each task holds nearly all the lines that it reads.
     assert "REPARTITION_BY_COL" in plan(report(spark, tables_dir))
