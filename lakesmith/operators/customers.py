@@ -3,9 +3,9 @@ point-in-time snapshot, a keyed upsert state and the change history.
 
 The current row of a customer is the one with the latest drop date, then the
 later landing, the greater object key and the greater line number. It is picked
-with ``max`` over a struct whose leading fields are that order, a decomposable
-aggregate: each task keeps one candidate per id before the shuffle, so a
-customer with very many rows is reduced map-side.
+with ``max`` over a struct whose leading fields are that order. Spark sorts rows for
+such a maximum, so they are dealt out by customer first: otherwise each task would
+sort all rows that it reads. A customer with very many rows is reduced in parts.
 """
 
 from __future__ import annotations
@@ -23,6 +23,8 @@ from lakesmith.operators.joins import join_checked
 
 ORDER = ("drop_date", "landed_at", "object_key", "line_no")
 PAYLOAD = ("name", "age", "city", "salary", "tier")
+#: Rows from which on a customer is reduced in parts, and how many parts.
+BUSY_ROWS, BUSY_PARTS = 1_000_000, 256
 
 
 def with_customer_id(rows: DataFrame, out: str = "cid") -> DataFrame:
@@ -55,8 +57,23 @@ def one_each(rows: DataFrame, payload: tuple[str, ...] = PAYLOAD) -> DataFrame:
 
 def merge_current(current: DataFrame, payload: tuple[str, ...] = PAYLOAD) -> DataFrame:
     """One current row per customer out of those found in separate sets of files."""
-    picked = current.groupBy("cid").agg(_winner(payload), F.sum("row_count").alias("row_count"))
-    return picked.select("cid", *[F.col(f"w.{c}").alias(c) for c in (*ORDER, *payload)], "row_count")
+    busy = busy_customers(current)
+    if busy:
+        part = F.pmod(F.xxhash64("object_key", "line_no"), F.lit(BUSY_PARTS))
+        reduced = _pick(current.where(F.col("cid").isin(busy)).withColumn("part", part), ("cid", "part"), payload)
+        current = current.where(~F.col("cid").isin(busy)).unionByName(reduced.drop("part"))
+    return _pick(current, ("cid",), payload)
+
+
+def _pick(current: DataFrame, keys: tuple[str, ...], payload: tuple[str, ...]) -> DataFrame:
+    picked = current.repartition(*keys).groupBy(*keys).agg(_winner(payload), F.sum("row_count").alias("row_count"))
+    return picked.select(*keys, *[F.col(f"w.{c}").alias(c) for c in (*ORDER, *payload)], "row_count")
+
+
+def busy_customers(rows: DataFrame) -> list[int]:
+    """Customers with over ``BUSY_ROWS`` rows, found by a sketch that reads all rows."""
+    found = rows.agg(F.expr("approx_top_k(cid, 100, 10000)").alias("top")).first()["top"]
+    return [t["item"] for t in found or [] if t["count"] > BUSY_ROWS]
 
 
 def snapshot_as_of(rows: DataFrame, as_of: str | dt.datetime) -> DataFrame:

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakesmith import tables
+from lakesmith.operators import customers
 from lakesmith.operators.customers import customer_versions
 from lakesmith.plans import landing, snapshots
 from tests.compare import compare
@@ -65,3 +66,11 @@ def test_skewed_reports_match_reference(spark, skewed_dir, name):
     sql = getattr(landing, f"{name.upper()}_SQL")
     diff = compare(report(spark, skewed_dir), sql, skewed_dir)
     assert diff is None, diff
+
+
+def test_busy_customer_is_reduced_in_parts(spark, skewed_dir, monkeypatch):
+    monkeypatch.setattr(customers, "BUSY_ROWS", 5000)
+    rows = tables.load(spark, skewed_dir, tables.CUSTOMER_ROWS)
+    assert customers.busy_customers(customers.one_each(rows)) == [42]
+    diff = compare(landing.customer_snapshot_as_of(spark, skewed_dir), landing.CUSTOMER_SNAPSHOT_AS_OF_SQL, skewed_dir)
+    assert diff is None, diff
