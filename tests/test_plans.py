@@ -84,7 +84,7 @@ def test_lines_are_dealt_out_before_they_are_grouped(spark, tables_dir, report):
     assert "REPARTITION_BY_COL" in plan(report(spark, tables_dir))
 
 
-@pytest.mark.parametrize("report", [landing.customer_snapshot_as_of, landing.current_city_stats])
+@pytest.mark.parametrize("report", [landing.customer_snapshot_as_of, landing.current_city_stats, landing.duplicate_customers])
 def test_rows_are_dealt_out_before_current_ones_are_picked(spark, tables_dir, report):
     # Else each task sorts all the rows that it reads.
     assert "REPARTITION_BY_COL" in plan(report(spark, tables_dir))
