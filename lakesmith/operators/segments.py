@@ -12,6 +12,8 @@ from lakesmith.operators.customers import current_rows
 
 #: Clusterings from different first centres, of which the tightest is used.
 TRIES = 6
+#: Different points that one task goes through in each pass.
+TASK_POINTS = 50_000
 
 
 def customer_segments(rows: DataFrame, k: int = 5, tries: int = TRIES) -> DataFrame:
@@ -37,7 +39,8 @@ def customer_segments(rows: DataFrame, k: int = 5, tries: int = TRIES) -> DataFr
             scaled.append((value - mean) / ((max(second / total - mean * mean, 0.0) ** 0.5) or 1.0))
         features = array_to_vector(F.array(*scaled))
         search = KMeans(k=k, maxIter=200, tol=1e-5, weightCol="n", predictionCol="segment")
-        placed = points.withColumn("features", features)
+        # A search makes hundreds of passes, so points are put together in few tasks.
+        placed = points.repartition(-(-different // TASK_POINTS)).withColumn("features", features)
         models = [search.copy().setSeed(seed).fit(placed) for seed in range(tries)]
         best = min(models, key=lambda m: m.summary.trainingCost)
         return best.transform(current.withColumn("features", features)).select("id", "segment")

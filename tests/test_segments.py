@@ -5,6 +5,7 @@ import datetime as dt
 import numpy as np
 import pytest
 
+from lakesmith.operators import segments
 from lakesmith.operators.segments import customer_segments
 from lakesmith.tables import CUSTOMER_ROWS_SCHEMA
 
@@ -50,3 +51,11 @@ def test_segments_are_tight(spark, clumps):
 def test_few_customers(spark):
     assert customer_segments(landed(spark, [(30, 100)] * 3)).select("segment").distinct().count() == 1
     assert customer_segments(landed(spark, [(None, 100)])).count() == 0
+
+
+def test_few_points_are_few_tasks(spark, monkeypatch):
+    """Each search makes hundreds of passes, which would be slow over many small parts."""
+    parts, fit = [], segments.KMeans.fit
+    monkeypatch.setattr(segments.KMeans, "fit", lambda self, df: parts.append(df.rdd.getNumPartitions()) or fit(self, df))
+    customer_segments(landed(spark, [(20 + i % 50, 100 + i) for i in range(300)]))
+    assert set(parts) == {1}
