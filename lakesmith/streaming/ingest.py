@@ -23,8 +23,6 @@ from lakesmith.sources.csv import CSV_DIALECT, CUSTOMER_CSV_SCHEMA
 from lakesmith.tables import CUSTOMER_ROWS_SCHEMA
 
 DETAIL_PARTITIONS = ("city", "year_month")
-# Most files that a micro-batch adds to a partition of the detail table.
-FILES_PER_PARTITION = 4
 
 
 # The drop date folder inside a landed file's key: .../YYYY-MM-DD/<file>.
@@ -97,8 +95,8 @@ def start_drop_ingest(
     stream = landed_stream(spark, landing_path, schema, fmt, max_files_per_trigger)
     writer = (
         detail_rows(stream)
-        # One task writes a city's month; a busy city is spread over a few by its files.
-        .repartition(*DETAIL_PARTITIONS, F.pmod(F.xxhash64("object_key"), F.lit(FILES_PER_PARTITION)))
+        # One task writes a city's month, so that a batch adds one file to it; a busy one is split.
+        .hint("rebalance", *DETAIL_PARTITIONS)
         .writeStream.format("parquet")
         .outputMode("append")
         .option("checkpointLocation", checkpoint_path)

@@ -38,6 +38,14 @@ def test_ingest_survives_restarts_without_repeats(spark, scratch):
     assert back.select("object_key", "line_no").distinct().count() == 8
 
 
+def test_a_batch_adds_one_file_to_a_small_partition(spark, scratch):
+    wave = _wave(spark, dt.date(2024, 1, 1), 2, 40)
+    wave = wave.withColumn("object_key", F.concat("object_key", (F.col("line_no") % 10).cast("string")))
+    wave.write.parquet(f"{scratch}/landing")
+    _run(start_drop_ingest(spark, f"{scratch}/landing", f"{scratch}/detail", f"{scratch}/ckpt"))
+    assert len(glob.glob(f"{scratch}/detail/city=X/year_month=2024-01/*.parquet")) == 1
+
+
 def test_city_stats_stream_counts_each_file_once(spark, scratch):
     landing, out, ckpt = f"{scratch}/landing", f"{scratch}/stats", f"{scratch}/ckpt"
     _wave(spark, dt.date(2024, 1, 1), 2, 4).write.mode("append").parquet(landing)
