@@ -16,6 +16,7 @@ from lakesmith.functions.numbers import parse_id
 from lakesmith.functions.paths import drop_key, try_number
 from lakesmith.functions.stamps import month_label, utc_date
 from lakesmith.functions.text import tier_key
+from lakesmith.operators.dealing import deal_out
 from lakesmith.operators.joins import join_checked
 from lakesmith.tables import CUSTOMER_FIELDS
 
@@ -70,7 +71,7 @@ def dedup_lines(rows: DataFrame) -> DataFrame:
     """
     file_cols = [c for c in ("object_key", "drop_date", "landed_at") if c in rows.columns]
     fields = [c for c in CUSTOMER_FIELDS if c in rows.columns]
-    return rows.repartition(*file_cols, *fields).groupBy(*file_cols, *fields).agg(F.min("line_no").alias("line_no"))
+    return deal_out(rows, (*file_cols, *fields), rows.count()).groupBy(*file_cols, *fields).agg(F.min("line_no").alias("line_no"))
 
 
 def drop_dedup(rows: DataFrame) -> DataFrame:
@@ -183,7 +184,7 @@ def repeated_lines_by_file(rows: DataFrame) -> DataFrame:
     rows, distinct lines and the repeats that de-duplication removes."""
     fields = [c for c in CUSTOMER_FIELDS if c in rows.columns]
     # Dealt out before they are grouped, as in ``dedup_lines``.
-    per_line = rows.repartition("object_key", *fields).groupBy("object_key", *fields).agg(F.count(F.lit(1)).alias("n"))
+    per_line = deal_out(rows, ("object_key", *fields), rows.count()).groupBy("object_key", *fields).agg(F.count(F.lit(1)).alias("n"))
     per_file = per_line.groupBy("object_key").agg(
         F.sum("n").cast("bigint").alias("rows"), F.count(F.lit(1)).alias("distinct_lines")
     )

@@ -8,10 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakesmith import tables
-from lakesmith.operators import customers
+from lakesmith.operators import customers, dealing
 from lakesmith.operators.customers import customer_versions
 from lakesmith.plans import landing, snapshots
 from tests.compare import compare
+from tests.test_plans import plan
 
 FILES = 40
 LINES = 600
@@ -74,3 +75,12 @@ def test_busy_customer_is_reduced_in_parts(spark, skewed_dir, monkeypatch):
     assert customers.busy_customers(customers.one_each(rows)) == [42]
     diff = compare(landing.customer_snapshot_as_of(spark, skewed_dir), landing.CUSTOMER_SNAPSHOT_AS_OF_SQL, skewed_dir)
     assert diff is None, diff
+
+
+@pytest.mark.parametrize("name, tasks", [("drop_dedup", 24), ("repeated_lines_by_file", 26), ("monthly_city_stats", 24)])
+def test_more_lines_are_dealt_to_more_tasks(spark, skewed_dir, monkeypatch, name, tasks):
+    monkeypatch.setattr(dealing, "TASK_ROWS", 1000)
+    report = getattr(landing, name)(spark, skewed_dir)
+    assert f", {tasks}), REPARTITION_BY_NUM" in plan(report)
+    diff = compare(report, getattr(landing, f"{name.upper()}_SQL"), skewed_dir)
+    assert diff is None, diff
