@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from lakesmith.functions.numbers import parse_id
 from lakesmith.functions.paths import drop_key, try_number
 from lakesmith.functions.stamps import parse_run_ts, run_stamp
+from lakesmith.operators.dealing import deal_out
 from lakesmith.operators.drops import latest_tries
 from lakesmith.operators.joins import join_checked
 
@@ -57,23 +58,29 @@ def one_each(rows: DataFrame, payload: tuple[str, ...] = PAYLOAD) -> DataFrame:
 
 def merge_current(current: DataFrame, payload: tuple[str, ...] = PAYLOAD) -> DataFrame:
     """One current row per customer out of those found in separate sets of files."""
-    busy = busy_customers(current)
+    total, busy = customer_load(current)
     if busy:
         part = F.pmod(F.xxhash64("object_key", "line_no"), F.lit(BUSY_PARTS))
-        reduced = _pick(current.where(F.col("cid").isin(busy)).withColumn("part", part), ("cid", "part"), payload)
+        reduced = _pick(current.where(F.col("cid").isin(busy)).withColumn("part", part), ("cid", "part"), payload, total)
         current = current.where(~F.col("cid").isin(busy)).unionByName(reduced.drop("part"))
-    return _pick(current, ("cid",), payload)
+    return _pick(current, ("cid",), payload, total)
 
 
-def _pick(current: DataFrame, keys: tuple[str, ...], payload: tuple[str, ...]) -> DataFrame:
-    picked = current.repartition(*keys).groupBy(*keys).agg(_winner(payload), F.sum("row_count").alias("row_count"))
+def _pick(current: DataFrame, keys: tuple[str, ...], payload: tuple[str, ...], total: int) -> DataFrame:
+    picked = deal_out(current, keys, total).groupBy(*keys).agg(_winner(payload), F.sum("row_count").alias("row_count"))
     return picked.select(*keys, *[F.col(f"w.{c}").alias(c) for c in (*ORDER, *payload)], "row_count")
 
 
+def customer_load(rows: DataFrame) -> tuple[int, list[int]]:
+    """The number of rows, and the customers with over ``BUSY_ROWS`` of them, found by a
+    sketch in the same scan."""
+    found = rows.agg(F.count(F.lit(1)).alias("rows"), F.expr("approx_top_k(cid, 100, 10000)").alias("top")).first()
+    return found["rows"], [t["item"] for t in found["top"] or [] if t["count"] > BUSY_ROWS]
+
+
 def busy_customers(rows: DataFrame) -> list[int]:
-    """Customers with over ``BUSY_ROWS`` rows, found by a sketch that reads all rows."""
-    found = rows.agg(F.expr("approx_top_k(cid, 100, 10000)").alias("top")).first()["top"]
-    return [t["item"] for t in found or [] if t["count"] > BUSY_ROWS]
+    """Customers with over ``BUSY_ROWS`` rows."""
+    return customer_load(rows)[1]
 
 
 def snapshot_as_of(rows: DataFrame, as_of: str | dt.datetime) -> DataFrame:

@@ -84,3 +84,12 @@ def test_more_lines_are_dealt_to_more_tasks(spark, skewed_dir, monkeypatch, name
     assert f", {tasks}), REPARTITION_BY_NUM" in plan(report)
     diff = compare(report, getattr(landing, f"{name.upper()}_SQL"), skewed_dir)
     assert diff is None, diff
+
+
+@pytest.mark.parametrize("name", ["duplicate_customers", "customer_snapshot_as_of"])
+def test_more_customer_rows_are_dealt_to_more_tasks(spark, skewed_dir, monkeypatch, name):
+    monkeypatch.setattr(dealing, "TASK_ROWS", 1000)
+    report = getattr(landing, name)(spark, skewed_dir)
+    assert ", 24), REPARTITION_BY_NUM" in plan(report)
+    diff = compare(report, getattr(landing, f"{name.upper()}_SQL"), skewed_dir)
+    assert diff is None, diff
