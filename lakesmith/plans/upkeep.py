@@ -44,9 +44,11 @@ def compact_table(spark: SparkSession, path: str, schema: T.StructType, target_b
     A partition gets one file per ``target_bytes``, each written by one task, so a large
     partition is merged in parallel. Returns ``partition_files`` of the table as it is then.
     """
+    ensure_checkpoint_dir(spark)
     for _ in range(MOST_MERGES):
         table = read_table(spark, version_folders(spark, path)[0], schema=schema)
-        files = partition_files(table, target_bytes)
+        # Kept, since opening the many files takes longer than reading their rows.
+        files = partition_files(table, target_bytes).checkpoint()
         most, total = files.agg(F.coalesce(F.max("small_files"), F.lit(0)), F.coalesce(F.sum("bytes"), F.lit(0))).first()
         if most <= 1:
             return files.drop("bytes")

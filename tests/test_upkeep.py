@@ -13,6 +13,7 @@ from lakesmith.operators.aggregates import city_stats
 from lakesmith.operators.enrich import add_age_band
 from lakesmith.plans import upkeep
 from lakesmith.sinks import versions
+from tests.test_plans import plan
 
 DETAIL = "id string, name string, age string, salary string, drop_date date, city string, year_month string"
 
@@ -47,6 +48,11 @@ def test_merged_files_hold_the_same_rows(spark, detail):
     assert versions.version_folders(spark, path)[0] == folder
 
 
+def test_files_are_opened_once_for_the_report(spark, detail):
+    path, df = detail
+    assert "Scan parquet" not in plan(upkeep.compact_table(spark, path, df.schema))
+
+
 def test_a_stop_before_the_switch_changes_nothing(spark, detail, monkeypatch):
     path, df = detail
 
