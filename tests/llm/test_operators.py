@@ -8,6 +8,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -187,6 +188,21 @@ def test_language_model_scores(documents, spark):
     assert all(r.score < 0 for r in got)
 
 
+def test_token_ids_are_handed_out_run_by_run():
+    """The ids of a large batch of made-up texts come in several parts, the first before the next batch is read."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        reader = language_model.word_reader(file.read())
+    rng = random.Random(9)
+    texts = [words(rng, 300) for _ in range(400)] + [None, ""]
+    taken = []
+    batches = (taken.append(n) or pa.array(texts) for n in range(2))
+    parts = language_model.token_lists(batches, reader)
+    first = next(parts)
+    assert taken == [0] and len(first) < len(texts)
+    got = [ids for part in (first, *parts) for ids in part.to_pylist()]
+    assert got == 2 * [reader.read(np.frombuffer((t or "").encode(), np.uint8), np.array([0, len((t or "").encode())]))[2].tolist() for t in texts]
+
+
 @pytest.fixture(scope="module")
 def token_texts(spark):
     """Made-up token ids: each token is followed by one of two others."""
